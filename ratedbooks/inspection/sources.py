@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratedbooks.functions.ids import as_integer, versioned_key
 from ratedbooks.operators import ranking
-from ratedbooks.operators.compare import keyed_differences
+from ratedbooks.operators.compare import keyed_differences, unseen_rows
 from ratedbooks.operators.joins import join_null_safe
 from ratedbooks.plans.ledger import VERSION, version_loads
 from ratedbooks.sources.schemas import LOAD_TIME
@@ -72,7 +72,7 @@ def filter_key_lookup(spark: SparkSession, source: Source) -> DataFrame:
 def except_distinct(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct rows of the customer history that its mirror lacks; nulls are equal."""
     warehouse = open_warehouse(spark, source)
-    return warehouse["entity_version"].distinct().subtract(warehouse["entity_mirror"].distinct())
+    return unseen_rows(warehouse["entity_version"], warehouse["entity_mirror"])
 
 
 def reconcile_tables(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratedbooks.functions.ids import as_integer
-from ratedbooks.operators.joins import join_null_safe, join_summary
+from ratedbooks.operators.joins import join_null_safe, lookup
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans.ledger import STATEMENT, version_loads
 from ratedbooks.plans.ratings import eligible_ratings
@@ -46,7 +46,7 @@ def touched_borrowers(report: Report, increment: Warehouse) -> DataFrame:
     )
     by_rating = eligible_ratings(increment["rating_scenario"], report.params)
     by_statement = versions_as_of(narrow_to(increment["statement_version"]), perimeter)
-    by_ledger = join_summary(perimeter, first_loads, STATEMENT).where(
+    by_ledger = lookup(perimeter, first_loads, STATEMENT).where(
         F.col("first_load") < F.col("cutoff")
     )
     borrower = as_integer("entityid").alias("borrower")
@@ -116,5 +116,6 @@ def _with_competitors(borrowers: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _having(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """The rows whose text id reads as one of the integers in a one-column frame."""
-    return rows.join(ids.toDF("_id"), as_integer(column) == F.col("_id"), "left_semi")
+    """The rows whose text id reads as one of the distinct integers in a one-column frame."""
+    keyed = rows.withColumn("_id", as_integer(column))
+    return lookup(keyed, ids.toDF("_id"), ["_id"], "left_semi").drop("_id")

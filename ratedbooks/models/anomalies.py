@@ -14,7 +14,7 @@ from ratedbooks.functions.ids import as_integer
 from ratedbooks.models.features import share
 from ratedbooks.models.peers import PEER_FEATURES, fit_peer_centres, nearest_centre, peer_features
 from ratedbooks.operators.asof import aggregate_before
-from ratedbooks.operators.joins import join_summary
+from ratedbooks.operators.joins import lookup
 from ratedbooks.plans import ledger
 from ratedbooks.plans.metrics import INVENTORY, LONG_TERM_DEBT, PAYABLES, RECEIVABLES, TOTAL_DEBT
 from ratedbooks.plans.statements import ANNUAL_MONTHS, narrow_to, newest_versions
@@ -112,8 +112,8 @@ def _with_context(warehouse: Warehouse) -> DataFrame:
     booked = ledger.roll_up(lines, ledger.VERSION, _METRICS).fillna(0, [m.name for m in _METRICS])
     # Statements that lack a peer feature are compared with each other.
     grouped = statements.withColumn("peer_group", F.coalesce(nearest_centre(centres), F.lit(-1)))
-    with_prior = join_summary(grouped, prior, _BORROWER_YEAR, "left")
-    return join_summary(with_prior, booked, ledger.VERSION, "left")
+    with_prior = lookup(grouped, prior, _BORROWER_YEAR, "left")
+    return lookup(with_prior, booked, ledger.VERSION, "left")
 
 
 def _deviations(measured: DataFrame, names: list[str]) -> DataFrame:

@@ -40,6 +40,16 @@ def keyed_differences(
     return sides.where(~F.col("left").eqNullSafe(F.col("right"))).withColumn("status", status)
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows that ``seen`` lacks, nulls being equal.
+
+    This is ``subtract`` as a single aggregation: one shuffle, before which copies already collapse.
+    """
+    stacked = rows.withColumn("_seen", F.lit(False)).union(seen.select(*rows.columns, F.lit(True)))
+    marked = stacked.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen"))
+    return marked.where(~F.col("_seen")).drop("_seen")
+
+
 def differing_cells(
     rows: DataFrame,
     keep: Sequence[Column | str],

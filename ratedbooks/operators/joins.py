@@ -28,16 +28,19 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows to a summary that was just aggregated by ``keys``, even if one key is hot.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A many-to-one join that stays parallel when one key holds much of ``rows``.
 
-    Spark would fuse an ordinary join with the end of that aggregation, and adaptive execution
-    cannot split a fused join. Null-safe keys hash differently, so this join gets a shuffle of its
-    own, in which the hot key is split. As in an ordinary join, a null key matches nothing.
+    Spark fuses an ordinary join with an aggregation on the same keys before or after it, and
+    adaptive execution does not split a fused join. Null-safe keys hash differently, so this join
+    has a shuffle to itself, in which the hot key is split. A null key still matches nothing.
     """
-    return join_null_safe(rows, summary.dropna(subset=list(keys)), keys, how)
+    return join_null_safe(rows, table.dropna(subset=list(keys)), keys, how)
+
+
+def restrict(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``; a key may be hot on both sides."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 
 def time_slice(moment: str) -> Column:
-    """Slices of ten minutes, so a year of history has at most about 53,000 of them."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.floor(F.timestamp_diff("MINUTE", epoch, moment) / 10)
+    """Slices of an hour, so a year of history has fewer than 9,000 of them."""
+    return F.unix_date(F.col(moment).cast("date")).cast("bigint") * 24 + F.hour(moment)
 
 
 def version_slice(version: str) -> Column:

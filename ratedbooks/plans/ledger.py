@@ -16,6 +16,7 @@ from ratedbooks.functions.conditions import all_of
 from ratedbooks.functions.ids import as_integer
 from ratedbooks.functions.money import WIDE_MONEY, scaled_amount
 from ratedbooks.operators.asof import aggregate_before
+from ratedbooks.operators.joins import restrict
 from ratedbooks.operators.ranking import latest_per_key
 from ratedbooks.plans.metrics import METRICS, Metric, accounts_of
 from ratedbooks.sources.schemas import LOAD_TIME
@@ -28,10 +29,14 @@ STATEMENT_AT_CUTOFF = [*STATEMENT, "cutoff"]
 POSTING = ["accountid", "amount"]
 
 
+def line_amount() -> Column:
+    """A line's balance in currency units."""
+    return scaled_amount(F.col("originbalance"), F.col("originrounding"))
+
+
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``financialid`` as an integer, else null, and their scaled ``amount``."""
-    amount = scaled_amount(F.col("originbalance"), F.col("originrounding"))
-    return lines.withColumns({"financialid": as_integer("financialid"), "amount": amount})
+    return lines.withColumns({"financialid": as_integer("financialid"), "amount": line_amount()})
 
 
 def is_usable(*required: str) -> Column:
@@ -86,7 +91,7 @@ def pin_versions(lines: DataFrame, perimeter: DataFrame) -> DataFrame:
 
 def lines_of_versions(lines: DataFrame, versions: DataFrame) -> DataFrame:
     """The typed lines that belong to one of the given statement versions."""
-    return typed_lines(lines).join(versions.select(*VERSION), VERSION, "left_semi")
+    return restrict(typed_lines(lines), versions, VERSION)
 
 
 def pinned_lines(lines: DataFrame, pins: DataFrame) -> DataFrame:

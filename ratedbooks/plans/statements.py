@@ -131,8 +131,8 @@ def with_previous_capital(statements: DataFrame, by: Sequence[str] = ()) -> Data
         statements,
         [*by, "entityid", "financialid"],
         [column.asc_nulls_last() for column in (*position, F.col("pkid_"))],
-        # Record ids are hexadecimal, so three digits spread even one much re-entered statement.
-        slice_by=F.struct(*position, F.substring("pkid_", 1, 3)),
+        # Record ids are hexadecimal, so two digits spread even one much re-entered statement.
+        slice_by=F.struct(*position, F.substring("pkid_", 1, 2)),
         columns=CAPITAL,
     )
     previous = [F.col(f"previous.{name}").alias(f"prev_{name}") for name in CAPITAL]

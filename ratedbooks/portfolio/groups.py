@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratedbooks.functions.ids import as_integer
 from ratedbooks.functions.money import WIDE_MONEY
 from ratedbooks.operators.components import connected_components
-from ratedbooks.operators.joins import join_summary
+from ratedbooks.operators.joins import lookup
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans.report import Report
 from ratedbooks.portfolio.years import borrower_years
@@ -39,14 +39,14 @@ def connected_groups(links: DataFrame) -> DataFrame:
     # Tying the holders of a link to one of them connects them all without forming their pairs.
     held = links.dropna(subset=["link"])
     hubs = held.groupBy("link").agg(F.min("entityid").alias("b"), F.count("*").alias("holders"))
-    edges = join_summary(held, hubs.where(F.col("holders") > 1), ["link"])
+    edges = lookup(held, hubs.where(F.col("holders") > 1), ["link"])
     components = connected_components(edges.select(F.col("entityid").alias("a"), "b"))
 
     members = materialize(components.withColumnRenamed("node", "entityid"))
     groups = members.groupBy("component").agg(
         F.min("entityid").alias("group_id"), F.count("*").alias("group_size")
     )
-    linked = join_summary(members, groups, ["component"])
+    linked = lookup(members, groups, ["component"])
     return (
         links.select("entityid")
         .distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratedbooks.functions.conditions import first_that_applies
 from ratedbooks.functions.ids import versioned_key
 from ratedbooks.operators.asof import aggregate_before
-from ratedbooks.operators.joins import broadcast_if_small, join_null_safe, join_summary
+from ratedbooks.operators.joins import broadcast_if_small, join_null_safe, lookup, restrict
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans.ledger import POSTING, STATEMENT, STATEMENT_AT_CUTOFF, typed_lines
 from ratedbooks.plans.metrics import METRICS
@@ -29,10 +29,9 @@ def audit_entity_statements(
     """Every statement behind the ratings of borrowers picked for a check, interim ones included."""
     report = Report.open(spark, source, params)
     warehouse = report.warehouse
-    picked = warehouse["review_request"].select("entityid").distinct()
     audited = rated_versions(
         narrow_to(warehouse["statement_version"]),
-        report.perimeter.join(picked, "entityid", "left_semi"),
+        restrict(report.perimeter, warehouse["review_request"], ["entityid"]),
         warehouse["entity_version"],
     )
     period = ["statementyear", "statementmonths", "statementdatekey_"]
@@ -115,9 +114,8 @@ def trace_metric_lines(
         .join(report.per_borrower(report.pins), _ASKED_STATEMENT)
         .select("request_id", *question, "versionid_")
     )
-    lines = typed_lines(warehouse["balance_line"].join(account_map, "accountid")).join(
-        asked.select(*_STATEMENT_METRIC), _STATEMENT_METRIC, "left_semi"
-    )
+    mapped = typed_lines(warehouse["balance_line"].join(account_map, "accountid"))
+    lines = restrict(mapped, asked, _STATEMENT_METRIC)
     counts = _count_lines(asked.drop("request_id").distinct(), materialize(_lines_by_load(lines)))
     total, in_time, in_version, counted = (
         F.coalesce(name, F.lit(0)) for name in ("total", "in_time", "lines", "new_postings")
@@ -162,4 +160,4 @@ def _count_lines(questions: DataFrame, loads: DataFrame) -> DataFrame:
         **timing,
     )
     totals = loads.groupBy(*_STATEMENT_METRIC).agg(F.sum("lines").alias("total"))
-    return join_summary(in_version, totals, _STATEMENT_METRIC, "left")
+    return lookup(in_version, totals, _STATEMENT_METRIC, "left")

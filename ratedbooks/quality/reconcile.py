@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratedbooks.functions.money import WIDE_MONEY, money_or_zero
 from ratedbooks.functions.ratios import net_leverage
 from ratedbooks.operators.compare import differing_cells, keyed_differences
-from ratedbooks.operators.joins import join_summary
+from ratedbooks.operators.joins import lookup, restrict
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans import ledger
 from ratedbooks.plans.layouts import COMPACT_COLUMNS, compact_column, detail_column, published
@@ -85,13 +85,13 @@ def reconcile_metrics_with_latest(
     """Point-in-time metrics that differ from those of the latest ledger, which knows no cutoff."""
     report = Report.open(spark, source, params)
     latest_lines = ledger.typed_lines(ledger.on_accounts(report.warehouse["balance_latest"]))
-    rated_lines = latest_lines.join(report.pins, ledger.STATEMENT, "left_semi")
+    rated_lines = restrict(latest_lines, report.pins, ledger.STATEMENT)
     names = [metric.name for metric in METRICS]
     latest = ledger.roll_up(rated_lines, ledger.STATEMENT).select(
         *ledger.STATEMENT, F.struct(*names).alias("latest")
     )
     differences = differing_cells(
-        join_summary(report.per_borrower(report.metrics()), latest, ledger.STATEMENT, "left"),
+        lookup(report.per_borrower(report.metrics()), latest, ledger.STATEMENT, "left"),
         RATED_STATEMENT,
         {name: (F.col(name), F.col(f"latest.{name}")) for name in names},
         ("metric", "rated_amount", "latest_amount"),

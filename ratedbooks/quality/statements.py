@@ -33,10 +33,10 @@ def perimeter_dropouts(
             F.min(annual_load).alias("first_annual_load"),
         )
     )
-    dropped = report.perimeter.join(report.annual(), RATED_STATEMENT, "left_anti")
-    examined = with_customer(
-        dropped.join(candidates, RATED_STATEMENT, "left"), report.warehouse["entity_version"], "left"
-    )
+    reported = report.annual().select(*RATED_STATEMENT).distinct()
+    dropped = report.perimeter.join(reported, RATED_STATEMENT, "left_anti")
+    filed = dropped.join(candidates, RATED_STATEMENT, "left")
+    examined = with_customer(filed, report.warehouse["entity_version"], "left")
     reason = first_that_applies(
         {
             "no_statement": F.col("candidate_rows").isNull(),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratedbooks.functions.ids import as_integer
-from ratedbooks.operators.joins import join_null_safe
+from ratedbooks.operators.compare import unseen_rows
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans.ratings import RATED_STATEMENT, eligible_ratings, listed_statements
 from ratedbooks.sources.schemas import LOAD_TIME
@@ -54,8 +54,7 @@ class RestatementAlerts(StreamJob):
 
     def store(self, batch: DataFrame, notes: Notes) -> None:
         seen = self._seen_near(batch)
-        unseen = join_null_safe(batch.distinct(), seen, batch.columns, "left_anti")
-        with materialized(self.spark, unseen) as new:
+        with materialized(self.spark, unseen_rows(batch, seen)) as new:
             alerts = _alerts(new, new.unionByName(seen)).union(_alerts(seen, new))
             self.table.append(alerts, notes, seen=new)
 

@@ -13,6 +13,9 @@ from ratedbooks.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
 
+# A large batch is cut into files of this many rows, so that many tasks can read it.
+REPLAY_FILE_ROWS = 250_000
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -36,8 +39,8 @@ def replayed_feeds(warehouse: Warehouse, batches: int = REPLAY_BATCHES) -> Wareh
         rows = warehouse[table]
         spark = rows.sparkSession
         folder = scratch_folder(spark).path
-        rows_per_batch = math.ceil(rows.count() / batches)
-        rows.write.mode("append").option("maxRecordsPerFile", rows_per_batch).parquet(folder)
+        rows_per_file = min(math.ceil(rows.count() / batches), REPLAY_FILE_ROWS)
+        rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
         files = sum(name.endswith(".parquet") for name in list_names(spark, folder))
         return read_feed(spark, folder, table, math.ceil(files / batches))
 

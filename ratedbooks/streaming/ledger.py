@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratedbooks.operators.joins import broadcast_if_small, join_null_safe
+from ratedbooks.operators.compare import unseen_rows
+from ratedbooks.operators.joins import broadcast_if_small, restrict
 from ratedbooks.plans import ledger
 from ratedbooks.sources.schemas import LOAD_TIME
 from ratedbooks.sources.scratch import materialized
@@ -30,13 +31,15 @@ class LedgerIngest(StreamJob):
     def store(self, batch: DataFrame, notes: Notes) -> None:
         is_usable = ledger.is_usable("versionid_", "accountid", LOAD_TIME)
         quarter = F.trunc(F.col(LOAD_TIME).cast("date"), "quarter").alias("load_quarter")
-        lines = ledger.typed_lines(batch.where(is_usable)).distinct()
+        lines = ledger.typed_lines(batch.where(is_usable)).select(*batch.columns)
         if self.table.exists():
             # A repeat has the load time of its original, however late it comes.
             quarters = [row.load_quarter for row in batch.select(quarter).distinct().collect()]
-            stored = self.table.read().where(F.col("load_quarter").isin(quarters))
-            lines = join_null_safe(lines, stored.select(*batch.columns), batch.columns, "left_anti")
-        self.table.append(lines.select("*", quarter), notes, quarantine=batch.where(~is_usable))
+            new = unseen_rows(lines, self.table.read().where(F.col("load_quarter").isin(quarters)))
+        else:
+            new = lines.distinct()
+        rows = new.select("*", ledger.line_amount().alias("amount"), quarter)
+        self.table.append(rows, notes, quarantine=batch.where(~is_usable))
 
 
 class CurrentMetrics(StreamJob):
@@ -62,14 +65,14 @@ class CurrentMetrics(StreamJob):
             self._remember(batch, notes)
         loads = self._postings.read("loads")
         arrived = loads.where(F.col("batch") == notes["batch"])
-        current = ledger.current_versions(loads.join(arrived, ledger.STATEMENT, "left_semi"))
+        current = ledger.current_versions(restrict(loads, arrived, ledger.STATEMENT))
         # A current version that got no line in this batch was current before, with the same lines.
-        with materialized(self.spark, current.join(arrived, ledger.VERSION, "left_semi")) as changed:
-            holding = loads.join(changed, ledger.VERSION, "left_semi").select("batch").distinct()
+        with materialized(self.spark, restrict(current, arrived, ledger.VERSION)) as changed:
+            holding = restrict(loads, changed, ledger.VERSION).select("batch").distinct()
             batches = [row.batch for row in holding.collect()]
             postings = self._postings.read().where(F.col("batch").isin(batches))
             metrics = ledger.roll_up_by_map(
-                postings.join(changed, ledger.VERSION, "left_semi"), self._account_map, ledger.VERSION
+                restrict(postings, changed, ledger.VERSION), self._account_map, ledger.VERSION
             )
             rows = metrics.select(*ledger.STATEMENT, "metric", "versionid_", "total")
             self.table.upsert(rows, changed.select(*ledger.STATEMENT), notes)
