@@ -34,5 +34,6 @@ def sql_for(name: str) -> str:
         mentioned = set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statements[step]))
         uses[step] = sorted(mentioned & statements.keys())
         pending.extend(used for used in uses[step] if used not in uses)
-    steps = [f"{step} AS (\n{statements[step]}\n)" for step in TopologicalSorter(uses).static_order()]
+    order = TopologicalSorter(uses).static_order()
+    steps = [f"{step} AS (\n{statements[step]}\n)" for step in order]
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

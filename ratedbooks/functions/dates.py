@@ -14,6 +14,11 @@ def day_text(moment: Column) -> Column:
     return F.date_format(moment.cast("date"), "yyyyMMdd")
 
 
+def month_of(moment: Column) -> Column:
+    """The first day of a timestamp's month."""
+    return F.trunc(moment.cast("date"), "month")
+
+
 def date_key_text(date_key: Column) -> Column:
     """An integer date key as text if it is a real eight-digit yyyyMMdd date, else null."""
     text = date_key.cast("string")

@@ -4,7 +4,8 @@ SELECT DISTINCT p.entityid, r.versionid_ AS rated_version, c.versionid_ AS curre
 FROM perimeter_by_run AS p
 JOIN customer_versions AS r ON r.borrower = p.borrower AND r.versionid_ = p.entityversion
 JOIN (
-    SELECT * FROM customer_versions QUALIFY versionid_ = max(versionid_) OVER (PARTITION BY borrower)
+    SELECT * FROM customer_versions
+    QUALIFY versionid_ = max(versionid_) OVER (PARTITION BY borrower)
 ) AS c ON c.borrower = p.borrower
 WHERE p.run_date = DATE '2022-08-05'
     AND (r.cdicode IS DISTINCT FROM c.cdicode OR r.gc18 IS DISTINCT FROM c.gc18)

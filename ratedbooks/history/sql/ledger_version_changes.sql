@@ -19,5 +19,6 @@ SELECT financialid, statementid, versionid_, accountid, previous_version,
     CASE WHEN old_amount IS NULL THEN 'added' WHEN new_amount IS NULL THEN 'removed'
         ELSE 'changed' END AS change,
     old_amount, new_amount
-FROM earlier FULL JOIN later USING (financialid, statementid, versionid_, previous_version, accountid)
+FROM earlier
+FULL JOIN later USING (financialid, statementid, versionid_, previous_version, accountid)
 WHERE old_amount IS DISTINCT FROM new_amount

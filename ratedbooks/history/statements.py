@@ -39,7 +39,8 @@ def validity_periods(statements: DataFrame) -> DataFrame:
     return (
         latest_per_key(dated, load, ["versionid_"])
         .join(successors, load)
-        .select(*statements.columns, valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
+        .select(*statements.columns, valid_to.alias("valid_to"))
+        .withColumn("is_current", F.col("valid_to").isNull())
     )
 
 

@@ -56,7 +56,8 @@ def join_balances_before(
         time=LOAD_TIME,
         aggregates={"lines": F.sum, "loads": F.sum},
     )
-    return report.per_borrower(visible.dropna()).select(*RATED_STATEMENT, "cutoff", "lines", "loads")
+    rated = report.per_borrower(visible.dropna())
+    return rated.select(*RATED_STATEMENT, "cutoff", "lines", "loads")
 
 
 def join_pinned_version(

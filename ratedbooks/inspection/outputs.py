@@ -32,7 +32,9 @@ def sink_replace_table(spark: SparkSession, source: Source, target: str | None =
     return table.read()
 
 
-def sink_truncate_reload(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def sink_truncate_reload(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Empty a typed table of rated borrowers, creating it if need be, and reload it by position."""
     table = StoredTable(spark, target_or_new(spark, target, "rated-borrowers"))
     if not table.exists():
@@ -43,7 +45,10 @@ def sink_truncate_reload(spark: SparkSession, source: Source, target: str | None
 
 
 def publish_view(
-    spark: SparkSession, source: Source, target: str | None = None, view: str = "reported_statements"
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    view: str = "reported_statements",
 ) -> DataFrame:
     """Store the reported statements, and serve them through a view without customer identifiers."""
     table = StoredTable(spark, target_or_new(spark, target, "reported-statements"))

@@ -67,4 +67,5 @@ def context_statement_id(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _contexts(spark: SparkSession, source: Source) -> DataFrame:
-    return scan_rating_scenarios(spark, source).select("entityid", "approveddate", "financialcontext")
+    scenarios = scan_rating_scenarios(spark, source)
+    return scenarios.select("entityid", "approveddate", "financialcontext")

@@ -54,7 +54,7 @@ def report_export(
     params: RunParameters = STANDARD_RUN,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Replace the detail and export tables, deliver sorted files, and return what the files hold."""
+    """Replace the detail and export tables, deliver sorted files, and read the files back."""
     if not isinstance(target, ExportTargets):
         target = ExportTargets.under(target_or_new(spark, target, "report-export"))
     export = StoredTable(spark, target.export)
@@ -68,6 +68,6 @@ def report_compact(
     params: RunParameters = STANDARD_RUN,
     name: str = "compact_report",
 ) -> DataFrame:
-    """Keep the 45-column report under ``name`` for this session, and return it in delivery order."""
+    """Keep the 45-column report under ``name`` for this session; return it in delivery order."""
     compact = keep_for_session(Report.open(spark, source, params).compact(), name)
     return sort_ascending(compact, COMPACT_ORDER)

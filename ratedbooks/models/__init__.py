@@ -1 +1 @@
-"""Models learned from the statements. They are fitted by Spark and applied as column expressions."""
+"""Models learned from the statements: fitted by Spark, then applied as column expressions."""

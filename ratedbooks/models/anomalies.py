@@ -67,7 +67,7 @@ def statement_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score the newest version of every statement; ``anomaly_rank`` 1 is the least plausible.
 
     A view's score is null if it has nothing to go by. ``anomaly_score`` adds up the logarithms of
-    the three, so agreeing views outrank one absurd figure. ``main_signal`` says where to look first.
+    the three, so agreeing views outrank one absurd figure. ``main_signal`` says where to look.
     """
     views = signals()
     flat = {name: signal for view in views.values() for name, signal in view.items()}
@@ -75,7 +75,8 @@ def statement_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     measured = _with_context(open_warehouse(spark, source)).select(
         *header, "peer_group", *(signal.alias(name) for name, signal in flat.items())
     )
-    worst = F.greatest(*(F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in flat))
+    sized = [F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in flat]
+    worst = F.greatest(*sized)
     total = sum(F.coalesce(F.log1p(view), F.lit(0.0)) for view in views)
     scored = _deviations(materialize(measured), list(flat)).select(
         *header,

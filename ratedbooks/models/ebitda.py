@@ -37,7 +37,10 @@ def impute_missing_ebitda(
     inputs = ["statementyear", "ebit", "netfixedassets"]
     statements = current_annual(open_warehouse(spark, source), ["ebit", "ebitda"])
     subset = first_that_applies(
-        {"missing": F.col("ebitda").isNull(), "train": F.col("statementyear") <= last_training_year},
+        {
+            "missing": F.col("ebitda").isNull(),
+            "train": F.col("statementyear") <= last_training_year,
+        },
         "test",
     )
     rows = materialize(

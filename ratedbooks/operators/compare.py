@@ -25,7 +25,7 @@ def keyed_differences(
     repeated keys shrink before the shuffle rather than multiply.
 
     Args:
-        value: What to compare. Null stands for an absent side, so wrap nullable columns in a struct.
+        value: What to compare. Null means an absent side, so wrap nullable columns in a struct.
         combine: The aggregate that turns the rows of a repeated key into one value.
         labels: The status of a key that is on the left only, on the right only, and on both.
     """
@@ -40,14 +40,18 @@ def keyed_differences(
     return sides.where(~F.col("left").eqNullSafe(F.col("right"))).withColumn("status", status)
 
 
+def mark_new(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows of both frames, with ``is_new`` for those that ``seen`` lacks."""
+    stacked = rows.withColumn("is_new", F.lit(True)).union(seen.select(*rows.columns, F.lit(False)))
+    return stacked.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new"))
+
+
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct rows that ``seen`` lacks, nulls being equal.
 
-    This is ``subtract`` as a single aggregation: one shuffle, before which copies already collapse.
+    This is ``subtract`` as one aggregation: a single shuffle, before which copies already collapse.
     """
-    stacked = rows.withColumn("_seen", F.lit(False)).union(seen.select(*rows.columns, F.lit(True)))
-    marked = stacked.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen"))
-    return marked.where(~F.col("_seen")).drop("_seen")
+    return mark_new(rows, seen).where("is_new").drop("is_new")
 
 
 def differing_cells(
@@ -65,7 +69,9 @@ def differing_cells(
     cells = [
         F.when(
             ~left.eqNullSafe(right),
-            F.struct(F.lit(label).alias(label_name), left.alias(left_name), right.alias(right_name)),
+            F.struct(
+                F.lit(label).alias(label_name), left.alias(left_name), right.alias(right_name)
+            ),
         )
         for label, (left, right) in pairs.items()
     ]

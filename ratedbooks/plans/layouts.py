@@ -68,23 +68,21 @@ DETAIL_COLUMNS = """
     ebitdamargin totalbankingdebttoebitda netbankingdebttoebitda totalliabilitiestototalequity
     returnonassets returnonequity interestcoverage currentratio quickratio gdwill ebit
 """.split()
-_LEADING_TEXT = ["cdi", "afm"]
-_FIGURES = """
-    csh ebitda eqty gdwill nt_incm sales_revenue netfixedassets inventory nettradereceivables
-    totalassets commonsharecapital tradepayables totalbankingdebt shorttermbankingdebt
-    longtermbankingdebt totalliabilities grossprofit ebit profitbeforetax workingcapital
-    flowsoperationalactivity flowsinvestmentactivity flowsfinancingactivity
+EXPORT_COLUMNS = """
+    cdi afm csh ebitda eqty gdwill nt_incm sales_revenue netfixedassets inventory
+    nettradereceivables totalassets commonsharecapital tradepayables totalbankingdebt
+    shorttermbankingdebt longtermbankingdebt totalliabilities grossprofit ebit profitbeforetax
+    workingcapital flowsoperationalactivity flowsinvestmentactivity flowsfinancingactivity
     chgcommonsharecapital_chgsharepremium balancedividendspayable grossprofitmargin netprofitmargin
     ebitdamargin totalbankingdebttoebitda netbankingdebttoebitda totalliabilitiestototalequity
-    returnonassets returnonequity interestcoverage currentratio quickratio
+    returnonassets returnonequity interestcoverage currentratio quickratio fnc_year publish_date
+    approveddate reference_date entityid2
 """.split()
-_TRAILING_TEXT = ["fnc_year", "publish_date", "approveddate", "reference_date"]
-_SHARED_COLUMNS = [*_LEADING_TEXT, *_FIGURES, *_TRAILING_TEXT]
-COMPACT_COLUMNS = [*_SHARED_COLUMNS, "entityid", "financialid", "statementid"]
-EXPORT_COLUMNS = [*_SHARED_COLUMNS, "entityid2"]
+COMPACT_COLUMNS = [*EXPORT_COLUMNS[:-1], "entityid", "financialid", "statementid"]
 
+_TEXT = {"cdi", "afm", "fnc_year", "publish_date", "approveddate", "reference_date", "entityid2"}
 EXPORT_SCHEMA = ", ".join(
-    f"{name} {MONEY if name in _FIGURES else 'string'}" for name in EXPORT_COLUMNS
+    f"{name} {'string' if name in _TEXT else MONEY}" for name in EXPORT_COLUMNS
 )
 
 # Deliveries are sorted by versioned key, then closing date.

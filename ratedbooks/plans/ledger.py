@@ -101,7 +101,9 @@ def pinned_lines(lines: DataFrame, pins: DataFrame) -> DataFrame:
     return distinct.join(pins, VERSION).where(F.col(LOAD_TIME) < F.col("cutoff"))
 
 
-def roll_up(lines: DataFrame, keys: Sequence[str], metrics: Sequence[Metric] = METRICS) -> DataFrame:
+def roll_up(
+    lines: DataFrame, keys: Sequence[str], metrics: Sequence[Metric] = METRICS
+) -> DataFrame:
     """One column per metric for each key of the typed lines; null for a metric without lines."""
     return _totals(_postings(lines, keys, metrics), keys, metrics)
 

@@ -8,7 +8,8 @@ SELECT *,
     regexp_extract(financialcontext, ';([^;#]*)#', 1) AS version_text,
     try_cast(regexp_extract(version_text, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS BIGINT)
         AS entityversion,
-    coalesce(nullif(regexp_extract(financialcontext, '(?s)^.*#([^:*].*)$', 1), ''), financialcontext)
+    coalesce(
+        nullif(regexp_extract(financialcontext, '(?s)^.*#([^:*].*)$', 1), ''), financialcontext)
         AS statement_list,
     [regexp_extract(item, '^[0-9]+') FOR item IN string_split(statement_list, ';')
         IF regexp_matches(item, '^[0-9]')] AS statementids,

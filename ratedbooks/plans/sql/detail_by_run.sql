@@ -1,7 +1,8 @@
 -- The detail layout of each run, beside what the compact layout shows differently.
 WITH filled AS (
     SELECT run_date, pkid_,
-        CAST(coalesce(COLUMNS('^inventory|trade|bankingdebt|^balancedividends'), 0) AS DECIMAL(19, 2))
+        CAST(coalesce(COLUMNS('^inventory|trade|bankingdebt|^balancedividends'), 0)
+            AS DECIMAL(19, 2))
     FROM annual_by_run LEFT JOIN metrics_at_cutoffs USING (financialid, statementid, cutoff)
 )
 SELECT a.run_date, a.pkid_, a.cdicode, f.inventory AS inventory_once,

@@ -94,7 +94,9 @@ def rated_versions(
     return latest.withColumn("financialid", F.col("set_number")).drop("set_number")
 
 
-def versions_as_of(statements: DataFrame, perimeter: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def versions_as_of(
+    statements: DataFrame, perimeter: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """Per ``pkid_``, the latest version at the cutoff, under the perimeter's ids.
 
     Unlike :func:`rated_versions`, borrower ids agree as integers and no customer is needed.

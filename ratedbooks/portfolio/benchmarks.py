@@ -54,7 +54,7 @@ def approximate_quantiles(
 
 
 def approx_ratio_benchmarks(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate each stored ratio's quartiles per fiscal year, over all current annual statements."""
+    """Estimate each stored ratio's quartiles per fiscal year, over current annual statements."""
     statements = narrow_to(open_warehouse(spark, source)["statement_version"], STORED_RATIOS)
     current = annual_only(newest_versions(statements)).select("statementyear", *STORED_RATIOS)
     values = materialize(current).unpivot("statementyear", STORED_RATIOS, "ratio", "value").dropna()

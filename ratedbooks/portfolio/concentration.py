@@ -33,7 +33,7 @@ def top_indebted_borrowers(
 def debt_concentration(
     spark: SparkSession, source: Source, params: RunParameters = STANDARD_RUN
 ) -> DataFrame:
-    """Per fiscal year: how few borrowers carry 50% and 80% of the debt, median, Herfindahl index."""
+    """Per fiscal year, how few borrowers carry 50% and 80% of the debt, and related measures."""
     return concentration_by_year(_indebted(Report.open(spark, source, params)))
 
 
@@ -73,8 +73,9 @@ def _borrowers_to(percent: int) -> Column:
     """The rank of the last borrower at this debt who is needed to reach the share; else null."""
     shortfall = F.col("total_debt") * percent - F.col("larger_debt") * 100
     step = F.col(DEBT) * 100
-    needed = F.call_function("div", F.least(shortfall, step * F.col("holders")) - Decimal("0.01"), step)
-    return F.when(shortfall > 0, F.col("larger") + needed + 1)
+    covered = F.least(shortfall, step * F.col("holders"))
+    needed = F.call_function("div", covered - Decimal("0.01"), step) + 1
+    return F.when(shortfall > 0, F.col("larger") + needed)
 
 
 def _share() -> Column:

@@ -34,7 +34,7 @@ def borrower_links(warehouse: Warehouse) -> DataFrame:
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """Every borrower with its ``group_id``, the smallest id reachable by links, and ``group_size``."""
+    """Every borrower with ``group_id``, the smallest id that links reach, and ``group_size``."""
     links = materialize(links)
     # Tying the holders of a link to one of them connects them all without forming their pairs.
     held = links.dropna(subset=["link"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratedbooks.functions.dates import month_of
 from ratedbooks.functions.ids import as_integer
 from ratedbooks.functions.money import WIDE_MONEY, has_known_unit
 from ratedbooks.operators.ordered import version_slice, with_previous
@@ -30,7 +31,7 @@ def collapsed_ledger_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ledger_version_conflicts(spark: SparkSession, source: Source) -> DataFrame:
-    """Statements whose last-loaded version is tied or not the highest, so that pinning is doubtful."""
+    """Statements whose last-loaded version is tied or not the highest, making a pin doubtful."""
     loads = version_loads(open_warehouse(spark, source)["balance_line"]).dropna(subset=VERSION)
     by_last_load = (
         loads.groupBy(*VERSION)
@@ -50,7 +51,7 @@ def ledger_version_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unit_scale_jumps(spark: SparkSession, source: Source, factor: int = 100) -> DataFrame:
-    """Versions that are ``factor`` times larger or smaller than the one before: likely wrong units."""
+    """Versions ``factor`` times larger or smaller than the one before, likely in a wrong unit."""
     lines = usable_lines(open_warehouse(spark, source)["balance_line"], "versionid_", "accountid")
     postings = lines.select(*VERSION, *POSTING).distinct()
     sizes = postings.groupBy(*VERSION).agg(F.sum(F.abs("amount")).alias("magnitude"))
@@ -98,10 +99,10 @@ def ledger_account_profile(spark: SparkSession, source: Source) -> DataFrame:
 def approx_ledger_cardinality(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many financial sets and statements the loads touch, per month and in all.
 
-    The ledger is read once and only sketches are shuffled; the months' sketches merge into the total.
+    The ledger is read once and only sketches are shuffled. The total merges the monthly ones.
     """
     lines = usable_lines(open_warehouse(spark, source)["balance_line"], LOAD_TIME)
-    monthly = lines.groupBy(F.trunc(F.col(LOAD_TIME).cast("date"), "month").alias("month")).agg(
+    monthly = lines.groupBy(month_of(F.col(LOAD_TIME)).alias("month")).agg(
         F.count("*").alias("line_count"),
         F.hll_sketch_agg("financialid", SKETCH_BITS).alias("financial_sets"),
         F.hll_sketch_agg(F.xxhash64(*STATEMENT), SKETCH_BITS).alias("statements"),

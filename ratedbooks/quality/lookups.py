@@ -76,7 +76,7 @@ def lookup_report_rows(
 def lookup_statement_metrics(
     spark: SparkSession, source: Source, params: RunParameters = STANDARD_RUN
 ) -> DataFrame:
-    """Answer every request for one ledger metric of a borrower's rated statement, or say why not."""
+    """Answer every request for a ledger metric of a borrower's rated statement, or say why not."""
     report = Report.open(spark, source, params)
     requests = report.warehouse["metric_request"]
     names = [metric.name for metric in METRICS]
@@ -131,7 +131,7 @@ def trace_metric_lines(
 
 
 def _lines_by_load(lines: DataFrame) -> DataFrame:
-    """Per metric, version and load: its ``lines``, and the ``new_postings`` that it first brought."""
+    """Per metric, version and load: its ``lines``, and the ``new_postings`` among them."""
     version = [*_STATEMENT_METRIC, "versionid_"]
     postings = lines.groupBy(*version, *POSTING).agg(F.min(LOAD_TIME).alias(LOAD_TIME))
     stacked = lines.select(*version, LOAD_TIME, F.lit(True).alias("is_line")).union(

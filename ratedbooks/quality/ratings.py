@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratedbooks.functions import context
 from ratedbooks.functions.conditions import first_that_applies
-from ratedbooks.functions.context import is_real_context
+from ratedbooks.functions.dates import month_of
 from ratedbooks.functions.ids import as_integer
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans.ledger import STATEMENT
-from ratedbooks.plans.ratings import eligibility_rules, listed_statements
+from ratedbooks.plans.ratings import eligibility_rules, latest_ratings, listed_statements
 from ratedbooks.sources.warehouse import Source, open_warehouse
 
 
@@ -19,7 +20,7 @@ def rating_exclusion_reasons(
 ) -> DataFrame:
     """Count ratings by approval month and by the first rule that keeps them out of the report."""
     broken = {reason: ~rule.eqNullSafe(True) for reason, rule in eligibility_rules(params).items()}
-    month = F.trunc(F.col("approveddate").cast("date"), "month")
+    month = month_of(F.col("approveddate"))
     scenarios = open_warehouse(spark, source)["rating_scenario"]
     return scenarios.groupBy(
         month.alias("approval_month"), first_that_applies(broken, "eligible").alias("outcome")
@@ -27,7 +28,7 @@ def rating_exclusion_reasons(
 
 
 def latest_flag_conflicts(spark: SparkSession, source: Source) -> DataFrame:
-    """Borrowers whose latest-approved flag, which the report trusts, is missing, stale or doubled."""
+    """Borrowers whose latest-approved flag, which the report trusts, is absent, stale or double."""
     scenarios = open_warehouse(spark, source)["rating_scenario"]
     live = scenarios.where(~F.col("isdeleted_") & F.col("isprimary"))
     is_flagged = F.col("islatestapprovedscenario")
@@ -55,13 +56,34 @@ def latest_flag_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def context_faults(
+    spark: SparkSession, source: Source, params: RunParameters = STANDARD_RUN
+) -> DataFrame:
+    """Chosen ratings that cannot be decoded in full, so that the report loses rows unnoticed."""
+    packed = F.col("financialcontext")
+    items = F.size(F.array_remove(F.split(context.statement_list(packed), ";"), ""))
+    statements = F.size(context.statement_ids(packed))
+    fault = first_that_applies(
+        {
+            "bad_borrower_id": as_integer("entityid").isNull(),
+            "bad_financial_set": context.financial_set(packed).isNull(),
+            "bad_customer_version": context.customer_version(packed).isNull(),
+            "no_statements": statements == 0,
+            "unreadable_items": statements < items,
+        }
+    )
+    chosen = latest_ratings(open_warehouse(spark, source)["rating_scenario"], params)
+    judged = chosen.select("entityid", "approveddate", "financialcontext", fault.alias("fault"))
+    return judged.dropna(subset=["fault"])
+
+
 def statement_rating_usage(spark: SparkSession, source: Source) -> DataFrame:
     """How many approved ratings and borrowers rely on each statement: the reach of a correction."""
     scenarios = open_warehouse(spark, source)["rating_scenario"]
     approved = scenarios.where(
         F.col("approveddate").isNotNull()
         & ~F.col("isdeleted_")
-        & is_real_context(F.col("financialcontext"))
+        & context.is_real_context(F.col("financialcontext"))
     )
     listed = listed_statements(approved.distinct())
     return listed.groupBy(*STATEMENT).agg(

@@ -142,7 +142,7 @@ def reconcile_report_variants(
 def recheck_net_debt_ratio(
     spark: SparkSession, source: Source, params: RunParameters = STANDARD_RUN
 ) -> DataFrame:
-    """Report rows whose net leverage cannot be reproduced from the published, zero-filled figures."""
+    """Report rows whose net leverage a reader cannot reproduce from the zero-filled figures."""
     row = ["entityid2", "financialid", "statementid", "fnc_year"]
     inputs = ["totalbankingdebt", "csh", "ebitda"]
     report = Report.open(spark, source, params)

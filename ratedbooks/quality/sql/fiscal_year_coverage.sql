@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT *,
-        fiscal_year - row_number() OVER (PARTITION BY entityid, financialid ORDER BY fiscal_year) AS run
+        fiscal_year - row_number() OVER (PARTITION BY entityid, financialid ORDER BY fiscal_year)
+            AS run
     FROM reported_years
 )
 SELECT entityid, financialid, min(fiscal_year) AS min_year, max(fiscal_year) AS max_year,

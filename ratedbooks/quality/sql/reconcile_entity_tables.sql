@@ -1,6 +1,9 @@
 WITH chosen AS (
     SELECT *
-    FROM (SELECT 'history' AS side, * FROM entity_version UNION ALL SELECT 'mirror', * FROM entity_mirror)
+    FROM (
+        SELECT 'history' AS side, * FROM entity_version
+        UNION ALL SELECT 'mirror', * FROM entity_mirror
+    )
     QUALIFY row_number() OVER (PARTITION BY side, entityid, versionid_
         ORDER BY cdicode DESC NULLS LAST, gc18 DESC NULLS LAST) = 1
 )

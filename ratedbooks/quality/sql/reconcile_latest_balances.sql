@@ -1,5 +1,6 @@
 SELECT financialid, statementid, accountid,
-    CASE WHEN latest_amount IS NULL THEN 'only_history' WHEN history_amount IS NULL THEN 'only_latest'
+    CASE WHEN latest_amount IS NULL THEN 'only_history'
+        WHEN history_amount IS NULL THEN 'only_latest'
         ELSE 'differs' END AS status,
     history_amount, latest_amount
 FROM (

@@ -1,4 +1,5 @@
-SELECT pkid_, 'cdi' AS column_name, entityid2, fnc_year, cdi AS detail_value, cdicode AS compact_value
+SELECT pkid_, 'cdi' AS column_name, entityid2, fnc_year, cdi AS detail_value,
+    cdicode AS compact_value
 FROM detail_records
 WHERE cdicode IS NULL
 UNION ALL

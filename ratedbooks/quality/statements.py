@@ -10,6 +10,8 @@ from ratedbooks.functions.ids import as_integer
 from ratedbooks.operators.joins import join_null_safe
 from ratedbooks.operators.ranking import top_per_key
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
+from ratedbooks.plans.layouts import EXPORT_ORDER, published
+from ratedbooks.plans.ledger import STATEMENT_AT_CUTOFF
 from ratedbooks.plans.ratings import RATED_STATEMENT
 from ratedbooks.plans.report import Report
 from ratedbooks.plans.statements import ANNUAL_MONTHS, with_customer
@@ -50,6 +52,39 @@ def perimeter_dropouts(
     return examined.select(*RATED_STATEMENT, reason.alias("reason"), candidate_rows)
 
 
+def mixed_version_rows(
+    spark: SparkSession, source: Source, params: RunParameters = STANDARD_RUN
+) -> DataFrame:
+    """Report rows whose stored figures and ledger metrics stem from different versions.
+
+    The two are pinned by separate rules, so a late or repeated load can make a row's ratios divide
+    the debt of one version by the EBITDA of another.
+    """
+    report = Report.open(spark, source, params)
+    pins = report.pins.withColumnRenamed("versionid_", "ledger_version")
+    paired = report.annual().join(pins, STATEMENT_AT_CUTOFF)
+    return paired.where(~F.col("versionid_").eqNullSafe(F.col("ledger_version"))).select(
+        "pkid_",
+        *RATED_STATEMENT,
+        F.col("versionid_").alias("statement_version"),
+        F.col(LOAD_TIME).alias("statement_loaded_at"),
+        "ledger_version",
+        F.col("loaded_at").alias("ledger_loaded_at"),
+    )
+
+
+def duplicate_delivery_keys(
+    spark: SparkSession, source: Source, params: RunParameters = STANDARD_RUN
+) -> DataFrame:
+    """Versioned keys and closing dates with several export rows, which readers can't tell apart."""
+    annual = Report.open(spark, source, params).annual()
+    keyed = annual.select(*published(params, EXPORT_ORDER), "statementid")
+    counts = keyed.groupBy(*EXPORT_ORDER).agg(
+        F.count("*").alias("row_count"), F.count_distinct("statementid").alias("statements")
+    )
+    return counts.where(F.col("row_count") > 1)
+
+
 def measure_completeness(
     spark: SparkSession, source: Source, params: RunParameters = STANDARD_RUN
 ) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratedbooks.functions.ids import as_integer
-from ratedbooks.operators.compare import unseen_rows
+from ratedbooks.operators.compare import mark_new
+from ratedbooks.operators.joins import restrict
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans.ratings import RATED_STATEMENT, eligible_ratings, listed_statements
 from ratedbooks.sources.schemas import LOAD_TIME
 from ratedbooks.sources.scratch import materialized
 from ratedbooks.sources.tables import Notes
-from ratedbooks.sources.warehouse import Source, Warehouse, open_warehouse
-from ratedbooks.streaming.feeds import replayed_feeds
+from ratedbooks.sources.warehouse import Source, Warehouse
 from ratedbooks.streaming.job import StreamJob
 
 ALERT_DAYS = 30
@@ -53,17 +53,20 @@ class RestatementAlerts(StreamJob):
         )
 
     def store(self, batch: DataFrame, notes: Notes) -> None:
-        seen = self._seen_near(batch)
-        with materialized(self.spark, unseen_rows(batch, seen)) as new:
-            alerts = _alerts(new, new.unionByName(seen)).union(_alerts(seen, new))
+        with materialized(self.spark, mark_new(batch, self._related(batch))) as events:
+            is_new = F.col("is_new")
+            new, old = (events.where(side).drop("is_new") for side in (is_new, ~is_new))
+            alerts = _alerts(new, events.drop("is_new")).union(_alerts(old, new))
             self.table.append(alerts, notes, seen=new)
 
-    def _seen_near(self, batch: DataFrame) -> DataFrame:
+    def _related(self, batch: DataFrame) -> DataFrame:
+        """The earlier events of the batch's statements, in its periods and those next to them."""
         if not self.table.exists():
             return batch.where(F.lit(False))
         periods = [row.period for row in batch.select("period").distinct().collect()]
         near = sorted({period + step for period in periods for step in (-1, 0, 1)})
-        return self.table.read("seen").where(F.col("period").isin(near))
+        seen = self.table.read("seen").where(F.col("period").isin(near))
+        return restrict(seen, batch, RATED_STATEMENT)
 
 
 def _alerts(with_listings: DataFrame, with_versions: DataFrame) -> DataFrame:
@@ -84,5 +87,4 @@ def stream_restatement_alerts(
     spark: SparkSession, source: Source, params: RunParameters = STANDARD_RUN
 ) -> DataFrame:
     """Replay ratings and statements through :class:`RestatementAlerts`, and return the alerts."""
-    feeds = replayed_feeds(open_warehouse(spark, source))
-    return RestatementAlerts(spark, params=params).catch_up(feeds)
+    return RestatementAlerts(spark, params=params).replay(source)

@@ -16,8 +16,7 @@ from ratedbooks.plans.statements import VERSION_ORDER
 from ratedbooks.sources.schemas import LOAD_TIME
 from ratedbooks.sources.scratch import materialized
 from ratedbooks.sources.tables import Notes
-from ratedbooks.sources.warehouse import Source, Warehouse, open_warehouse
-from ratedbooks.streaming.feeds import replayed_feeds
+from ratedbooks.sources.warehouse import Source, Warehouse
 from ratedbooks.streaming.job import StreamJob
 
 
@@ -65,9 +64,9 @@ def stream_latest_rating(
     spark: SparkSession, source: Source, params: RunParameters = STANDARD_RUN
 ) -> DataFrame:
     """Replay the rating history through :class:`LatestRatings`, and return its table."""
-    return LatestRatings(spark, params=params).catch_up(replayed_feeds(open_warehouse(spark, source)))
+    return LatestRatings(spark, params=params).replay(source)
 
 
 def stream_statement_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the statement history through :class:`CurrentStatements`, and return its table."""
-    return CurrentStatements(spark).catch_up(replayed_feeds(open_warehouse(spark, source)))
+    return CurrentStatements(spark).replay(source)

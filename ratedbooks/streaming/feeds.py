@@ -27,7 +27,9 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def landing_feeds(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> Warehouse:
+def landing_feeds(
+    spark: SparkSession, landing: str, files_per_batch: int | None = None
+) -> Warehouse:
     """Streams of the files that land in ``<landing>/<table>``."""
     return Warehouse(lambda table: read_feed(spark, f"{landing}/{table}", table, files_per_batch))
 

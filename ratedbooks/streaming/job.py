@@ -8,9 +8,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ratedbooks.session import changed_settings
 from ratedbooks.sources.scratch import target_or_new
 from ratedbooks.sources.tables import Notes, StoredTable
-from ratedbooks.sources.warehouse import Warehouse
+from ratedbooks.sources.warehouse import Source, Warehouse, open_warehouse
+from ratedbooks.streaming.feeds import replayed_feeds
 
 
 class StreamJob(ABC):
@@ -20,6 +22,7 @@ class StreamJob(ABC):
     the job recognises it, so a restart loses and doubles nothing.
     """
 
+    # Jobs that aggregate in Spark's state store use "update" or "complete".
     output_mode = "append"
     partition_by: Mapping[str, str] | None = None
 
@@ -53,6 +56,16 @@ class StreamJob(ABC):
         self.start(feeds).awaitTermination()
         return self.table.read()
 
+    def replay(self, source: Source) -> DataFrame:
+        """Run a warehouse's stored history through a new job in batches, and return the table."""
+        feeds = replayed_feeds(open_warehouse(self.spark, source))
+        # Adaptive execution does not merge partitions that hold state, so ask for one per core.
+        per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with changed_settings(self.spark, {} if self.output_mode == "append" else per_core):
+            query = self.start(feeds)
+        query.awaitTermination()
+        return self.table.read()
+
     def _store_once(self, batch: DataFrame, number: int) -> None:
         if self.table.notes().get("batch") == number:
             # The state store only advances if the batch is computed.

@@ -9,37 +9,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratedbooks.functions.dates import month_of
 from ratedbooks.operators.compare import unseen_rows
-from ratedbooks.operators.joins import broadcast_if_small, restrict
+from ratedbooks.operators.joins import broadcast_if_small, lookup, restrict
 from ratedbooks.plans import ledger
 from ratedbooks.sources.schemas import LOAD_TIME
 from ratedbooks.sources.scratch import materialized
 from ratedbooks.sources.tables import ROWS, Notes, StoredTable
 from ratedbooks.sources.warehouse import Source, Warehouse, open_warehouse
-from ratedbooks.streaming.feeds import replayed_feeds
 from ratedbooks.streaming.job import StreamJob
 
 
 class LedgerIngest(StreamJob):
     """Appends each usable line once, with its scaled amount; others go to ``quarantine``."""
 
-    partition_by = {ROWS: "load_quarter"}
+    partition_by = {ROWS: "load_month"}
 
     def stream(self, feeds: Warehouse) -> DataFrame:
         return feeds["balance_line"]
 
     def store(self, batch: DataFrame, notes: Notes) -> None:
         is_usable = ledger.is_usable("versionid_", "accountid", LOAD_TIME)
-        quarter = F.trunc(F.col(LOAD_TIME).cast("date"), "quarter").alias("load_quarter")
         lines = ledger.typed_lines(batch.where(is_usable)).select(*batch.columns)
-        if self.table.exists():
-            # A repeat has the load time of its original, however late it comes.
-            quarters = [row.load_quarter for row in batch.select(quarter).distinct().collect()]
-            new = unseen_rows(lines, self.table.read().where(F.col("load_quarter").isin(quarters)))
-        else:
-            new = lines.distinct()
-        rows = new.select("*", ledger.line_amount().alias("amount"), quarter)
-        self.table.append(rows, notes, quarantine=batch.where(~is_usable))
+        month = month_of(F.col(LOAD_TIME)).alias("load_month")
+        with materialized(self.spark, batch.select(LOAD_TIME, month).distinct()) as load_times:
+            if self.table.exists():
+                new = unseen_rows(lines, self._stored_at(load_times))
+            else:
+                new = lines.distinct()
+            rows = new.select("*", ledger.line_amount().alias("amount"), month)
+            self.table.append(rows, notes, quarantine=batch.where(~is_usable))
+
+    def _stored_at(self, load_times: DataFrame) -> DataFrame:
+        """The only lines that a batch can repeat: however late, a repeat keeps its load time."""
+        months = [row.load_month for row in load_times.select("load_month").distinct().collect()]
+        stored = self.table.read().where(F.col("load_month").isin(months))
+        return lookup(stored, load_times, [LOAD_TIME], "left_semi")
 
 
 class CurrentMetrics(StreamJob):
@@ -70,10 +75,9 @@ class CurrentMetrics(StreamJob):
         with materialized(self.spark, restrict(current, arrived, ledger.VERSION)) as changed:
             holding = restrict(loads, changed, ledger.VERSION).select("batch").distinct()
             batches = [row.batch for row in holding.collect()]
-            postings = self._postings.read().where(F.col("batch").isin(batches))
-            metrics = ledger.roll_up_by_map(
-                restrict(postings, changed, ledger.VERSION), self._account_map, ledger.VERSION
-            )
+            stored = self._postings.read().where(F.col("batch").isin(batches))
+            postings = restrict(stored, changed, ledger.VERSION)
+            metrics = ledger.roll_up_by_map(postings, self._account_map, ledger.VERSION)
             rows = metrics.select(*ledger.STATEMENT, "metric", "versionid_", "total")
             self.table.upsert(rows, changed.select(*ledger.STATEMENT), notes)
 
@@ -89,11 +93,11 @@ class CurrentMetrics(StreamJob):
 
 def stream_ledger_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the ledger history through :class:`LedgerIngest`, and return the clean lines."""
-    lines = LedgerIngest(spark).catch_up(replayed_feeds(open_warehouse(spark, source)))
-    return lines.drop("load_quarter")
+    lines = LedgerIngest(spark).replay(source)
+    return lines.drop("load_month")
 
 
 def stream_current_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the ledger history through :class:`CurrentMetrics`, and return its table."""
     warehouse = open_warehouse(spark, source)
-    return CurrentMetrics(spark, warehouse["account_map"]).catch_up(replayed_feeds(warehouse))
+    return CurrentMetrics(spark, warehouse["account_map"]).replay(warehouse)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from ratedbooks.functions.ids import has_bad_id
 from ratedbooks.sources.schemas import HISTORY_FEEDS, LOAD_TIME
 from ratedbooks.sources.tables import Notes
-from ratedbooks.sources.warehouse import Source, Warehouse, open_warehouse
-from ratedbooks.streaming.feeds import replayed_feeds
+from ratedbooks.sources.warehouse import Source, Warehouse
 from ratedbooks.streaming.job import StreamJob
 
 
@@ -47,4 +46,4 @@ class LoadMonitor(StreamJob):
 
 def stream_daily_load_monitor(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the three history tables through :class:`LoadMonitor`, and return its table."""
-    return LoadMonitor(spark).catch_up(replayed_feeds(open_warehouse(spark, source)))
+    return LoadMonitor(spark).replay(source)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -86,7 +85,9 @@ def rating(entityid, context, approved="2022-03-01", loaded="2022-03-02", **othe
     }
 
 
-def statement(pkid, entityid, financialid, statementid, year, loaded="2022-01-01", **others) -> dict:
+def statement(
+    pkid, entityid, financialid, statementid, year, loaded="2022-01-01", **others
+) -> dict:
     return {
         "pkid_": pkid,
         "entityid": entityid,
@@ -101,7 +102,9 @@ def statement(pkid, entityid, financialid, statementid, year, loaded="2022-01-01
     }
 
 
-def line(financialid, statementid, version, account, balance, unit="0", loaded="2022-01-01") -> dict:
+def line(
+    financialid, statementid, version, account, balance, unit="0", loaded="2022-01-01"
+) -> dict:
     return {
         "financialid": financialid,
         "statementid": statementid,
@@ -134,19 +137,14 @@ def run_sql(source: str | Path, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def dtypes(result: duckdb.DuckDBPyRelation) -> list[tuple[str, str]]:
+    """Column names and types as Spark would spell them."""
+    spark_names = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+    types = [str(data_type).lower() for data_type in result.types]
+    return [(name, spark_names.get(t, t)) for name, t in zip(result.columns, types, strict=True)]
+
+
 def assert_matches_sql(rows: DataFrame, source: str | Path, name: str) -> None:
     expected = run_sql(source, sql_for(name))
-    assert rows.columns == expected.columns
+    assert rows.dtypes == dtypes(expected)
     assert bag(rows) == bag(expected.fetchall())
-
-
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in changed}
-    try:
-        for name, value in changed.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -84,7 +84,7 @@ class _Maker:
     def statement(self) -> dict:
         borrower, number = self._pick(BORROWERS), self._pick(STATEMENTS)
         return statement(
-            self._mostly(f"{borrower}-{number}", [f"{borrower + 1}-1", f"again-{borrower}-{number}"]),
+            self._mostly(f"{borrower}-{number}", [f"{borrower + 1}-1", f"re-{borrower}-{number}"]),
             self._spelling(borrower),
             self._set_of(borrower),
             number,

@@ -15,7 +15,8 @@ from ratedbooks.functions import context, ratios
 from ratedbooks.functions.dates import date_key_text, day_text
 from ratedbooks.functions.ids import as_integer
 from ratedbooks.functions.money import money_or_zero, quotient, scaled_amount, to_money
-from tests.support import frame, settings
+from ratedbooks.session import changed_settings
+from tests.support import frame
 
 
 def evaluate(spark, ddl, inputs, *expressions):
@@ -85,7 +86,7 @@ def test_money_is_rounded_half_away_from_zero(spark):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_overflow_fails_rather_than_becoming_zero(spark, ansi):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         with pytest.raises(PySparkException, match="Overflow"):
             evaluate(spark, "value decimal(23,4)", [(10**17,)], money_or_zero(F.col("value")))
 

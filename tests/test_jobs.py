@@ -20,6 +20,8 @@ from ratedbooks.jobs.latest_balances import merge_latest_balances
 from ratedbooks.jobs.publish import ExportTargets, report_compact, report_export
 from ratedbooks.jobs.staged import StagedReport
 from ratedbooks.jobs.validate import load_source
+from ratedbooks.plans.statements import CAPITAL
+from ratedbooks.session import changed_settings
 from ratedbooks.sources.tables import StoredTable
 from tests.support import (
     assert_matches_sql,
@@ -29,7 +31,6 @@ from tests.support import (
     merged,
     rating,
     run_sql,
-    settings,
     statement,
     write_warehouse,
 )
@@ -62,7 +63,7 @@ def test_export_files_are_sorted_and_hold_only_the_last_run(spark, example, data
     set_aside = StoredTable(spark, targets.detail).read("set_aside_ratings")
     assert bag(set_aside.select("entityid")) == bag([("73",)])
 
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         delivered = report_export(spark, source, targets)
     assert_matches_sql(delivered, source, "report_export")
     assert_matches_sql(StoredTable(spark, targets.export).read(), source, "report_export")
@@ -84,7 +85,9 @@ def test_compact_report_is_ordered_and_lasts_for_the_session_only(spark, data_di
     assert not spark.newSession().catalog.tableExists("tested_compact")
 
 
-def test_a_failed_refresh_leaves_the_earlier_report(spark, example, overflowing, tmp_path, monkeypatch):
+def test_a_failed_refresh_leaves_the_earlier_report(
+    spark, example, overflowing, tmp_path, monkeypatch
+):
     def call(source, run_date):
         return refresh.refresh_report(spark, source, str(tmp_path), run_date, "served")
 
@@ -159,9 +162,7 @@ def test_an_increment_rewrites_only_the_borrowers_that_it_affects(spark, tmp_pat
             "rating_scenario": [rating(name, f"{name}:1#{name};1#0:#1:1;2:1;3:1", loaded=loaded)],
             "entity_version": [customer(name)],
             "statement_version": [
-                statement(
-                    f"{name}-{n}", name, name, str(n), 2018 + n, commonsharecapital=n, sharepremium=0
-                )
+                statement(f"{name}-{n}", name, name, str(n), 2018 + n, **dict.fromkeys(CAPITAL, n))
                 for n in (1, 2)
             ],
         }

@@ -59,9 +59,10 @@ def test_peer_groups_are_tight_and_hold_their_nearest_rows(spark, sample):
 @pytest.mark.parametrize("distinct_points", [0, 1, 5])
 def test_every_distinct_point_gets_a_group_while_groups_last(spark, tmp_path, distinct_points):
     figures = dict.fromkeys(["salesrevenues", "totalassets", "totalliabilities"], 100)
+    figures["netfixedassets"] = 1
     profits = [0, 100, "0.0001", "0.0002", "99.9999"][:distinct_points]
     rows = [
-        statement(f"p{n}", "1", "1", "1", 2020, grossprofit=p, ebitda=1, netfixedassets=1, **figures)
+        statement(f"p{n}", "1", "1", "1", 2020, grossprofit=p, ebitda=1, **figures)
         for n, p in enumerate(profits + profits[:2] * 100)
     ]
     found = peer_clusters(spark, write_warehouse(tmp_path, {"statement_version": rows})).collect()

@@ -16,7 +16,8 @@ from ratedbooks.operators.components import connected_components
 from ratedbooks.operators.joins import broadcast_if_small, join_null_safe, lookup, restrict
 from ratedbooks.operators.ordered import collapse_runs, with_previous
 from ratedbooks.operators.ranking import latest_per_key
-from tests.support import bag, frame, settings
+from ratedbooks.session import changed_settings
+from tests.support import bag, frame
 
 KEYS = ["hot", "hot", "hot", "cold", None]
 
@@ -30,7 +31,8 @@ def sequences(seed: int) -> dict[str | None, list[tuple]]:
     groups = {"single": [("single", 5, "a")]}
     for position in sorted(random.sample(range(-200, 400), 300)):
         key = random.choice(KEYS)
-        groups.setdefault(key, []).append((key, position, random.choice(["a", "a", "a", "b", None])))
+        value = random.choice(["a", "a", "a", "b", None])
+        groups.setdefault(key, []).append((key, position, value))
     return groups
 
 
@@ -130,7 +132,8 @@ def test_a_graph_without_edges_has_no_components(spark):
 
 def test_differences_match_null_keys_and_tell_null_from_absent(spark):
     ddl = "key string, value string"
-    left = frame(spark, ddl, [(None, "a"), ("same", None), ("twice", "a"), ("twice", "b"), ("l", None)])
+    repeated = [("twice", "a"), ("twice", "b")]
+    left = frame(spark, ddl, [(None, "a"), ("same", None), *repeated, ("l", None)])
     right = frame(spark, ddl, [(None, ""), ("same", None), ("twice", "b"), ("r", "x")])
     assert bag(keyed_differences(left, right, ["key"], F.struct("value"))) == bag(
         [
@@ -167,7 +170,7 @@ def test_a_hot_key_is_split_although_the_join_sits_between_aggregations(spark, c
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, as_at_scale):
+    with changed_settings(spark, as_at_scale):
         key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 100)
         rows = spark.range(60_000, numPartitions=8).withColumn("key", key)
         highest = rows.groupBy("key").agg(F.max("id").alias("highest"))
@@ -178,7 +181,7 @@ def test_a_hot_key_is_split_although_the_join_sits_between_aggregations(spark, c
 
 
 def test_only_a_small_table_is_marked_for_broadcast(spark, capsys):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         small, large = (broadcast_if_small(spark.range(rows), limit=10) for rows in (10, 11))
         assert "BroadcastHashJoin" in plan_of(spark.range(99).join(small, "id"), capsys)
         assert "BroadcastHashJoin" not in plan_of(spark.range(99).join(large, "id"), capsys)

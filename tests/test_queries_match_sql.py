@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives what its SQL gives, on sample and corrupted rows together."""
+"""Every query that SQL can state gives what its SQL gives, on sample and corrupted rows mixed."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 
 from ratedbooks.crosscheck import has_sql, sql_for
 from ratedbooks.queries import all_queries
-from tests.support import bag, merged, read_warehouse, run_sql, write_warehouse
+from tests.support import bag, dtypes, merged, read_warehouse, run_sql, write_warehouse
 from tests.tangled import tangled_tables
 
 QUERIES = all_queries()
@@ -27,7 +27,7 @@ def outcomes(request, spark, source):
     """The selected queries, run a few at a time because each keeps only one core busy."""
 
     def run(name):
-        result = QUERIES[name](spark, source)
+        result = QUERIES[name](spark.newSession(), source)
         return result, result.collect()
 
     selected = [
@@ -46,7 +46,7 @@ def test_query_matches_its_sql(name, outcomes, source, capsys):
     expected = run_sql(source, sql_for(name))
 
     assert rows, "the test data must give the query something to return"
-    assert result.columns == expected.columns
+    assert result.dtypes == dtypes(expected)
     assert bag(rows) == bag(expected.fetchall())
     result.explain()
     plan = capsys.readouterr().out

@@ -90,11 +90,13 @@ def test_borrowers_on_one_set_each_get_the_ledger_of_their_own_cutoff(spark, tmp
     cutoffs = {"1": "2022-01-01", "2": "2022-01-15", "3": "2022-02-15", "4": "2022-03-15"}
     tables = {
         "rating_scenario": [
-            rating(borrower, "7001:1#00;1#0:#1:1", loaded=cutoff) for borrower, cutoff in cutoffs.items()
+            rating(borrower, "7001:1#00;1#0:#1:1", loaded=cutoff)
+            for borrower, cutoff in cutoffs.items()
         ],
         "entity_version": [customer(borrower) for borrower in cutoffs],
         "statement_version": [
-            statement(f"p{borrower}", borrower, "7001", "1", 2020, "2021-06-01") for borrower in cutoffs
+            statement(f"p{borrower}", borrower, "7001", "1", 2020, "2021-06-01")
+            for borrower in cutoffs
         ],
         "balance_line": [
             line("7001", "1", 1, "2100", 100, loaded="2022-01-01"),
@@ -135,7 +137,8 @@ def test_input_order_and_repeated_rows_change_nothing(spark, tmp_path):
     tables = tangled_tables(seed=2)
     doubled = {name: Random(0).sample(rows * 2, len(rows) * 2) for name, rows in tables.items()}
     report = Report.open(spark, write_warehouse(tmp_path / "doubled", doubled), STANDARD_RUN)
-    assert_matches_sql(report.detail(), write_warehouse(tmp_path / "plain", tables), "report_detail")
+    plain = write_warehouse(tmp_path / "plain", tables)
+    assert_matches_sql(report.detail(), plain, "report_detail")
 
 
 def test_built_in_metrics_agree_with_the_warehouses_account_map(data_dir):

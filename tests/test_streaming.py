@@ -1,4 +1,4 @@
-"""Streaming jobs end up with the batch result, whatever the order of arrival and despite crashes."""
+"""Streaming jobs reach the batch result, whatever the order of arrival and despite crashes."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from ratedbooks import Warehouse
 from ratedbooks.sources.schemas import HISTORY_FEEDS
 from ratedbooks.streaming.alerts import RestatementAlerts
 from ratedbooks.streaming.current import CurrentStatements, LatestRatings
-from ratedbooks.streaming.feeds import landing_feeds, replayed_feeds
+from ratedbooks.streaming.feeds import landing_feeds
 from ratedbooks.streaming.ledger import CurrentMetrics, LedgerIngest
 from ratedbooks.streaming.monitor import LoadMonitor
 from tests.support import assert_matches_sql, bag, line, write_table, write_warehouse
@@ -61,7 +61,7 @@ def test_a_restart_loses_and_doubles_nothing(spark, tmp_path, name):
 
     with pytest.raises(StreamingQueryException, match="the machine is gone"):
         crash_after_storing(new_job(), batch_number=1).catch_up(feeds)
-    assert_matches_sql(new_job().catch_up(feeds).drop("load_quarter"), source, name)
+    assert_matches_sql(new_job().catch_up(feeds).drop("load_month"), source, name)
 
 
 def test_unusable_lines_are_quarantined_unchanged_and_once(spark, tmp_path):
@@ -71,7 +71,8 @@ def test_unusable_lines_are_quarantined_unchanged_and_once(spark, tmp_path):
     with pytest.raises(StreamingQueryException):
         crash_after_storing(LedgerIngest(spark, target), batch_number=0).catch_up(feeds)
 
-    write_table(tmp_path / "balance_line" / "2.parquet", "balance_line", [line("7", "1", 1, "2100", 5)])
+    redelivered = {**good, "financialid": "7"}
+    write_table(tmp_path / "balance_line" / "2.parquet", "balance_line", [redelivered])
     job = LedgerIngest(spark, target)
     assert bag(job.catch_up(feeds).select("financialid", "amount")) == bag([(7, 5)])
     assert bag(job.table.read("quarantine").select("financialid")) == bag([("n/a",)] * 2)
@@ -104,5 +105,5 @@ def test_metrics_follow_the_last_loaded_version_there_and_back(spark, tmp_path):
 
 def test_a_replay_takes_several_batches(spark, data_dir):
     job = LatestRatings(spark)
-    job.catch_up(replayed_feeds(Warehouse.from_folder(spark, str(data_dir / "sf0.001"))))
+    job.replay(str(data_dir / "sf0.001"))
     assert job.table.notes() == {"batch": 2}
