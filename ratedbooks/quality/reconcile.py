@@ -57,19 +57,13 @@ def reconcile_entity_tables(spark: SparkSession, source: Source) -> DataFrame:
 def reconcile_latest_balances(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts on which the latest ledger departs from the history's current version."""
     warehouse = open_warehouse(spark, source)
-    history = warehouse["balance_line"].where(F.col(LOAD_TIME).isNotNull())
+    history = warehouse["balance_line"].dropna(subset=["accountid", LOAD_TIME])
     current = materialize(ledger.current_versions(ledger.version_loads(history)))
+    latest = ledger.usable_lines(warehouse["balance_latest"], "accountid")
     keys = [*ledger.STATEMENT, "accountid"]
-    history_side, latest_side = (
-        lines.dropna(subset=["accountid"]).select(*keys, "amount").distinct()
-        for lines in (
-            ledger.lines_of_versions(history, current),
-            ledger.usable_lines(warehouse["balance_latest"]),
-        )
-    )
     differences = keyed_differences(
-        history_side,
-        latest_side,
+        ledger.lines_of_versions(history, current).select(*keys, "amount").distinct(),
+        latest.select(*keys, "amount").distinct(),
         keys,
         F.col("amount"),
         combine=F.sum,

@@ -24,11 +24,12 @@ from pyspark.sql.types import StructType
 from ratedbooks.operators.joins import join_null_safe
 from ratedbooks.sources import files
 from ratedbooks.sources.formats import FORMATS
+from ratedbooks.sources.schemas import SchemaError
 
 ROWS = "rows"
 
 # After this many upserts the table is rewritten whole, which keeps reading it cheap.
-UPSERTS_PER_REWRITE = 16
+UPSERTS_PER_COMPACTION = 16
 
 _REPLACED_KEYS = "replaced_keys"
 
@@ -40,6 +41,7 @@ class StoredTable:
 
     Every change can carry *notes*, any JSON values, by which a restarted job recognises its work.
     ``partition_by`` names the column, if any, by which :data:`ROWS` or a companion is partitioned.
+    Only writers need to give that and the ``file_format``.
     """
 
     def __init__(
@@ -110,16 +112,18 @@ class StoredTable:
 
         Only the keys and the new rows are written; readers skip what they replace.
         """
-        parts = self._last_commit()["parts"]
-        upserts = len(parts[_REPLACED_KEYS]["layers"]) if _REPLACED_KEYS in parts else 0
-        if not parts:
+        if not self.exists():
             self.replace(rows, notes)
-        elif upserts < UPSERTS_PER_REWRITE:
-            self._commit({_REPLACED_KEYS: keys, ROWS: rows}, parts, notes)
-        else:
-            kept = join_null_safe(self.read(), keys, keys.columns, "left_anti")
-            companions = {name: parts[name] for name in parts.keys() - {ROWS, _REPLACED_KEYS}}
-            self._commit({ROWS: kept.unionByName(rows)}, companions, notes)
+            return
+        self.append(rows, notes, **{_REPLACED_KEYS: keys})
+        if len(self._last_commit()["parts"][_REPLACED_KEYS]["layers"]) >= UPSERTS_PER_COMPACTION:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table and its companions into one folder each; their content stays."""
+        commit = self._last_commit()
+        parts = {part: self.read(part) for part in commit["parts"] if part != _REPLACED_KEYS}
+        self._commit(parts, {}, commit["notes"])
 
     def restore(self, version: int) -> None:
         """Make the table and its companions what they were at an earlier :meth:`version`."""
@@ -130,17 +134,28 @@ class StoredTable:
         layer = 1 + max([self.version(), *(n for part in new for n in self._layers(part))])
         parts = dict(kept)
         for part, rows in new.items():
+            if part in kept:
+                self._check_fits(part, rows, kept[part])
             rows.write.save(
                 self._folder(part, layer),
                 self._format.name,
                 partitionBy=self._partition_by.get(part),
                 **self._format.write_options,
             )
-            earlier = kept.get(part, {}).get("layers", [])
-            parts[part] = {"schema": rows.schema.jsonValue(), "layers": [*earlier, layer]}
+            parts[part] = {
+                "format": self._format.name,
+                "schema": rows.schema.jsonValue(),
+                "layers": [*kept.get(part, {}).get("layers", ()), layer],
+            }
         commit = json.dumps({"notes": notes or {}, "parts": parts})
         files.create_text(self.spark, f"{self.path}/commits/{layer}.json", commit)
 
+    def _check_fits(self, part: str, rows: DataFrame, entry: dict) -> None:
+        stored = entry["format"], StructType.fromJson(entry["schema"]).simpleString()
+        offered = self._format.name, rows.schema.simpleString()
+        if offered != stored:
+            raise SchemaError(f"{self.path}: cannot add {offered} to {part}, which holds {stored}")
+
     def _last_commit(self) -> dict:
         version = self.version()
         return self._read_commit(version) if version else {"notes": {}, "parts": {}}
@@ -150,12 +165,13 @@ class StoredTable:
 
     def _scan(self, part: str, entry: dict) -> DataFrame:
         schema = StructType.fromJson(entry["schema"]).add("layer", "integer")
+        file_format = FORMATS[entry["format"]]
         return self.spark.read.load(
             [self._folder(part, layer) for layer in entry["layers"]],
-            self._format.name,
+            file_format.name,
             schema,
             basePath=f"{self.path}/{part}",
-            **self._format.read_options,
+            **file_format.read_options,
         ).select(*schema.names)
 
     def _folder(self, part: str, layer: int) -> str:

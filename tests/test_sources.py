@@ -84,8 +84,8 @@ def test_a_failed_change_is_invisible_and_can_be_retried(spark, table, change):
     assert bag(table.read()) == bag([("a", 1), ("a", 2)] if change == "append" else [("a", 2)])
 
 
-def test_upserts_insert_update_and_delete_across_a_rewrite(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_PER_REWRITE", 2)
+def test_upserts_insert_update_and_delete_across_compactions(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "UPSERTS_PER_COMPACTION", 2)
     expected = []
     changes = [
         (["a", None], [("a", 1), ("a", 1), (None, 1)]),
@@ -102,6 +102,13 @@ def test_upserts_insert_update_and_delete_across_a_rewrite(spark, table, monkeyp
     assert any(folder.endswith("rows/layer=1") for folder in table.obsolete_folders())
 
 
+def test_rows_of_another_shape_cannot_be_added(spark, table):
+    table.replace(pairs(spark, ("a", 1)))
+    with pytest.raises(SchemaError):
+        table.append(frame(spark, "key string, value string", [("b", "two")]))
+    assert bag(table.read()) == bag([("a", 1)])
+
+
 def test_an_earlier_version_can_be_restored(spark, table):
     table.replace(pairs(spark, ("a", 1)), {"run": 1})
     good = table.version()
@@ -132,7 +139,8 @@ def test_delivered_files_give_back_awkward_values(spark, tmp_path, file_format):
     amounts = ["99999999999999999.99", "-0.01", "0.00", None]
     values = [(text, amount) for text in texts for amount in amounts]
     rows = frame(spark, "text string, amount decimal(19,2)", values)
-    assert bag(sinks.deliver_files(rows, str(tmp_path), ["text"], file_format).read()) == bag(rows)
+    sinks.deliver_files(rows, str(tmp_path), ["text"], file_format)
+    assert bag(StoredTable(spark, str(tmp_path)).read()) == bag(rows)
 
 
 def test_reload_inserts_by_position_and_a_view_follows_when_replaced(spark, table):
