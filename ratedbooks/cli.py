@@ -136,7 +136,9 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     if args.namespace:
         return Warehouse.from_catalog(spark, args.namespace)
-    return Warehouse.from_folder(spark, args.source)
+    if args.source:
+        return Warehouse.from_folder(spark, args.source)
+    raise SystemExit("This job needs --source or --namespace")
 
 
 def _params(args: Namespace) -> RunParameters:
@@ -157,7 +159,8 @@ def _parser() -> ArgumentParser:
     def add(name: str, command: Command, *option_groups: Callable[[ArgumentParser], None]):
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command, run_date=STANDARD_RUN.run_date, stamp=None)
-        for add_options in (_source_options, *option_groups):
+        _source_options(subparser, required=command is not _stream)
+        for add_options in option_groups:
             add_options(subparser)
         return subparser
 
@@ -189,8 +192,8 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _source_options(parser: ArgumentParser) -> None:
-    source = parser.add_mutually_exclusive_group(required=True)
+def _source_options(parser: ArgumentParser, required: bool) -> None:
+    source = parser.add_mutually_exclusive_group(required=required)
     source.add_argument("--source", help="folder that holds <table>.parquet")
     source.add_argument("--namespace", help="catalog namespace that holds the tables")
     parser.add_argument("--master", help="such as 'local[8]'; leave it out under spark-submit")

@@ -1,5 +1,5 @@
 """Each rule of the report applied on its own, for finding out where a figure went astray.
 
-These queries hold no logic of their own. They call the functions that the report itself uses, on
-whole tables, and show the inputs beside the results.
+These queries call the very functions and operators that the report uses, on whole tables, and show
+the inputs beside the results.
 """

@@ -29,7 +29,10 @@ class ExportHistory:
     ) -> None:
         self._spark = spark
         self._table = StoredTable(spark, target, partition_by={ROWS: "run_date"})
-        self._params = replace(params, stamp=None)
+        # Each export has a run date and stamp of its own; the other parameters hold for them all.
+        self._params = replace(params, run_date=date.max, stamp=None)
+        if self._table.exists():
+            self._params.check_continues(self._table.notes().get("run"))
 
     def dates(self) -> set[date]:
         """The run dates that are complete, including those without rows."""
@@ -57,7 +60,8 @@ class ExportHistory:
         detail = Report(warehouse, self._params, run_dates).detail(keep=["run_date"])
         rows = export_layout(detail, keep=["run_date"])
         done = self.dates()
-        notes = {"dates": sorted(day.isoformat() for day in done.union(run_dates))}
+        dates = sorted(day.isoformat() for day in done.union(run_dates))
+        notes = {"run": self._params.describe(), "dates": dates}
         if done.isdisjoint(run_dates):
             self._table.append(rows, notes)
         else:

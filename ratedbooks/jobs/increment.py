@@ -66,7 +66,10 @@ def apply_increment(
         warehouse: The complete sources, which already hold the increment.
         increment: The new ratings, statement versions and ledger lines. Applying them again, or
             an increment that overlaps an earlier one, does no harm.
+        params: Those of the stored report. Another run date needs a full run.
     """
+    notes = table.notes()
+    params.check_continues(notes.get("run"))
     whole = Report(warehouse, params)
     records = warehouse["statement_version"].select(
         as_integer("entityid").alias("borrower"), "pkid_"
@@ -85,7 +88,8 @@ def apply_increment(
         },
     )
     rows = _having(Report(relevant, params).detail(), "entityid", replaced)
-    table.upsert(rows, _having(table.read(), "entityid", replaced).select("entityid").distinct())
+    outdated = _having(table.read(), "entityid", replaced).select("entityid").distinct()
+    table.upsert(rows, outdated, notes)
 
 
 def upsert_report_increment(
@@ -103,7 +107,7 @@ def upsert_report_increment(
     before, increment = split_at(warehouse, since)
     table = StoredTable(spark, target_or_new(spark, target, "report-detail"))
     if not table.exists():
-        table.replace(Report(before, params).detail())
+        table.replace(Report(before, params).detail(), {"run": params.describe()})
     apply_increment(table, warehouse, increment, params)
     return table.read()
 

@@ -39,11 +39,12 @@ def report_detail(
     """Replace the stored 48-column report and return its rows.
 
     A chosen rating with a malformed id does not stop the run. It is kept for follow-up in the
-    table's companion ``set_aside_ratings``.
+    table's companion ``set_aside_ratings``, until the next full run.
     """
     report = Report.open(spark, source, params)
     table = StoredTable(spark, target_or_new(spark, target, "report-detail"))
-    table.replace(report.detail(), set_aside_ratings=report.ratings.where(~has_integer_ids()))
+    set_aside = report.ratings.where(~has_integer_ids())
+    table.replace(report.detail(), {"run": params.describe()}, set_aside_ratings=set_aside)
     return table.read()
 
 

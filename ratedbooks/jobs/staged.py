@@ -77,7 +77,7 @@ class StagedReport:
 
     def _fingerprint(self) -> str:
         files = [sorted(self._warehouse[table].inputFiles()) for table in REPORT_SOURCES]
-        return hashlib.sha256(repr((self._params, files)).encode()).hexdigest()
+        return hashlib.sha256(repr((self._params.describe(), files)).encode()).hexdigest()
 
     def _perimeter(self) -> DataFrame:
         return self.read("statement_perimeter").distinct()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from datetime import date
 
 
@@ -24,6 +25,15 @@ class RunParameters:
     models: tuple[str, ...] = ("FA_FIN",)
     null_on_zero: bool = False
 
+    def describe(self) -> str:
+        """A stable text that a stored result keeps, to tell later which run it belongs to."""
+        return json.dumps(asdict(self), default=str, sort_keys=True)
+
+    def check_continues(self, description: str | None) -> None:
+        """Refuse to add to a stored result that was made with other parameters."""
+        if description != self.describe():
+            raise ValueError(f"The stored result is for {description}, not for {self.describe()}")
+
 
 # The run that queries describe unless they are given another.
 STANDARD_RUN = RunParameters(run_date=date(2022, 8, 5), stamp="20210930")

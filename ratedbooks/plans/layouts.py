@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -150,7 +151,13 @@ def compact_column(name: str, params: RunParameters) -> Column:
 
 def published(params: RunParameters, names: Iterable[str] = DETAIL_COLUMNS) -> list[Column]:
     """Columns of the detail layout under their names; all of them unless some are named."""
-    return [detail_column(name, params).alias(name) for name in names]
+    return [_named_detail_column(name, params) for name in names]
+
+
+# Columns are immutable, and building these takes thousands of calls into the JVM.
+@lru_cache(maxsize=512)
+def _named_detail_column(name: str, params: RunParameters) -> Column:
+    return detail_column(name, params).alias(name)
 
 
 def export_layout(detail: DataFrame, keep: Iterable[str] = ()) -> DataFrame:

@@ -47,7 +47,9 @@ def is_usable(*required: str) -> Column:
 
 def usable_lines(lines: DataFrame, *required: str) -> DataFrame:
     """The typed lines for which :func:`is_usable` holds."""
-    return typed_lines(lines.where(is_usable(*required)))
+    # The filter has vetted the id, so a plain cast spares every line a second pattern match.
+    typed = {"financialid": F.col("financialid").try_cast("bigint"), "amount": line_amount()}
+    return lines.where(is_usable(*required)).withColumns(typed)
 
 
 def on_accounts(lines: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from ratedbooks.sources.files import list_names
-from ratedbooks.sources.schemas import SCHEMAS
+from ratedbooks.sources.schemas import SCHEMAS, check_schema
 from ratedbooks.sources.scratch import scratch_folder
 from ratedbooks.sources.warehouse import Warehouse
 
@@ -30,8 +30,15 @@ def read_feed(
 def landing_feeds(
     spark: SparkSession, landing: str, files_per_batch: int | None = None
 ) -> Warehouse:
-    """Streams of the files that land in ``<landing>/<table>``."""
-    return Warehouse(lambda table: read_feed(spark, f"{landing}/{table}", table, files_per_batch))
+    """Streams of the files that land in ``<landing>/<table>``, checked by those already there."""
+
+    def open_feed(table: str) -> DataFrame:
+        folder = f"{landing}/{table}"
+        if _count_files(spark, folder):
+            check_schema(table, spark.read.parquet(folder).schema)
+        return read_feed(spark, folder, table, files_per_batch)
+
+    return Warehouse(open_feed)
 
 
 def replayed_feeds(warehouse: Warehouse, batches: int = REPLAY_BATCHES) -> Warehouse:
@@ -43,7 +50,10 @@ def replayed_feeds(warehouse: Warehouse, batches: int = REPLAY_BATCHES) -> Wareh
         folder = scratch_folder(spark).path
         rows_per_file = min(math.ceil(rows.count() / batches), REPLAY_FILE_ROWS)
         rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        files = sum(name.endswith(".parquet") for name in list_names(spark, folder))
-        return read_feed(spark, folder, table, math.ceil(files / batches))
+        return read_feed(spark, folder, table, math.ceil(_count_files(spark, folder) / batches))
 
     return Warehouse(replay)
+
+
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return sum(name.endswith(".parquet") for name in list_names(spark, folder))

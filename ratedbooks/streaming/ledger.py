@@ -93,8 +93,7 @@ class CurrentMetrics(StreamJob):
 
 def stream_ledger_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the ledger history through :class:`LedgerIngest`, and return the clean lines."""
-    lines = LedgerIngest(spark).replay(source)
-    return lines.drop("load_month")
+    return LedgerIngest(spark).replay(source).drop("load_month")
 
 
 def stream_current_metrics(spark: SparkSession, source: Source) -> DataFrame:

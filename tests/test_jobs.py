@@ -153,6 +153,8 @@ def test_backfill_completes_missing_dates_and_rebuilds_one_alone(spark, example,
     history.rebuild(corrected, [EARLY])
     assert content(history.read()) == bag([("20210930", "corrected"), *late_rows])
     assert content(history.read(LATE)) == bag(late_rows)
+    with pytest.raises(ValueError, match="stored result is for"):
+        ExportHistory(spark, str(tmp_path), replace(STANDARD_RUN, null_on_zero=True))
 
 
 def test_an_increment_rewrites_only_the_borrowers_that_it_affects(spark, tmp_path):
@@ -189,6 +191,8 @@ def test_an_increment_rewrites_only_the_borrowers_that_it_affects(spark, tmp_pat
         assert_matches_sql(rows, source, "report_detail")
     rewritten = spark.read.parquet(str(target / "rows" / "layer=2")).select("entityid").distinct()
     assert bag(rewritten) == bag([("2",), ("3",), ("4",), ("5",)])
+    with pytest.raises(ValueError, match="stored result is for"):
+        upsert_report_increment(spark, source, str(target), replace(STANDARD_RUN, run_date=EARLY))
 
 
 def test_merging_keeps_later_edits_and_changes_nothing_the_second_time(spark, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ratedbooks import Warehouse
-from ratedbooks.sources.schemas import HISTORY_FEEDS
+from ratedbooks.sources.schemas import HISTORY_FEEDS, SchemaError
 from ratedbooks.streaming.alerts import RestatementAlerts
 from ratedbooks.streaming.current import CurrentStatements, LatestRatings
 from ratedbooks.streaming.feeds import landing_feeds
@@ -103,6 +103,12 @@ def test_metrics_follow_the_last_loaded_version_there_and_back(spark, tmp_path):
     assert metrics(restarted) == bag([("inventory", 1, 15)])
 
 
+def test_a_feed_without_its_columns_is_refused(spark, tmp_path):
+    write_table(tmp_path / "balance_line" / "1.parquet", "entity_version", [])
+    with pytest.raises(SchemaError, match="financialid is missing"):
+        LedgerIngest(spark).start(landing_feeds(spark, str(tmp_path)))
+
+
 def test_a_replay_takes_several_batches(spark, data_dir):
     job = LatestRatings(spark)
     job.replay(str(data_dir / "sf0.001"))
