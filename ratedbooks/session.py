@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     # Let later runs in a session reuse the code that the report generates; there is a lot of it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a longer method, and the report's final projection would be one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state holds a row per statement, more than executors should keep on their heap.
