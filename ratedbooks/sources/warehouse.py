@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ratedbooks.sources.schemas import SCHEMAS, check_schema
 
 
+def table_path(folder: str, table: str) -> str:
+    """Where a warehouse folder keeps a table, as one file or a folder of files."""
+    return f"{folder}/{table}.parquet"
+
+
 class Warehouse:
     """The source tables by name, as in ``warehouse["balance_line"]``; each opens on first use."""
 
@@ -21,10 +26,10 @@ class Warehouse:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Warehouse:
-        """Tables kept as ``<folder>/<table>.parquet``, each a file or a folder of files."""
+        """Tables kept as ``<folder>/<table>.parquet``."""
 
         def open_table(table: str) -> DataFrame:
-            path = f"{folder}/{table}.parquet"
+            path = table_path(folder, table)
             check_schema(table, spark.read.parquet(path).schema)
             return spark.read.schema(SCHEMAS[table]).parquet(path).to(SCHEMAS[table])
 

@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratedbooks.sources.files import list_names
 from ratedbooks.sources.schemas import SCHEMAS, check_schema
 from ratedbooks.sources.scratch import scratch_folder
-from ratedbooks.sources.warehouse import Warehouse
-
-REPLAY_BATCHES = 3
+from ratedbooks.sources.warehouse import Source, Warehouse, open_warehouse, table_path
 
 # A large batch is cut into files of this many rows, so that many tasks can read it.
 REPLAY_FILE_ROWS = 250_000
@@ -41,19 +39,30 @@ def landing_feeds(
     return Warehouse(open_feed)
 
 
-def replayed_feeds(warehouse: Warehouse, batches: int = REPLAY_BATCHES) -> Warehouse:
-    """Streams that deliver the stored tables, unchanged and whole, in about so many batches."""
+def replayed_feeds(spark: SparkSession, source: Source, batches: int) -> Warehouse:
+    """Streams that deliver the stored tables, unchanged and whole, in about so many batches.
+
+    A table that consists of enough files is streamed where it lies; any other is first cut up.
+    """
+    warehouse = open_warehouse(spark, source)
 
     def replay(table: str) -> DataFrame:
         rows = warehouse[table]
-        spark = rows.sparkSession
-        folder = scratch_folder(spark).path
-        rows_per_file = min(math.ceil(rows.count() / batches), REPLAY_FILE_ROWS)
-        rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        if isinstance(source, str) and _count_files(spark, table_path(source, table)) >= batches:
+            folder = table_path(source, table)
+        else:
+            folder = _cut_into_files(rows, batches)
         return read_feed(spark, folder, table, math.ceil(_count_files(spark, folder) / batches))
 
     return Warehouse(replay)
 
 
+def _cut_into_files(rows: DataFrame, at_least: int) -> str:
+    folder = scratch_folder(rows.sparkSession).path
+    rows_per_file = min(math.ceil(rows.count() / at_least), REPLAY_FILE_ROWS)
+    rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return folder
+
+
 def _count_files(spark: SparkSession, folder: str) -> int:
     return sum(name.endswith(".parquet") for name in list_names(spark, folder))

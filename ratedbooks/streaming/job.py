@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratedbooks.session import changed_settings
 from ratedbooks.sources.scratch import target_or_new
 from ratedbooks.sources.tables import Notes, StoredTable
-from ratedbooks.sources.warehouse import Source, Warehouse, open_warehouse
+from ratedbooks.sources.warehouse import Source, Warehouse
 from ratedbooks.streaming.feeds import replayed_feeds
 
 
@@ -56,9 +56,9 @@ class StreamJob(ABC):
         self.start(feeds).awaitTermination()
         return self.table.read()
 
-    def replay(self, source: Source) -> DataFrame:
+    def replay(self, source: Source, batches: int = 3) -> DataFrame:
         """Run a warehouse's stored history through a new job in batches, and return the table."""
-        feeds = replayed_feeds(open_warehouse(self.spark, source))
+        feeds = replayed_feeds(self.spark, source, batches)
         # Adaptive execution does not merge partitions that hold state, so ask for one per core.
         per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         with changed_settings(self.spark, {} if self.output_mode == "append" else per_core):

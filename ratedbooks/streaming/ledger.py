@@ -98,5 +98,4 @@ def stream_ledger_ingest(spark: SparkSession, source: Source) -> DataFrame:
 
 def stream_current_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the ledger history through :class:`CurrentMetrics`, and return its table."""
-    warehouse = open_warehouse(spark, source)
-    return CurrentMetrics(spark, warehouse["account_map"]).replay(warehouse)
+    return CurrentMetrics(spark, open_warehouse(spark, source)["account_map"]).replay(source)

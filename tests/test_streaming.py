@@ -14,7 +14,7 @@ from ratedbooks.streaming.current import CurrentStatements, LatestRatings
 from ratedbooks.streaming.feeds import landing_feeds
 from ratedbooks.streaming.ledger import CurrentMetrics, LedgerIngest
 from ratedbooks.streaming.monitor import LoadMonitor
-from tests.support import assert_matches_sql, bag, line, write_table, write_warehouse
+from tests.support import assert_matches_sql, bag, line, rating, write_table, write_warehouse
 from tests.tangled import tangled_tables
 
 JOBS = {
@@ -113,3 +113,12 @@ def test_a_replay_takes_several_batches(spark, data_dir):
     job = LatestRatings(spark)
     job.replay(str(data_dir / "sf0.001"))
     assert job.table.notes() == {"batch": 2}
+
+
+def test_a_table_of_several_files_is_replayed_without_a_copy(spark, tmp_path, monkeypatch):
+    for day in (1, 2, 3):
+        rated = rating("71", "7001:1#71;1#0:#1:1", approved=f"2022-03-0{day}")
+        file = tmp_path / "rating_scenario.parquet" / f"{day}.parquet"
+        write_table(file, "rating_scenario", [rated])
+    monkeypatch.setattr("ratedbooks.streaming.feeds.scratch_folder", crash)
+    assert LatestRatings(spark).replay(str(tmp_path)).first().approveddate.day == 3
