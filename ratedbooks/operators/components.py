@@ -5,24 +5,25 @@ The method follows Bögeholz, Brand and Todor, "In-database connected component
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratedbooks.sources.scratch import checkpoint
+from ratedbooks.operators.joins import lookup
+from ratedbooks.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges (``a``, ``b``) a ``component``, one of its nodes.
 
-    Nodes whose only edge leads to themselves are left out. In each pass, every node moves to the
-    neighbour that hashes lowest. That removes a constant share of the nodes whatever the graph's
-    shape, so even a long chain takes a logarithmic number of passes, each smaller than the last.
-    No component is ever gathered in one task.
+    Nodes whose only edge leads to themselves are left out. In each pass, every node moves to its
+    lowest neighbour in a fresh pseudo-random order. That removes a steady share of the nodes
+    whatever the graph's shape, so even a long chain takes a logarithmic number of passes, each
+    smaller than the last. No component is ever gathered in one task.
     """
     edges = _simplify(edges)
     passes = []
     while not passes or not edges.isEmpty():
-        moves = checkpoint(_lowest_neighbours(edges, seed=len(passes)))
+        moves = materialize(_lowest_neighbours(edges, pass_number=len(passes)))
         passes.append(moves)
         edges = _simplify(_follow(_follow(edges, "a", moves), "b", moves))
 
@@ -36,22 +37,27 @@ def _simplify(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     proper = edges.where(F.col("a") != F.col("b"))
     ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(ordered.distinct())
+    return materialize(ordered.distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    hash_a, hash_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
+def _place(node: str, pass_number: int) -> Column:
+    """A node's place in a pass. The first goes by id, to fold any star around its lowest id."""
+    return F.xxhash64(F.lit(pass_number), node) if pass_number else F.col(node)
+
+
+def _lowest_neighbours(edges: DataFrame, pass_number: int) -> DataFrame:
+    """For each node, the one with the lowest place among itself and its neighbours."""
+    place_a, place_b = _place("a", pass_number), _place("b", pass_number)
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
-        F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b")).alias("offer"),
-        F.least(hash_a, hash_b).alias("hash"),
+        F.when(place_a < place_b, F.col("a")).otherwise(F.col("b")).alias("offer"),
+        F.least(place_a, place_b).alias("place"),
     )
-    return offers.groupBy("node").agg(F.min_by("offer", "hash").alias("component"))
+    return offers.groupBy("node").agg(F.min_by("offer", "place").alias("component"))
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by where they moved, if they did."""
     moves = moves.select(F.col("node").alias(column), F.col("component").alias("_moved_to"))
-    joined = rows.join(moves, column, "left")
+    joined = lookup(rows, moves, [column], "left")
     return joined.withColumn(column, F.coalesce("_moved_to", column)).select(*rows.columns)

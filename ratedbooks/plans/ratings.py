@@ -72,7 +72,7 @@ def latest_ratings_by_date(
     candidates = eligible.withColumn("run_date", F.explode(F.lit(sorted(set(run_dates))))).where(
         F.col("approveddate").cast("date") <= F.col("run_date")
     )
-    return latest_per_key(candidates, ["run_date", "entityid"], RATING_ORDER)
+    return latest_per_key(candidates, ["entityid", "run_date"], RATING_ORDER)
 
 
 def has_integer_ids() -> Column:

@@ -90,7 +90,7 @@ def rated_versions(
 ) -> DataFrame:
     """Per ``pkid_``, the latest visible version whose rating names a known customer version."""
     visible = visible_versions(statements, with_customer(perimeter, customers))
-    latest = latest_per_key(visible, [*by, "pkid_"], VERSION_ORDER)
+    latest = latest_per_key(visible, ["pkid_", *by], VERSION_ORDER)
     return latest.withColumn("financialid", F.col("set_number")).drop("set_number")
 
 
@@ -117,7 +117,7 @@ def versions_as_of(
         .select(*statements.columns, "rated_entityid", "set_number", "cutoff", *by)
     )
     return (
-        latest_per_key(visible, [*by, "pkid_"], VERSION_ORDER)
+        latest_per_key(visible, ["pkid_", *by], VERSION_ORDER)
         .withColumns({"entityid": F.col("rated_entityid"), "financialid": F.col("set_number")})
         .drop("rated_entityid", "set_number")
     )
@@ -131,7 +131,7 @@ def with_previous_capital(statements: DataFrame, by: Sequence[str] = ()) -> Data
     position = [F.col("statementyear"), as_integer("statementid")]
     paired = with_previous(
         statements,
-        [*by, "entityid", "financialid"],
+        ["financialid", "entityid", *by],
         [column.asc_nulls_last() for column in (*position, F.col("pkid_"))],
         # Record ids are hexadecimal, so two digits spread even one much re-entered statement.
         slice_by=F.struct(*position, F.substring("pkid_", 1, 2)),
@@ -159,5 +159,5 @@ def capital_changes(statements: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def with_capital_change(rows: DataFrame, changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Attach the total capital movement of the same record under the same rating."""
-    keys = [*by, "pkid_", *RATED_STATEMENT]
+    keys = ["pkid_", *RATED_STATEMENT, *by]
     return join_null_safe(rows, changes.select(*keys, CAPITAL_CHANGE), keys, "left")

@@ -26,8 +26,6 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # On one machine: fewer shuffle partitions, smaller file splits, and a single class loader.

@@ -21,9 +21,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ratedbooks-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ratedbooks-"))
+        folder = context.getCheckpointDir()
     return folder
 
 
@@ -40,8 +39,9 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them from a scratch table.
 
-    For results with several readers. It cuts the lineage, survives the loss of executors, and gives
-    Spark the true size on which to choose between a broadcast and a shuffle.
+    For results with several readers and for the steps of a loop. It cuts the lineage and survives
+    the loss of executors. Unlike a checkpoint it also gives Spark the true size, on which to choose
+    between broadcast and shuffle; in a loop, estimated sizes multiply until planning stalls.
     """
     return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
 
@@ -56,12 +56,6 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """A reliable checkpoint in the shared folder; lighter than a table for the steps of a loop."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)

@@ -114,11 +114,11 @@ def test_latest_row_is_chosen_by_order_then_content(spark, capsys):
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
-    chain = list(range(300))
+    chain = list(range(50_000))
     Random(1).shuffle(chain)
-    star, ring = list(range(1000, 1200)), [-1, -2, -3]
-    edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise([*ring, *ring])]
-    found = connected_components(frame(spark, "a bigint, b bigint", [*edges, (5000, 5000)]))
+    star, ring = list(range(60_000, 70_000)), [-1, -2, -3]
+    edges = [*pairwise(chain), *((star[-1], leaf) for leaf in star), *pairwise([*ring, *ring])]
+    found = connected_components(frame(spark, "a bigint, b bigint", [*edges, (-9, -9)]))
     members = {}
     for row in found.collect():
         members.setdefault(row.component, []).append(row.node)
