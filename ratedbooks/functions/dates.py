@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,11 @@ def day_text(moment: Column) -> Column:
     return F.date_format(moment.cast("date"), "yyyyMMdd")
 
 
+def each_day(days: Iterable[date]) -> Column:
+    """One row per distinct given day. They travel as text, since date literals fail before 1000."""
+    return F.explode(F.lit(sorted({day.isoformat() for day in days})).cast("array<date>"))
+
+
 def month_of(moment: Column) -> Column:
     """The first day of a timestamp's month."""
     return F.trunc(moment.cast("date"), "month")

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratedbooks.functions.dates import each_day
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans.layouts import EXPORT_SCHEMA, export_layout
 from ratedbooks.plans.report import Report
@@ -65,7 +66,7 @@ class ExportHistory:
         if done.isdisjoint(run_dates):
             self._table.append(rows, notes)
         else:
-            replaced = self._spark.range(1).select(F.explode(F.lit(run_dates)).alias("run_date"))
+            replaced = self._spark.range(1).select(each_day(run_dates).alias("run_date"))
             self._table.upsert(rows, replaced, notes)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratedbooks.functions import context
 from ratedbooks.functions.conditions import all_of
+from ratedbooks.functions.dates import each_day
 from ratedbooks.functions.ids import as_integer
 from ratedbooks.operators.ranking import latest_per_key
 from ratedbooks.parameters import RunParameters
@@ -69,7 +70,7 @@ def latest_ratings_by_date(
 ) -> DataFrame:
     """Each borrower's latest eligible rating for every ``run_date``, from a single scan."""
     eligible = eligible_ratings(scenarios, replace(params, run_date=max(run_dates)))
-    candidates = eligible.withColumn("run_date", F.explode(F.lit(sorted(set(run_dates))))).where(
+    candidates = eligible.withColumn("run_date", each_day(run_dates)).where(
         F.col("approveddate").cast("date") <= F.col("run_date")
     )
     return latest_per_key(candidates, ["entityid", "run_date"], RATING_ORDER)

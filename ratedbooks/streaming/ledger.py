@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratedbooks.functions.dates import month_of
 from ratedbooks.operators.compare import unseen_rows
 from ratedbooks.operators.joins import broadcast_if_small, lookup, restrict
 from ratedbooks.plans import ledger
@@ -31,7 +30,7 @@ class LedgerIngest(StreamJob):
     def store(self, batch: DataFrame, notes: Notes) -> None:
         is_usable = ledger.is_usable("versionid_", "accountid", LOAD_TIME)
         lines = ledger.typed_lines(batch.where(is_usable)).select(*batch.columns)
-        month = month_of(F.col(LOAD_TIME)).alias("load_month")
+        month = (F.year(LOAD_TIME) * 100 + F.month(LOAD_TIME)).alias("load_month")
         with materialized(self.spark, batch.select(LOAD_TIME, month).distinct()) as load_times:
             if self.table.exists():
                 new = unseen_rows(lines, self._stored_at(load_times))

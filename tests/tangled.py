@@ -18,6 +18,7 @@ SETS = range(7001, 7009)
 STATEMENTS = ["1", "2", "3", "4", "04"]
 VERSIONS = [1, 2, 3, 4095, 4096, 9000, -1]
 TIMES = [
+    "0001-01-01",
     "2021-01-05 23:59:59.999999",
     "2021-01-06",
     "2021-09-26 02:30",
@@ -38,7 +39,7 @@ FIGURES = ["0", "0.004", "-0.005", "1.005", "2", "0.04", "40", "-17.5", "1234.56
 def tangled_tables(seed: int) -> Tables:
     """All source tables but the account map."""
     maker = _Maker(seed)
-    run_dates = [date(2021, 1, 5), date(2022, 3, 31), None, date(2022, 7, 1), date(2022, 3, 31)]
+    run_dates = [date.min, date(2021, 1, 5), None, date(2022, 7, 1), *[date(2022, 3, 31)] * 2]
     return {
         "rating_scenario": maker.rows(maker.rating, 160),
         "statement_version": maker.rows(maker.statement, 900),
