@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable
 
@@ -15,6 +14,7 @@ from ratedbooks.plans.layouts import export_layout, published
 from ratedbooks.plans.metrics import ALL_METRICS
 from ratedbooks.plans.report import REPORTED_MEASURES
 from ratedbooks.plans.steps import AS_OF_COLUMNS, METRIC_COLUMNS, rated_ledger_versions
+from ratedbooks.sources.files import fingerprint
 from ratedbooks.sources.schemas import REPORT_SOURCES
 from ratedbooks.sources.scratch import target_or_new
 from ratedbooks.sources.tables import StoredTable
@@ -53,7 +53,7 @@ class StagedReport:
     def run(self, until: str | None = None) -> DataFrame:
         """Complete all stages, or those up to ``until``, and return one summary row for each.
 
-        A stage is reused only if it was committed with the same parameters, from the same source
+        A stage is reused only if it was committed with the same parameters, from unchanged source
         files, and after the present version of the stage before it.
         """
         names = list(self._stages)
@@ -76,8 +76,8 @@ class StagedReport:
         return StoredTable(self._spark, f"{self._target}/{stage}")
 
     def _fingerprint(self) -> str:
-        files = [sorted(self._warehouse[table].inputFiles()) for table in REPORT_SOURCES]
-        return hashlib.sha256(repr((self._params.describe(), files)).encode()).hexdigest()
+        paths = [path for table in REPORT_SOURCES for path in self._warehouse[table].inputFiles()]
+        return f"{self._params.describe()} {fingerprint(self._spark, paths)}"
 
     def _perimeter(self) -> DataFrame:
         return self.read("statement_perimeter").distinct()

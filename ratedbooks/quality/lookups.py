@@ -133,12 +133,16 @@ def trace_metric_lines(
 def _lines_by_load(lines: DataFrame) -> DataFrame:
     """Per metric, version and load: its ``lines``, and the ``new_postings`` among them."""
     version = [*_STATEMENT_METRIC, "versionid_"]
-    postings = lines.groupBy(*version, *POSTING).agg(F.min(LOAD_TIME).alias(LOAD_TIME))
-    stacked = lines.select(*version, LOAD_TIME, F.lit(True).alias("is_line")).union(
-        postings.select(*version, LOAD_TIME, F.lit(False))
+    # Grouping by load and by posting at once saves a scan of the ledger.
+    groups = (
+        lines.withColumn("load", F.col(LOAD_TIME))
+        .groupingSets([[*version, "load"], [*version, *POSTING]], *version, "load", *POSTING)
+        .agg(F.min(LOAD_TIME).alias(LOAD_TIME), F.count("*").alias("size"))
     )
-    return stacked.groupBy(*version, LOAD_TIME).agg(
-        F.count_if("is_line").alias("lines"), F.count_if(~F.col("is_line")).alias("new_postings")
+    is_posting = F.col("accountid").isNotNull()
+    return groups.groupBy(*version, LOAD_TIME).agg(
+        F.sum(F.when(~is_posting, F.col("size"))).alias("lines"),
+        F.count_if(is_posting).alias("new_postings"),
     )
 
 

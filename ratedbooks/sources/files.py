@@ -5,6 +5,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -26,6 +27,14 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> int:
+    """A hash of the files' names, sizes and modification times; their content is not read."""
+    if not paths:
+        return 0
+    entries = spark.read.format("binaryFile").load(paths)
+    return entries.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

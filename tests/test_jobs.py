@@ -134,6 +134,16 @@ def test_stages_resume_after_a_failure_but_not_with_other_parameters(
     assert reused(resumed, "statement_perimeter") == [False, False]
 
 
+def test_a_stage_is_not_reused_once_a_source_file_has_changed(spark, tmp_path):
+    def first_stage(tables):
+        source = write_warehouse(tmp_path / "source", tables)
+        staged = StagedReport(spark, source, str(tmp_path / "stages"))
+        return staged.run("latest_approved_rating").select("row_count", "reused").first()
+
+    assert first_stage({}) == (0, False)
+    assert first_stage(WORKED_EXAMPLE) == (2, False)
+
+
 def test_backfill_completes_missing_dates_and_rebuilds_one_alone(spark, example, tmp_path):
     def content(rows):
         return bag(rows.select("reference_date", "afm"))
