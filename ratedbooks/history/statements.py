@@ -32,7 +32,7 @@ def validity_periods(statements: DataFrame) -> DataFrame:
         dated.select(*load).distinct(),
         ["pkid_"],
         [F.desc(LOAD_TIME)],
-        time_slice(LOAD_TIME),
+        time_slice(statements.sparkSession, LOAD_TIME),
         [LOAD_TIME],
     )
     valid_to = F.col(f"previous.{LOAD_TIME}")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratedbooks.functions.ids import as_integer
 from ratedbooks.operators.joins import join_null_safe, lookup
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
-from ratedbooks.plans.ledger import STATEMENT, version_loads
+from ratedbooks.plans.ledger import STATEMENT, statement_loads
 from ratedbooks.plans.ratings import eligible_ratings
 from ratedbooks.plans.report import Report
 from ratedbooks.plans.statements import narrow_to, versions_as_of
@@ -40,7 +40,7 @@ def touched_borrowers(report: Report, increment: Warehouse) -> DataFrame:
     """Borrowers with a new eligible rating, or with new rows that their chosen rating can see."""
     perimeter = report.perimeter
     first_loads = (
-        version_loads(increment["balance_line"])
+        statement_loads(increment["balance_line"])
         .groupBy(*STATEMENT)
         .agg(F.min(LOAD_TIME).alias("first_load"))
     )
@@ -71,9 +71,8 @@ def apply_increment(
     notes = table.notes()
     params.check_continues(notes.get("run"))
     whole = Report(warehouse, params)
-    records = warehouse["statement_version"].select(
-        as_integer("entityid").alias("borrower"), "pkid_"
-    )
+    borrower = as_integer("entityid").alias("borrower")
+    records = materialize(warehouse["statement_version"].select(borrower, "pkid_").distinct())
     touched = materialize(touched_borrowers(whole, increment))
     replaced = _with_competitors(touched, records)
     # Deciding who reports a record takes all who compete for it, although their rows stay.

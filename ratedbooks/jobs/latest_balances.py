@@ -20,7 +20,7 @@ def merge_history(table: StoredTable, history: DataFrame) -> None:
     """
     stored = table.read().groupBy(*ledger.STATEMENT).agg(F.max(LOAD_TIME).alias("stored_at"))
     is_behind = F.col("stored_at").isNull() | (F.col("stored_at") < F.col(LOAD_TIME))
-    current = ledger.current_versions(ledger.version_loads(history))
+    current = ledger.current_versions(ledger.statement_loads(history))
     due = materialize(current.join(stored, ledger.STATEMENT, "left").where(is_behind))
     lines = ledger.lines_of_versions(history.where(F.col(LOAD_TIME).isNotNull()), due)
     table.upsert(lines.select(*history.columns).distinct(), due.select(*ledger.STATEMENT))

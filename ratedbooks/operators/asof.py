@@ -26,7 +26,7 @@ def aggregate_before(
     cutoff: str,
     time: str,
     aggregates: Mapping[str, Aggregate],
-    slice_by: Callable[[str], Column] = time_slice,
+    slice_by: Callable[[str], Column] | None = None,
 ) -> DataFrame:
     """Add to each probe the aggregates of its key's events from strictly before its cutoff.
 
@@ -41,8 +41,9 @@ def aggregate_before(
             instant should be combined first. Those without a time never count.
         keys: Compared as in a grouping, so a null matches a null.
         aggregates: Event column to ``F.sum`` or ``F.max``; the result is null without events.
-        slice_by: Cuts the timeline, given the name of a column of times.
+        slice_by: Cuts the timeline, given the name of its column. Only timestamps need none.
     """
+    slices = slice_by("_at") if slice_by else time_slice(probes.sparkSession, "_at")
     timeline = (
         probes.withColumns({"_at": F.col(cutoff), "_is_probe": F.lit(True)})
         .unionByName(
@@ -51,7 +52,7 @@ def aggregate_before(
             ),
             allowMissingColumns=True,
         )
-        .withColumn("_slice", slice_by("_at"))
+        .withColumn("_slice", slices)
     )
     is_probe, asks, tells = F.col("_is_probe"), F.col("_asks"), F.col("_tells")
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("_at", is_probe.desc())

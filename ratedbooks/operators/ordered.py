@@ -10,13 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+MINUTES_PER_DAY = 24 * 60
 
-def time_slice(moment: str) -> Column:
-    """Slices of an hour, so a year of history has fewer than 9,000 of them."""
-    return F.unix_date(F.col(moment).cast("date")).cast("bigint") * 24 + F.hour(moment)
+
+def time_slice(spark: SparkSession, moment: str) -> Column:
+    """Slices of time that are the shorter, the more shuffle partitions the session has to fill.
+
+    Eight partitions get slices of a day, 200 of about an hour and 10,000 of a minute. So a large
+    job spreads even the day of a bulk load, and a small one has few edges to join up.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    day = F.unix_date(F.col(moment).cast("date")).cast("bigint")
+    minute = day * MINUTES_PER_DAY + F.hour(moment) * 60 + F.minute(moment)
+    return F.floor(minute / max(1, 8 * MINUTES_PER_DAY // partitions))
 
 
 def version_slice(version: str) -> Column:

@@ -67,6 +67,13 @@ def version_loads(lines: DataFrame) -> DataFrame:
     return loads.withColumn("financialid", as_integer("financialid"))
 
 
+def statement_loads(lines: DataFrame) -> DataFrame:
+    """Like :func:`version_loads`, with only the highest of the versions loaded at one instant."""
+    dated = lines.where(F.col(LOAD_TIME).isNotNull())
+    loads = dated.groupBy(*STATEMENT, LOAD_TIME).agg(F.max("versionid_").alias("versionid_"))
+    return loads.withColumn("financialid", as_integer("financialid"))
+
+
 def current_versions(loads: DataFrame) -> DataFrame:
     """Each statement's last load with its version, the highest of those loaded together."""
     return latest_per_key(loads.dropna(subset=VERSION), STATEMENT, [LOAD_TIME, "versionid_"])
@@ -80,7 +87,7 @@ def pin_versions(lines: DataFrame, perimeter: DataFrame) -> DataFrame:
     """
     pinned = aggregate_before(
         perimeter.select(*STATEMENT_AT_CUTOFF).dropna().distinct(),
-        version_loads(lines).withColumn("load", F.struct(LOAD_TIME, "versionid_")),
+        statement_loads(lines).withColumn("load", F.struct(LOAD_TIME, "versionid_")),
         STATEMENT,
         cutoff="cutoff",
         time=LOAD_TIME,

@@ -58,7 +58,7 @@ def reconcile_latest_balances(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts on which the latest ledger departs from the history's current version."""
     warehouse = open_warehouse(spark, source)
     history = warehouse["balance_line"].dropna(subset=["accountid", LOAD_TIME])
-    current = materialize(ledger.current_versions(ledger.version_loads(history)))
+    current = materialize(ledger.current_versions(ledger.statement_loads(history)))
     latest = ledger.usable_lines(warehouse["balance_latest"], "accountid")
     keys = [*ledger.STATEMENT, "accountid"]
     differences = keyed_differences(

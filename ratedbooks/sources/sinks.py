@@ -20,8 +20,12 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def sort_ascending(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sort in delivery order: ascending, text by code point, nulls last."""
-    return rows.orderBy(*(F.asc_nulls_last(name) for name in columns))
+    """Sort in delivery order: ascending, text by code point, nulls last.
+
+    A hash of the row settles ties, which lets Spark split a key that holds many of the rows.
+    """
+    order = [F.asc_nulls_last(name) for name in columns]
+    return rows.withColumn("_tie", F.xxhash64("*")).orderBy(*order, "_tie").drop("_tie")
 
 
 def reload_table(table: StoredTable, rows: DataFrame, **companions: DataFrame) -> None:

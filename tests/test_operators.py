@@ -14,7 +14,7 @@ from ratedbooks.operators.asof import aggregate_before
 from ratedbooks.operators.compare import differing_cells, keyed_differences, unseen_rows
 from ratedbooks.operators.components import connected_components
 from ratedbooks.operators.joins import broadcast_if_small, join_null_safe, lookup, restrict
-from ratedbooks.operators.ordered import collapse_runs, with_previous
+from ratedbooks.operators.ordered import collapse_runs, time_slice, with_previous
 from ratedbooks.operators.ranking import latest_per_key
 from ratedbooks.session import changed_settings
 from tests.support import bag, frame
@@ -72,7 +72,7 @@ def test_runs_are_merged_across_slices(spark, width):
     assert bag(found) == bag(expected)
 
 
-@pytest.mark.parametrize("step", [timedelta(microseconds=1), timedelta(minutes=7), timedelta(1)])
+@pytest.mark.parametrize("step", [timedelta(microseconds=1), timedelta(hours=5), timedelta(3)])
 def test_as_of_aggregates_cover_strictly_earlier_events(spark, step):
     random = Random(3)
     times = [None, *(datetime(2022, 3, 31, 23) + step * number for number in range(60))]
@@ -98,6 +98,16 @@ def test_as_of_aggregates_cover_strictly_earlier_events(spark, step):
     assert bag(found) == bag((*probe, *answer(*probe[:2])) for probe in probes)
 
 
+@pytest.mark.parametrize(("partitions", "slices"), [(8, 2), (192, 48), (10_000, 2880)])
+def test_time_slices_follow_the_clock_and_the_size_of_the_job(spark, partitions, slices):
+    # The session's time zone skips an hour on the second of these days.
+    minutes = [(datetime(2021, 9, 25) + timedelta(minutes=number),) for number in range(2880)]
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        found = frame(spark, "at timestamp_ntz", minutes).select(time_slice(spark, "at")).collect()
+    assert found == sorted(found)
+    assert len(set(found)) == slices
+
+
 def test_latest_row_is_chosen_by_order_then_content(spark, capsys):
     rows = [
         ("x", "a", 1),
