@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratedbooks.operators.joins import lookup
-from ratedbooks.sources.scratch import materialize
+from ratedbooks.sources.scratch import materialize, materialize_result
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,6 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     whatever the graph's shape, so even a long chain takes a logarithmic number of passes, each
     smaller than the last. No component is ever gathered in one task.
     """
+    return materialize_result(edges.sparkSession, lambda: _contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     edges = _simplify(edges)
     passes = []
     while not passes or not edges.isEmpty():

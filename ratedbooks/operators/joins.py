@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratedbooks.functions.conditions import all_of
+from ratedbooks.session import shuffle_partitions
+from ratedbooks.sources.scratch import materialize
 
 BROADCAST_ROW_LIMIT = 100_000
 
+# A many-to-many join cuts the rows of a hot key into strips of about this many.
+STRIP_ROWS = 256
+
 
 def join_null_safe(
     left: DataFrame,
@@ -46,3 +51,56 @@ def restrict(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Count a narrow lookup table and mark it for broadcast if it is small; else it is shuffled."""
     return F.broadcast(rows) if rows.count() <= limit else rows
+
+
+def spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    condition: Column | None = None,
+) -> DataFrame:
+    """An inner many-to-many join that shares the output of a hot key among many tasks.
+
+    Adaptive execution splits by input size, so it misses a key whose few rows make many pairs.
+    Here the pairs of each key are counted first, which reads both sides once more. Both sides of a
+    hot key are then cut into strips, and every two strips meet in a cell of their own. A row's
+    strip follows from its content, so a repeated task makes the same choice. Null keys match
+    nothing; other column names must differ between the sides.
+    """
+    left, right = left.dropna(subset=list(keys)), right.dropna(subset=list(keys))
+    partitions = shuffle_partitions(left.sparkSession)
+    grids = materialize(_grids_of_hot_keys(left, right, keys, most_strips=4 * partitions))
+    if grids.isEmpty():
+        return join_null_safe(left, right, keys, condition=condition)
+
+    grids = broadcast_if_small(grids)
+    cell = [*keys, "_left", "_right"]
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup(rows, grids, keys, "left").fillna(1, [own, other])
+        in_strips = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+        copied = in_strips.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # With a stated number of partitions, adaptive execution leaves the small cells apart.
+        return copied.repartition(partitions, *cell)
+
+    pairs = in_cells(left, "_left", "_right").join(in_cells(right, "_right", "_left"), cell)
+    return (pairs if condition is None else pairs.where(condition)).drop("_left", "_right")
+
+
+def _grids_of_hot_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], most_strips: int
+) -> DataFrame:
+    """The keys with too many pairs for one cell, and the number of strips for each side."""
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(
+        right.select(*keys, F.lit(False))
+    )
+    sizes = sides.groupBy(*keys).agg(
+        F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right")
+    )
+    hot = sizes.where(F.col("_left").cast("double") * F.col("_right") > STRIP_ROWS**2)
+    return hot.withColumns(
+        {
+            side: F.least(F.ceil(F.col(side) / STRIP_ROWS), F.lit(most_strips))
+            for side in ("_left", "_right")
+        }
+    )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from ratedbooks.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FOLDERS_OF_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session gets a temporary one if it has none."""
@@ -32,8 +35,26 @@ def target_or_new(spark: SparkSession, target: str | None, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
-    """A new folder for data that is needed until the application ends, at the longest."""
-    return TemporaryFolder(spark, shared_folder(spark))
+    """A new folder that lasts until the current :func:`scratch_scope` or the application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _FOLDERS_OF_SCOPE.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a block or decorated function, the scratch folders made within it.
+
+    What is used afterwards must not read them, so a job stores its result before it leaves.
+    """
+    folders: list[TemporaryFolder] = []
+    outer = _FOLDERS_OF_SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _FOLDERS_OF_SCOPE.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,6 +67,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the scratch tables that led to it."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _write_and_read(spark, compute(), folder)
+
+
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, read through ``spark`` and removed at the end of the block."""
