@@ -48,25 +48,30 @@ class Training:
     calibrate_every: int = 6
     rows_per_task: int = 2_000
     epochs: int = 3
-    learning_rate: float = 1.0
-    smoothing: float = 0.05
-    l1: float = 0.01
+    learning_rate: float = 0.2
+    smoothing: float = 0.2
+    l1: float = 0.1
     l2: float = 0.1
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted classifier; ``weights`` has a row per feature and a column per language."""
+    """A fitted classifier; ``weights`` has a row per feature and a column per language.
+
+    ``bias`` restores the languages' shares of the labelled rows, which sampling evens out.
+    """
 
     languages: list[str]
     idf: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
+    bias: np.ndarray | float = 0.0
 
     def logits(self, texts: pa.Array) -> np.ndarray:
         """The calibrated log odds of each language, a row per text."""
         rows = [values @ self.weights.take(grams, 0) for grams, values in _vectors(texts, self.idf)]
-        return np.array(rows, float).reshape(len(texts), len(self.languages)) / self.temperature
+        raw = np.array(rows, float).reshape(len(texts), len(self.languages))
+        return raw / self.temperature + self.bias
 
 
 @scratch_scope()
@@ -85,11 +90,14 @@ def fit_classifier(labelled: DataFrame, training: Training = Training()) -> Clas
         return Classifier([], np.ones(_FEATURES, np.float32), np.zeros((_FEATURES, 0)))
 
     languages, idf = sorted(sizes), _inverse_document_frequencies(rows)
-    sample = materialize(_sample(rows, sizes, training.max_rows))
+    quota = max(1, training.max_rows // len(sizes))
+    sample = materialize(_sample(rows, sizes, quota))
     is_unseen = F.col("place") % training.calibrate_every == 0
     weights = _fit_weights(sample.where(~is_unseen), languages, idf, training)
     model = Classifier(languages, idf, weights)
-    return replace(model, temperature=_fit_temperature(sample.where(is_unseen), model))
+    bias = np.log([max(1, sizes[language] / quota) for language in languages])
+    temperature = _fit_temperature(sample.where(is_unseen), model, bias)
+    return replace(model, temperature=temperature, bias=bias)
 
 
 def identify_languages(docs: DataFrame, model: Classifier) -> DataFrame:
@@ -183,9 +191,8 @@ def _summed(partial: DataFrame, cells: int) -> np.ndarray:
     return dense
 
 
-def _sample(rows: DataFrame, sizes: dict[str, int], max_rows: int) -> DataFrame:
+def _sample(rows: DataFrame, sizes: dict[str, int], quota: int) -> DataFrame:
     """The distinct texts of each language with the lowest ``lot``, numbered by ``place``."""
-    quota = max(1, max_rows // len(sizes))
     size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
     drawn = rows.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text", "lang"), 1))
     # Thinning first leaves the window little more than the quota of each language.
@@ -199,11 +206,13 @@ def _fit_weights(
 ) -> np.ndarray:
     """FTRL's state is two sums per weight, so the changes that tasks make can be averaged."""
     tasks = math.ceil(sample.count() / training.rows_per_task)
-    shares = sample.withColumn("task", F.col("lot") % tasks).repartition(tasks, "task")
+    # Large languages were sampled from low lots, so only a fresh hash interleaves the languages.
+    dealt = sample.withColumns({"task": F.col("lot") % tasks, "turn": F.xxhash64("lot")})
+    shares = dealt.repartition(tasks, "task")
     state = np.zeros((2, _FEATURES, len(languages)), np.float32)
 
     def learn(share: pa.Table) -> pa.Table:
-        share = share.sort_by([("place", "ascending"), ("lot", "ascending")])
+        share = share.sort_by("turn")
         learnt = state.copy()
         examples = _vectors(share["text"].combine_chunks(), idf)
         for (grams, values), lang in zip(examples, share["lang"].to_pylist()):
@@ -238,12 +247,13 @@ def _ftrl_step(sums: np.ndarray, values: np.ndarray, label: int, training: Train
     return linear + gradient - pull * weights, grown
 
 
-def _fit_temperature(unseen: DataFrame, model: Classifier) -> float:
+def _fit_temperature(unseen: DataFrame, model: Classifier, bias: np.ndarray) -> float:
     """The temperature with the least log loss, or 1 without rows.
 
-    Labels are smoothed by one row's worth, or a sample without a mistake would drive it to zero.
+    Each row counts for as many as it was sampled from. Labels are smoothed by one row's worth, or
+    a sample without a mistake would drive the temperature to zero.
     """
-    temperatures = np.geomspace(1 / 32, 32, 201)
+    temperatures = np.geomspace(0.01, 100, 301)
     rows = unseen.count()
     if not rows:
         return 1.0
@@ -254,7 +264,8 @@ def _fit_temperature(unseen: DataFrame, model: Classifier) -> float:
             logits = model.logits(batch["text"])
             is_label = np.equal.outer(batch["lang"].to_pylist(), model.languages)
             targets = (1 - doubt) * is_label + doubt / len(model.languages)
-            loss = [-(targets * _log_softmax(logits / value)).sum() for value in temperatures]
+            targets *= np.exp(is_label @ bias)[:, None]
+            loss = [-(targets * _log_softmax(logits / t + bias)).sum() for t in temperatures]
             yield pa.record_batch({"cell": np.arange(len(loss)), "loss": loss})
 
     (loss,) = _summed(unseen.mapInArrow(losses, "cell long, loss double"), len(temperatures))
