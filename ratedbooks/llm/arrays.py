@@ -63,6 +63,10 @@ class Lists:
         narrow = Lists(self.values.astype(dtype), self.offsets)
         return pa.array([narrow[row].tobytes() for row in range(len(self))], pa.binary())
 
+    def as_longs(self) -> pa.Array:
+        """Lists of 64-bit hashes as an Arrow column of Spark's signed longs."""
+        return pa.ListArray.from_arrays(self.offsets, self.values.view(np.int64))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

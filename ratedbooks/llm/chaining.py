@@ -63,19 +63,6 @@ class _PrefixMaximum:
         return entry
 
 
-def merge_matches(matches: Iterable[Match]) -> list[Match]:
-    """Unite the matches that touch or overlap on one diagonal."""
-    merged: list[Match] = []
-    for match in sorted(matches, key=lambda match: (match.start - match.source_start, match.start)):
-        last = merged[-1] if merged else None
-        ahead = match.start - last.start if last else None
-        if last and ahead == match.source_start - last.source_start and ahead <= last.length:
-            merged[-1] = last._replace(length=max(last.length, ahead + match.length))
-        else:
-            merged.append(match)
-    return merged
-
-
 def collinear_chains(matches: Iterable[Match]) -> Iterator[list[Match]]:
     """Share the matches among chains that advance in both sequences, the best chain first.
 

@@ -67,7 +67,7 @@ class Forest:
             heights = np.einsum("ij,ij->i", units[rows], _normals(distinct, dimensions)[node])
             going, side = np.nonzero(np.column_stack([heights <= margin, heights > -margin]))
             rows, nodes = rows[going], scramble(nodes[going] - np.uint64(1) - side.astype(np.uint64))
-        return Lists(nodes.view(np.int64), offsets_of(np.bincount(rows, minlength=count)))
+        return Lists(nodes, offsets_of(np.bincount(rows, minlength=count)))
 
 
 def embedding_classes(
@@ -148,8 +148,7 @@ def _with_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
                 step = math.ceil(_PORTION_COMPONENTS / length)
                 for portion in (alike.slice(first, step) for first in range(0, len(alike), step)):
                     leaves = forest.leaves(_matrix(portion["embedding"]))
-                    column = pa.ListArray.from_arrays(leaves.offsets, leaves.values)
-                    yield portion.append_column("leaves", column)
+                    yield portion.append_column("leaves", leaves.as_longs())
 
     return nodes.mapInArrow(descend, f"{nodes.schema.toDDL()}, leaves array<long>")
 

@@ -1,37 +1,34 @@
 """Finding and removing passages that repeat an earlier document, verbatim or with small edits.
 
-Seeds are word k-mers chosen by winnowing. Each occurrence of a seed is joined with its first one in
-the corpus, so a passage in n documents makes n matches and not n squared. The matches of two texts
-are chained, and only the promising chains bring their texts together to be aligned.
+Seeds are word k-mers. Each occurrence of a seed is joined with its first one in the corpus, so a
+passage in n documents makes n pairs and not n squared. Where enough seeds point at one source, the
+two texts meet; their matches are chained, and the chains are aligned word by word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratedbooks.llm.arrays import Lists, offsets_of, ranges
+from ratedbooks.llm.arrays import Lists, offsets_of, ranges, run_starts
 from ratedbooks.llm.census import Block, list_documents, map_counted_blocks
-from ratedbooks.llm.chaining import Alignment, Match, align_chain, collinear_chains, merge_matches
+from ratedbooks.llm.chaining import Alignment, Match, align_chain, collinear_chains
 from ratedbooks.llm.columns import SPACE, boxed, doc_id, sha256, spaced_words, text_or_empty
-from ratedbooks.llm.words import portions, shingle_hashes, word_hashes
+from ratedbooks.llm.words import in_portions, shingle_hashes, word_hashes
 from ratedbooks.operators.joins import lookup
 from ratedbooks.sources.scratch import materialize
 
-_MATCH = pa.struct(dict.fromkeys(Match._fields, pa.int32()))
 _ALIGNMENT = pa.struct(dict.fromkeys(Alignment._fields, pa.int32()))
-_CHAINS = "array<array<struct<start: int, source_start: int, length: int>>>"
 _ALIGNMENTS = "array<struct<start: int, end: int, source_start: int, source_end: int, edits: int>>"
 _SUSPECTS = (
     "digest binary, node long, first_id long, text string, n_words int, "
-    "seeds array<struct<seed: long, start: int, length: int>>"
+    "short_seeds array<long>, long_seeds array<long>"
 )
 
 
@@ -39,24 +36,20 @@ _SUSPECTS = (
 class Seeding:
     """A passage counts if ``min_words`` of its words match.
 
-    Of every ``window`` consecutive k-mers of ``seed_words`` words, the least is a seed, so any
-    ``window + seed_words - 1`` shared words in a row hold one. Where such a seed is shared, the
-    ``min_words`` words from it on are a seed too, which no short scrap elsewhere can claim first.
-    So every verbatim repeat of ``min_words + window - 1`` words is found for certain.
+    Of every ``window`` consecutive k-mers of ``seed_words`` words, the least is a short seed, and
+    ``min_seeds`` of them from one source suggest a passage with edits. Any ``min_words`` words in a
+    row are a long seed, unless a short seed among them is unique in the corpus. So verbatim repeats
+    are found in full and for certain, even if every scrap of them first occurs somewhere else.
     """
 
     min_words: int = 50
     seed_words: int = 8
     window: int = 8
+    min_seeds: int = 3
 
     def __post_init__(self) -> None:
-        if min(self.seed_words, self.window) < 1 or self.seed_words > self.min_words:
-            raise ValueError("seed_words and window must be positive, and a seed fit min_words")
-
-    @property
-    def min_span(self) -> int:
-        """How far the seeds of a passage must stretch for it to be aligned."""
-        return min(self.min_words // 2, self.min_words - 2 * (self.window - 1))
+        if min(self.seed_words, self.window, self.min_seeds) < 1 or self.seed_words > self.min_words:
+            raise ValueError("All sizes must be positive, and a seed no longer than min_words")
 
 
 def remove_repeated_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
@@ -68,7 +61,7 @@ def remove_repeated_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> D
     its ``source_doc_id``; passages may overlap. Repeats within one document are left alone.
 
     Null, empty and short texts stay as they are. Rows that repeat id and text count as one document
-    and fare alike. A null id ranks last, and different texts under one id rank by their digests.
+    and fare alike. Texts under one id cut nothing from each other, and a null id ranks last.
     """
     suspects = materialize(
         map_counted_blocks(
@@ -79,127 +72,123 @@ def remove_repeated_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> D
             _SUSPECTS,
         )
     )
-    chains = materialize(_chains(_matches(suspects), seeding))
-    passages = materialize(_aligned(chains, suspects, seeding))
+    pairs = materialize(_pairs(suspects, seeding))
+    passages = materialize(_passages(pairs, suspects, seeding))
     verdicts = suspects.select("digest", "node", "first_id", "n_words").join(passages, "node", "left")
     return _cut(docs, materialize(verdicts.drop("node")))
 
 
-def _winnow(words: Lists, seeding: Seeding) -> tuple[Lists, Lists]:
-    """The seeds of each text that is long enough to hold a passage, and where they start."""
-    kmers = shingle_hashes(words, seeding.seed_words)
-    window, lengths = seeding.window, kmers.lengths()
-    ceiling = np.iinfo(np.uint64).max
-    padded = np.insert(kmers.values, np.repeat(kmers.offsets[1:], window), ceiling)
-    firsts = offsets_of(lengths + window)
-    windows = np.maximum(lengths - window + 1, 1) * (words.lengths() >= seeding.min_words)
-    starts = ranges(firsts[:-1], windows)
-    is_seed = np.zeros(len(padded), bool)
-    is_seed[starts + sliding_window_view(padded, window).argmin(axis=1)[starts]] = True
-    places = np.flatnonzero(is_seed)
-    seeds = Lists(padded[places], np.searchsorted(places, firsts))
-    return seeds, Lists(places - firsts[seeds.owners()], seeds.offsets)
+def _winnow(words: Lists, seeding: Seeding) -> tuple[Lists, np.ndarray]:
+    """The short seeds of each text that can hold a passage, and their places among all words."""
+    kmers, window = shingle_hashes(words, seeding.seed_words), seeding.window
+    places = ranges(words.offsets[:-1], kmers.lengths())
+    # Windows may overhang a text, but never reach into the next.
+    spaced = places + window * (1 + kmers.owners())
+    padded = np.full(len(words.values) + window * (1 + len(words)), np.iinfo(np.uint64).max)
+    padded[spaced] = kmers.values
+
+    def sliding(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return reduce(combine, (values[i : len(values) - window + 1 + i] for i in range(window)))
+
+    is_least = sliding(np.maximum, sliding(np.minimum, padded))[spaced - window + 1] == kmers.values
+    is_seed = is_least & np.repeat(words.lengths() >= seeding.min_words, kmers.lengths())
+    return kmers.where(is_seed), places[is_seed]
 
 
 def _suspects(block: Block, seeding: Seeding) -> pa.Table:
-    """The texts that have copies or enough shared seeds to hold a passage, with those seeds."""
+    """The texts that have copies or may share a passage, with the seeds that they may share."""
+    words = word_hashes(block.texts["text"].combine_chunks())
     is_shared = block.counts.values > 1
-    has_copies = (block.texts["copies"].to_numpy() > 1) & (block.keys.lengths() > 0)
-    shared = block.keys.where(is_shared)
-    chosen, n_words, columns = [], [], [np.empty((3, 0), np.int64)]
-    for text in np.flatnonzero(has_copies | (shared.lengths() > 0)):
-        words = word_hashes(block.texts["text"][text : text + 1].combine_chunks())
-        starts = _winnow(words, seeding)[1].values[block.counts[text] > 1]
-        if not has_copies[text] and np.ptp(starts) + seeding.seed_words < seeding.min_span:
-            continue
-        long_starts = starts[starts + seeding.min_words <= len(words.values)]
-        long_seeds = shingle_hashes(words, seeding.min_words).values[long_starts]
-        seeds = np.append(shared[text], long_seeds).view(np.int64)
-        lengths = np.repeat([seeding.seed_words, seeding.min_words], [len(starts), len(long_starts)])
-        chosen.append(text)
-        n_words.append(len(words.values))
-        columns.append(np.array([seeds, np.append(starts, long_starts), lengths]))
-
-    seed, start, length = np.concatenate(columns, axis=1)
-    entries = pa.StructArray.from_arrays(
-        [seed, start.astype(np.int32), length.astype(np.int32)], ["seed", "start", "length"]
-    )
-    offsets = np.cumsum([column.shape[1] for column in columns])
-    texts = block.texts.select(["digest", "node", "first_id", "text"]).take(np.array(chosen, int))
-    return texts.append_column("n_words", pa.array(n_words, pa.int32())).append_column(
-        "seeds", pa.ListArray.from_arrays(offsets, entries)
+    unique = _winnow(words, seeding)[1][~is_shared]
+    unique_before = offsets_of(np.bincount(unique, minlength=len(words.values) + seeding.min_words))
+
+    # A seed whose windows all lie within a repeat is a seed of the other occurrence as well.
+    stretches = shingle_hashes(words, seeding.min_words)
+    inner = max(0, seeding.min_words - seeding.seed_words + 1 - 2 * (seeding.window - 1))
+    first = ranges(words.offsets[:-1], stretches.lengths()) + (seeding.window - 1) * bool(inner)
+    is_long = words.lengths() >= seeding.min_words
+    may_repeat = unique_before[first + inner] == unique_before[first]
+    long_seeds = stretches.where(may_repeat & np.repeat(is_long, stretches.lengths()))
+    short_seeds = block.keys.where(is_shared)
+
+    table = pa.table(
+        {
+            **{name: block.texts[name] for name in ("digest", "node", "first_id", "text")},
+            "n_words": words.lengths().astype(np.int32),
+            "short_seeds": short_seeds.as_longs(),
+            "long_seeds": long_seeds.as_longs(),
+        }
     )
+    has_seeds = (short_seeds.lengths() >= seeding.min_seeds) | (long_seeds.lengths() > 0)
+    return table.filter(has_seeds | is_long & (block.texts["copies"].to_numpy() > 1))
 
 
-def _matches(suspects: DataFrame) -> DataFrame:
-    """Each occurrence of a seed in a ``node``, matched with its first in an earlier ``source``."""
+def _pairs(suspects: DataFrame, seeding: Seeding) -> DataFrame:
+    """Each ``node`` with the earlier texts, ``source``, that first hold enough of its seeds."""
     rank = F.coalesce("first_id", F.lit(2**63 - 1)).alias("rank")
-    seeds = suspects.select("node", rank, F.hash("digest").alias("tie"), F.inline("seeds"))
-    first = F.min(F.struct("rank", "tie", "node", "start")).alias("first")
-    firsts = seeds.groupBy("seed").agg(first, F.count("*").alias("uses")).where("uses > 1")
-    sources = firsts.select(
-        "seed", F.col("first.node").alias("source"), F.col("first.start").alias("source_start")
-    )
-    matches = lookup(seeds.drop("rank", "tie"), sources, ["seed"])
-    return matches.where(F.col("node") != F.col("source"))
-
-
-def _chains(matches: DataFrame, seeding: Seeding) -> DataFrame:
-    """The ``chains`` worth aligning for each pair; one pair has at most a text's seeds."""
-
-    def promising(found: list[dict]) -> list[list[Match]]:
-        chains = collinear_chains(merge_matches(Match(**match) for match in found))
-        return [chain for chain in chains if chain[-1].end - chain[0].start >= seeding.min_span]
-
-    def chain_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chains = [promising(found.as_py()) for found in batch["matches"]]
-            column = pa.array(chains, pa.list_(pa.list_(_MATCH)))
-            pairs = batch.select(["node", "source"]).append_column("chains", column)
-            yield pairs.filter(pa.array(map(bool, chains), pa.bool_()))
-
-    span = F.max(F.col("start") + F.col("length")) - F.min("start")
-    pairs = matches.groupBy("node", "source").agg(
-        F.collect_list(F.struct(*Match._fields)).alias("matches"), span.alias("span")
+    short, long = (
+        suspects.select("node", rank, F.explode(seeds).alias("seed"), F.lit(votes).alias("votes"))
+        for seeds, votes in (("short_seeds", 1), ("long_seeds", seeding.min_seeds))
     )
-    return pairs.where(F.col("span") >= seeding.min_span).mapInArrow(
-        chain_pairs, f"node long, source long, chains {_CHAINS}"
+    seeds = short.union(long)
+    firsts = seeds.groupBy("seed").agg(
+        F.min("rank").alias("first_rank"), F.min_by("node", "rank").alias("source")
     )
+    later = lookup(seeds, firsts, ["seed"]).where(F.col("rank") > F.col("first_rank"))
+    pairs = later.groupBy("node", "source").agg(F.sum("votes").alias("votes"))
+    return pairs.where(F.col("votes") >= seeding.min_seeds).drop("votes")
 
 
-def _aligned(chains: DataFrame, suspects: DataFrame, seeding: Seeding) -> DataFrame:
+def _passages(pairs: DataFrame, suspects: DataFrame, seeding: Seeding) -> DataFrame:
     """The ``passages`` of each ``node`` that has any."""
 
-    def passages_of(chains: list[list[dict]], words: memoryview, source: memoryview):
-        is_covered = np.zeros(len(words), bool)
-        for chain in ([Match(**match) for match in chain] for chain in chains):
-            if is_covered[chain[0].start : chain[-1].end].all():
-                continue
-            for found in align_chain(chain, words, source):
-                is_long = found.end - found.start - found.edits >= seeding.min_words
-                if is_long and not is_covered[found.start : found.end].all():
-                    is_covered[found.start : found.end] = True
-                    yield found
-
-    def align(chains: pa.Array, texts: pa.Array, sources: pa.Array) -> pa.Array:
-        pairs = zip(chains, _each_text(texts), _each_text(sources))
-        found = [list(passages_of(chains.as_py(), *sides)) for chains, *sides in pairs]
-        return pa.array(found, pa.list_(_ALIGNMENT))
-
-    texts = suspects.select("node", "text")
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(in_portions(batches), column="original"):
+            originals = batch["original"].dictionary_encode()
+            texts, sources = word_hashes(batch["text"]), word_hashes(originals.dictionary)
+            found = [
+                list(shared_passages(texts[text], sources[source], seeding))
+                for text, source in enumerate(originals.indices.to_numpy())
+            ]
+            column = pa.array(found, pa.list_(_ALIGNMENT))
+            yield batch.select(["node", "source_doc_id"]).append_column("alignments", column)
+
     sources = suspects.select("node", "first_id", "text").toDF("source", "source_doc_id", "original")
-    pairs = lookup(lookup(chains, sources, ["source"]), texts, ["node"])
-    alignments = F.arrow_udf(align, _ALIGNMENTS)("chains", "text", "original")
-    passages = pairs.select("node", "source_doc_id", F.inline_outer(alignments)).dropna(subset="end")
+    # The source is joined last, so that a much copied one is not shuffled once for each copy.
+    texts = lookup(lookup(pairs, suspects.select("node", "text"), ["node"]), sources, ["source"])
+    aligned = texts.mapInArrow(align, f"node long, source_doc_id long, alignments {_ALIGNMENTS}")
+    passages = aligned.select("node", "source_doc_id", F.inline("alignments"))
     passage = F.struct(*Alignment._fields, "source_doc_id")
     return passages.groupBy("node").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
 
 
-def _each_text(texts: pa.Array) -> Iterator[memoryview]:
-    """The word hashes of each text, in a form that is quick both to slice and to index."""
-    for portion in portions(texts):
-        words = word_hashes(texts[portion])
-        yield from (memoryview(words[text]) for text in range(len(words)))
+def shared_passages(words: np.ndarray, source: np.ndarray, seeding: Seeding) -> Iterator[Alignment]:
+    """The passages of one sequence of word hashes that another has too."""
+    matches = {*_matches(words, source, seeding.seed_words), *_matches(words, source, seeding.min_words)}
+    is_covered = np.zeros(len(words), bool)
+    for chain in collinear_chains(matches):
+        if is_covered[chain[0].start : chain[-1].end].all():
+            continue
+        # Unlike an array, a memory view is quick both to slice and to index.
+        for found in align_chain(chain, memoryview(words), memoryview(source)):
+            is_long = found.end - found.start - found.edits >= seeding.min_words
+            if is_long and not is_covered[found.start : found.end].all():
+                is_covered[found.start : found.end] = True
+                yield found
+
+
+def _matches(words: np.ndarray, source: np.ndarray, width: int) -> Iterator[Match]:
+    """Join each k-mer with its first occurrence in the source, and unite neighbours on a diagonal."""
+    kmers, source_kmers = (
+        shingle_hashes(Lists(side, offsets_of([len(side)])), width).values for side in (words, source)
+    )
+    distinct, first = np.unique(source_kmers, return_index=True)
+    nearest = np.searchsorted(distinct[:-1], kmers)
+    starts = np.flatnonzero(distinct[nearest] == kmers)
+    source_starts, steps = first[nearest[starts]], np.arange(len(starts))
+    runs = np.union1d(run_starts(starts - steps), run_starts(source_starts - steps))
+    lengths = np.diff(runs, append=len(starts)) + width - 1
+    return map(Match, starts[runs].tolist(), source_starts[runs].tolist(), lengths.tolist())
 
 
 def _cut(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from ratedbooks.llm.arrays import Lists, offsets_of, ranges, run_starts, scrambl
 
 PORTION_BYTES = 2 << 20
 
+_BASE = 0x9E3779B97F4A7C15
+
 
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Ranges of whole texts of about ``size`` bytes, which bound a task's working memory."""
@@ -22,11 +24,11 @@ def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
 
 
 def in_portions(
-    batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES
+    batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """The batches, cut into :func:`portions` of their ``text`` column."""
+    """The batches, cut into :func:`portions` of one of their columns."""
     for batch in batches:
-        for portion in portions(batch["text"], size):
+        for portion in portions(batch[column], size):
             yield batch[portion]
 
 
@@ -51,11 +53,12 @@ def word_hashes(texts: pa.Array) -> Lists:
 def shingle_hashes(words: Lists, width: int) -> Lists:
     """For each text, hashes of every ``width`` consecutive words, or of all if it has fewer."""
     lengths = words.lengths()
-    padded = np.insert(words.values, np.repeat(words.offsets[1:], width), 0)
-    hashes = np.zeros(len(padded), np.uint64)
-    for shift in range(width):
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
-        hashes[: len(padded) - shift] += padded[shift:]
     counts = np.maximum(lengths - width + 1, np.minimum(lengths, 1))
-    starts = words.offsets[:-1] + width * np.arange(len(words))
-    return Lists(scramble(hashes[ranges(starts, counts)]), offsets_of(counts))
+    starts = ranges(words.offsets[:-1], counts)
+    ends = starts + np.repeat(np.minimum(lengths, width), counts)
+    # A polynomial of any width is a difference of prefix sums, divided by the power at its start.
+    powers, inverses = (
+        np.full(len(words.values), base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 2**64))
+    )
+    sums = np.append(np.uint64(0), (words.values * powers).cumsum())
+    return Lists(scramble((sums[ends] - sums[starts]) * inverses[starts]), offsets_of(counts))
