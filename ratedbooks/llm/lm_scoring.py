@@ -68,7 +68,7 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the ``text`` of every row, repeated or not; a null text is just an end.
 
-    Without rows, the end and an unknown word are equally likely.
+    Without rows, the model finds the end and an unknown word equally likely.
     """
     texts = docs.select(text_or_empty().alias("text"))
     words = materialize(_word_counts(texts))
