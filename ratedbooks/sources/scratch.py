@@ -10,10 +10,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratedbooks.session import changed_settings
 from ratedbooks.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once rows are stored, the shuffles that made them need not wait on disk for a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _FOLDERS_OF_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders")
 
 
@@ -85,5 +89,6 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+    with changed_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
