@@ -69,7 +69,8 @@ def map_counted_blocks(
     64-bit keys; it is called twice, because that is cheaper than storing them.
     """
     volume = listing.agg(F.sum(F.col("bytes") + _ROW_BYTES)).first()[0] or 0
-    n_blocks = max(math.ceil(volume / BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(volume / BLOCK_BYTES), cores)
 
     def merge_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,7 +82,8 @@ def map_counted_blocks(
         _, asked = np.unique(_addresses(keys.values, n_blocks), return_inverse=True)
         counts = Lists.unpack(answers.sort_by("shard")["counts"], np.uint16).values[asked]
         nodes = texts["block"].to_numpy() << 32 | np.arange(len(texts))
-        return finish(Block(texts.append_column("node", [nodes]), keys, Lists(counts, keys.offsets)))
+        numbered = texts.append_column("node", [nodes])
+        return finish(Block(numbered, keys, Lists(counts, keys.offsets)))
 
     rows = docs.select(
         sha256(text_or_empty()).alias("digest"),
@@ -96,7 +98,9 @@ def map_counted_blocks(
         lambda block: _ask(block, keys_of, n_blocks),
         "shard long, block long, keys binary, counts binary",
     )
-    answers = questions.groupBy("shard").applyInArrow(_answer, "shard long, block long, counts binary")
+    answers = questions.groupBy("shard").applyInArrow(
+        _answer, "shard long, block long, counts binary"
+    )
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
 
 

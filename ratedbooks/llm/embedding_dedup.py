@@ -66,7 +66,8 @@ class Forest:
             distinct, node = np.unique(nodes, return_inverse=True)
             heights = np.einsum("ij,ij->i", units[rows], _normals(distinct, dimensions)[node])
             going, side = np.nonzero(np.column_stack([heights <= margin, heights > -margin]))
-            rows, nodes = rows[going], scramble(nodes[going] - np.uint64(1) - side.astype(np.uint64))
+            rows = rows[going]
+            nodes = scramble(nodes[going] - np.uint64(1) - side.astype(np.uint64))
         return Lists(nodes, offsets_of(np.bincount(rows, minlength=count)))
 
 
@@ -133,7 +134,7 @@ def _normals(nodes: np.ndarray, dimensions: int) -> np.ndarray:
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long vectors as doubles, each scaled by a power of two so that no square overflows."""
+    """Equally long vectors as doubles, scaled by powers of two so that no square overflows."""
     vectors = Lists.from_arrow(column).values.astype(float).reshape(len(column), -1)
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
     return np.ldexp(vectors, -exponents)

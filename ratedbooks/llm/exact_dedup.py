@@ -50,7 +50,9 @@ class DigestIndex:
         """
         rows = materialize(
             docs.select(
-                doc_id(), text_digest().alias("digest"), F.monotonically_increasing_id().alias("row")
+                doc_id(), text_digest().alias(
+                    "digest"
+                ), F.monotonically_increasing_id().alias("row")
             )
         )
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))

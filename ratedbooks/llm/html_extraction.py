@@ -26,7 +26,7 @@ from ratedbooks.sources.scratch import materialize, materialize_result
 # Templates are broadcast if all hosts together have at most this many tokens; else pages move.
 BROADCAST_TOKENS = 1_000_000
 
-# A slot is furniture, such as rotating adverts, if its novelty is below this share of the article's.
+# A slot with less than this share of the article's novelty holds the likes of rotating adverts.
 STALE_SHARE = 0.25
 
 # How many times more the text of a container counts in a landmark, and again beside a headline.
@@ -111,10 +111,12 @@ def _as_template(entries: list[dict] | None) -> dict[int, Part]:
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    """Each page as its ``occurrences`` of tokens; a text has a ``size`` and a container's ``slot``."""
+    """Each page's ``occurrences`` of tokens; a text has a ``size`` and a container's ``slot``."""
 
     def occurrences(page: Page) -> Iterator[tuple]:
-        texts = {block.token: (block.element.container.role, _prose(block)) for block in page.blocks}
+        texts = {
+            block.token: (block.element.container.role, _prose(block)) for block in page.blocks
+        }
         seen = set()
         for token in page.tokens:
             yield token, token not in seen, *texts.get(token, (None, None))
@@ -126,7 +128,9 @@ def _outlines(pages: DataFrame) -> DataFrame:
             column = pa.array(found, pa.list_(_OCCURRENCE))
             yield batch.drop_columns("text").append_column("occurrences", column)
 
-    rows = pages.select(_host().alias("host"), F.hash(_source()).alias("page"), _source().alias("text"))
+    rows = pages.select(
+        _host().alias("host"), F.hash(_source()).alias("page"), _source().alias("text")
+    )
     return rows.where(F.col("host").isNotNull() & (F.col("text") != "")).mapInArrow(
         outline,
         "host long, page int, "

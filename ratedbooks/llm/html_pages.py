@@ -156,8 +156,8 @@ class Page:
     def _flush(self) -> None:
         text = " ".join("".join(self._pieces).split())
         if text:
-            element = self._open
-            block = Block(element, text, _hash(text, ~element.role), min(self._link_chars, len(text)))
+            element, link_chars = self._open, min(self._link_chars, len(text))
+            block = Block(element, text, _hash(text, ~element.role), link_chars)
             element.chars += len(text)
             element.link_chars += block.link_chars
             self.blocks.append(block)

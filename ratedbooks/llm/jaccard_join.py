@@ -60,9 +60,8 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float =
     ratio = Fraction(threshold).limit_denominator(10**6)
     listing = list_documents(docs)
     shingles_of = partial(_shingle_sets, width=shingle_words)
-    texts = materialize(
-        map_counted_blocks(docs, listing, shingles_of, partial(_sign, threshold=ratio), _TEXT_SCHEMA)
-    )
+    sign = partial(_sign, threshold=ratio)
+    texts = materialize(map_counted_blocks(docs, listing, shingles_of, sign, _TEXT_SCHEMA))
     visits = _visits(texts.where(F.col("family").isNotNull()))
     links = link_in_tiles(visits, partial(_similar, threshold=ratio))
 

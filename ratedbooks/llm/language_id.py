@@ -223,7 +223,9 @@ def _fit_weights(
         return pa.table({"cell": cells, "linear": linear[cells], "squared": squared[cells]})
 
     for _ in range(training.epochs):
-        changes = shares.groupBy("task").applyInArrow(learn, "cell long, linear float, squared float")
+        changes = shares.groupBy("task").applyInArrow(
+            learn, "cell long, linear float, squared float"
+        )
         state += _summed(changes, state[0].size).reshape(state.shape) / tasks
     return _ftrl_weights(state, training)
 

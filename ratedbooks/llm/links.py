@@ -42,7 +42,9 @@ def link_in_tiles(visits: DataFrame, linked: Linked) -> DataFrame:
     )
     # A tile's work is far more than its bytes suggest, so its partitions are not to be merged.
     spread = tiles.repartition(shuffle_partitions(visits.sparkSession), "low", "high")
-    return spread.groupBy("low", "high").applyInArrow(compare, "node long, leader long, n_links long")
+    return spread.groupBy("low", "high").applyInArrow(
+        compare, "node long, leader long, n_links long"
+    )
 
 
 def _summary(left: pa.Table, right: pa.Table, matrix: np.ndarray) -> pa.Table:
@@ -60,7 +62,9 @@ def _summary(left: pa.Table, right: pa.Table, matrix: np.ndarray) -> pa.Table:
         ends = leader[ends]
         ends = ends[:, ends[0] != ends[1]]
     found = n_links > 0
-    return pa.table({"node": nodes[found], "leader": nodes[leader[found]], "n_links": n_links[found]})
+    return pa.table(
+        {"node": nodes[found], "leader": nodes[leader[found]], "n_links": n_links[found]}
+    )
 
 
 def classify(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ def classify(members: DataFrame, links: DataFrame) -> DataFrame:
     which all link with each other. With a null node it links with nothing and has no component.
     """
     links = materialize(links)
-    components = connected_components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    components = connected_components(links.select("node", "leader").toDF("a", "b"))
     linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
     placed = materialize(
         lookup(members, linked, ["node"], "left").withColumns(
@@ -80,6 +84,6 @@ def classify(members: DataFrame, links: DataFrame) -> DataFrame:
             }
         )
     )
-    smallest = placed.where(F.col("n_links") > 0).groupBy("component").agg(F.min("id").alias("smallest"))
+    smallest = placed.where("n_links > 0").groupBy("component").agg(F.min("id").alias("smallest"))
     named = lookup(placed, smallest, ["component"], "left")
     return named.withColumn("component_id", F.coalesce("smallest", "id")).drop("smallest")

@@ -100,17 +100,22 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     n_tokens = int(model.symbol_counts.sum())
     n_rare_words = model.n_distinct - len(model.common) - min(n_tokens, 1)
+    base_total = n_tokens + model.n_distinct + 1
     rare_total = int(model.symbol_counts[RARE]) + n_rare_words + 1
 
-    rows = materialize(_score_symbols(docs, model).withColumn("row", F.monotonically_increasing_id()))
+    rows = materialize(
+        _score_symbols(docs, model).withColumn("row", F.monotonically_increasing_id())
+    )
     uses = rows.select("row", F.explode("rare_words").alias("word"))
     known = (
         lookup(uses, model.words, ["word"])
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+        .agg(
+            F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
+        )
     )
     joined = rows.drop("rare_words").join(known, "row", "left").fillna(0, known.columns[1:])
-    base_score = F.col("common_logs") - F.col("n_tokens") * math.log10(n_tokens + model.n_distinct + 1)
+    base_score = F.col("common_logs") - F.col("n_tokens") * math.log10(base_total)
     score = F.col("symbol_score") - F.col("n_rare") * math.log10(rare_total)
     return joined.select(
         "doc_id",
@@ -137,7 +142,8 @@ def _symbols(texts: pa.Array, common: pa.Array) -> tuple[Lists, pa.Array]:
     symbols = FIRST_WORD + pc.index_in(words, common).fill_null(RARE - FIRST_WORD).to_numpy()
     is_rare = symbols == RARE
     rare_words = pa.ListArray.from_arrays(offsets_of(is_rare)[offsets], words.filter(is_rare))
-    return Lists(np.insert(symbols, offsets[1:], END), offsets + np.arange(len(offsets))), rare_words
+    ended = Lists(np.insert(symbols, offsets[1:], END), offsets + np.arange(len(offsets)))
+    return ended, rare_words
 
 
 def _encoded(texts: DataFrame, common: pa.Array) -> DataFrame:
@@ -154,7 +160,7 @@ def _symbol_type(n_symbols: int) -> np.dtype:
 
 
 def _baum_welch(sequences: DataFrame, unigram: np.ndarray, training: Training) -> HiddenMarkovModel:
-    """Begin with lasting states that favour random words; they soon pick up topics and languages."""
+    """Begin with lasting states that favour random words; they soon find topics and languages."""
     states = training.states
     tastes = np.random.default_rng(training.seed).lognormal(size=(len(unigram), states))
     model = HiddenMarkovModel(

@@ -110,7 +110,9 @@ class _Trellis:
         return products
 
 
-def _by_step(symbols: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> tuple[Lists, np.ndarray]:
+def _by_step(
+    symbols: np.ndarray, firsts: np.ndarray, lengths: np.ndarray
+) -> tuple[Lists, np.ndarray]:
     """For each step the symbols of the stretches still running, and where each symbol came from."""
     running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
     stretch = Lists(ranges(np.zeros_like(running), running), offsets_of(running))

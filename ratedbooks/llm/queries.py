@@ -83,7 +83,9 @@ def source_mixture(spark: SparkSession, source: str) -> DataFrame:
     mixture = mix(docs, F.col("size"), Recipe(SOURCE_WEIGHTS), identity=sized.columns)
     taken = mixture.rows.groupBy("row").agg(F.sum("taken").alias("taken"))
     rows = join_null_safe(docs.join(taken, "row", "left"), F.broadcast(mixture.sources), ["source"])
-    return rows.select("doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"))
+    return rows.select(
+        "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")
+    )
 
 
 def document_likelihoods(spark: SparkSession, source: str) -> DataFrame:

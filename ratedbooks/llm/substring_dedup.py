@@ -48,7 +48,7 @@ class Seeding:
     min_seeds: int = 3
 
     def __post_init__(self) -> None:
-        if min(self.seed_words, self.window, self.min_seeds) < 1 or self.seed_words > self.min_words:
+        if min(self.window, self.min_seeds) < 1 or not 0 < self.seed_words <= self.min_words:
             raise ValueError("All sizes must be positive, and a seed no longer than min_words")
 
 
@@ -74,8 +74,8 @@ def remove_repeated_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> D
     )
     pairs = materialize(_pairs(suspects, seeding))
     passages = materialize(_passages(pairs, suspects, seeding))
-    verdicts = suspects.select("digest", "node", "first_id", "n_words").join(passages, "node", "left")
-    return _cut(docs, materialize(verdicts.drop("node")))
+    verdicts = suspects.join(passages, "node", "left")
+    return _cut(docs, materialize(verdicts.select("digest", "first_id", "n_words", "passages")))
 
 
 def _winnow(words: Lists, seeding: Seeding) -> tuple[Lists, np.ndarray]:
@@ -153,7 +153,9 @@ def _passages(pairs: DataFrame, suspects: DataFrame, seeding: Seeding) -> DataFr
             column = pa.array(found, pa.list_(_ALIGNMENT))
             yield batch.select(["node", "source_doc_id"]).append_column("alignments", column)
 
-    sources = suspects.select("node", "first_id", "text").toDF("source", "source_doc_id", "original")
+    sources = suspects.select("node", "first_id", "text").toDF(
+        "source", "source_doc_id", "original"
+    )
     # The source is joined last, so that a much copied one is not shuffled once for each copy.
     texts = lookup(lookup(pairs, suspects.select("node", "text"), ["node"]), sources, ["source"])
     aligned = texts.mapInArrow(align, f"node long, source_doc_id long, alignments {_ALIGNMENTS}")
@@ -164,7 +166,8 @@ def _passages(pairs: DataFrame, suspects: DataFrame, seeding: Seeding) -> DataFr
 
 def shared_passages(words: np.ndarray, source: np.ndarray, seeding: Seeding) -> Iterator[Alignment]:
     """The passages of one sequence of word hashes that another has too."""
-    matches = {*_matches(words, source, seeding.seed_words), *_matches(words, source, seeding.min_words)}
+    widths = seeding.seed_words, seeding.min_words
+    matches = {match for width in widths for match in _matches(words, source, width)}
     is_covered = np.zeros(len(words), bool)
     for chain in collinear_chains(matches):
         if is_covered[chain[0].start : chain[-1].end].all():
@@ -178,9 +181,11 @@ def shared_passages(words: np.ndarray, source: np.ndarray, seeding: Seeding) ->
 
 
 def _matches(words: np.ndarray, source: np.ndarray, width: int) -> Iterator[Match]:
-    """Join each k-mer with its first occurrence in the source, and unite neighbours on a diagonal."""
+    """Join each k-mer with its first place in the source, and unite neighbours on a diagonal."""
     kmers, source_kmers = (
-        shingle_hashes(Lists(side, offsets_of([len(side)])), width).values for side in (words, source)
+        shingle_hashes(
+            Lists(side, offsets_of([len(side)])), width
+        ).values for side in (words, source)
     )
     distinct, first = np.unique(source_kmers, return_index=True)
     nearest = np.searchsorted(distinct[:-1], kmers)
@@ -193,7 +198,9 @@ def _matches(words: np.ndarray, source: np.ndarray, width: int) -> Iterator[Matc
 
 def _cut(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Apply the verdict on each text to its rows; a later copy of a text is one long passage."""
-    rows = boxed(docs.drop("removed_words", "passages"), id=doc_id(), digest=sha256(text_or_empty()))
+    rows = boxed(
+        docs.drop("removed_words", "passages"), id=doc_id(), digest=sha256(text_or_empty())
+    )
     judged = lookup(rows, verdicts, ["digest"], "left")
 
     zero, size = F.lit(0), F.col("n_words")
@@ -223,7 +230,9 @@ def _gaps(passages: str, n_words: Column) -> Column:
     reached = F.aggregate(
         passages,
         F.array(F.lit(0)).cast("array<int>"),
-        lambda ends, passage: F.array_append(ends, F.greatest(F.element_at(ends, -1), passage["end"])),
+        lambda ends, passage: F.array_append(
+            ends, F.greatest(F.element_at(ends, -1), passage["end"])
+        ),
     )
     return F.zip_with(
         reached,

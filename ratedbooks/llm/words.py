@@ -57,8 +57,7 @@ def shingle_hashes(words: Lists, width: int) -> Lists:
     starts = ranges(words.offsets[:-1], counts)
     ends = starts + np.repeat(np.minimum(lengths, width), counts)
     # A polynomial of any width is a difference of prefix sums, divided by the power at its start.
-    powers, inverses = (
-        np.full(len(words.values), base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 2**64))
-    )
+    powers = np.full_like(words.values, _BASE).cumprod()
+    inverses = np.full_like(words.values, pow(_BASE, -1, 2**64)).cumprod()
     sums = np.append(np.uint64(0), (words.values * powers).cumsum())
     return Lists(scramble((sums[ends] - sums[starts]) * inverses[starts]), offsets_of(counts))
