@@ -21,7 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC and with daylight saving, to show that no result depends on the time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        "spark.sql.ui.retainedExecutions": "5",
+        "spark.sql.ui.retainedExecutions": "150",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("ratedbooks-tests", "local[*]", settings)
@@ -32,4 +32,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])

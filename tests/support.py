@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -49,9 +51,11 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, records), schema)
 
 
-def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
+def write_table(
+    path: Path, table: str, rows: Iterable[Mapping], without: Sequence[str] = ()
+) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(SCHEMAS[table], rows), path)
+    pq.write_table(arrow_table(SCHEMAS[table], rows).drop_columns(without), path)
 
 
 def write_warehouse(folder: Path, tables: Tables) -> str:
@@ -130,6 +134,29 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     )
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Fills a list, as the block ends, with the plans of all that this thread ran within it."""
+    plans, label, context = [], uuid4().hex, spark.sparkContext
+    context.setJobDescription(label)
+    try:
+        yield plans
+    finally:
+        context.setJobDescription(None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    for execution in map(executions.apply, range(executions.size())):
+        if execution.description() == label:
+            plans.append(execution.physicalPlanDescription())
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much the session's application has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def run_sql(source: str | Path, sql: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for table in SCHEMAS:
