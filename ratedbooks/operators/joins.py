@@ -74,17 +74,22 @@ def spread_join(
         return join_null_safe(left, right, keys, condition=condition)
 
     grids = broadcast_if_small(grids)
-    cell = [*keys, "_left", "_right"]
 
     def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
         sized = lookup(rows, grids, keys, "left").fillna(1, [own, other])
         in_strips = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
         copied = in_strips.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        cell = F.struct(*keys, "_left", "_right")
+        placed = copied.select(*rows.columns, cell.alias(own), F.hash(cell).alias("_hash"))
         # With a stated number of partitions, adaptive execution leaves the small cells apart.
-        return copied.repartition(partitions, *cell)
-
-    pairs = in_cells(left, "_left", "_right").join(in_cells(right, "_right", "_left"), cell)
-    return (pairs if condition is None else pairs.where(condition)).drop("_left", "_right")
+        return placed.repartition(partitions, "_hash")
+
+    partners = in_cells(right, "_right", "_left").drop(*keys)
+    # As an equality this would become a second join key, for which Spark would shuffle again.
+    same_cell = F.col("_left").between(F.col("_right"), F.col("_right"))
+    pairs = in_cells(left, "_left", "_right").join(partners, "_hash").where(same_cell)
+    matches = pairs if condition is None else pairs.where(condition)
+    return matches.select(*left.columns, *(name for name in right.columns if name not in keys))
 
 
 def _grids_of_hot_keys(
