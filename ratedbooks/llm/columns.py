@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 SPACE = r"\x20\x09-\x0D"
 
 
-def text_or_empty() -> Column:
-    """The ``text`` column, with null as the empty text."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def text_or_empty(column: str = "text") -> Column:
+    """A column as text, with null as the empty text and U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def doc_id() -> Column:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratedbooks.llm.columns import boxed
+from ratedbooks.llm.columns import boxed, text_or_empty
 from ratedbooks.llm.html_pages import BODY, Block, Element, Page
 from ratedbooks.llm.words import in_portions
 from ratedbooks.operators.joins import lookup
@@ -97,7 +97,7 @@ def _host() -> Column:
 
 
 def _source() -> Column:
-    return F.coalesce(F.col("html").cast("string"), F.lit(""))
+    return text_or_empty("html")
 
 
 def _by_host(tokens: DataFrame, columns: Sequence[str]) -> DataFrame:

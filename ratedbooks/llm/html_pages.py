@@ -54,6 +54,8 @@ _MARKUP = re.compile(
       | <[!?/][^>]*+(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+# Eight digits are past every code point, and thousands are more than Python will convert.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _BREAK = "\N{LINE SEPARATOR}"
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -149,7 +151,7 @@ class Page:
         return next(visible, None) == _BREAK
 
     def _text(self, raw: str) -> None:
-        text = html.unescape(raw)
+        text = html.unescape(_LONG_NUMBER.sub(r"&#\1", raw))
         self._pieces.append(text)
         self._link_chars += len(text.strip()) if self._in_link else 0
 

@@ -17,7 +17,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratedbooks.llm.arrays import Lists
 from ratedbooks.llm.columns import doc_id, text_or_empty

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ratedbooks.sources.scratch import materialize
 from tests.llm.corpus import (
@@ -56,6 +58,13 @@ def test_each_stage_takes_odd_rows(spark):
     assert counts == [with_words - 1, 10, 12, with_words, len(odd_rows()) + 2 * 29]
 
 
+def test_bytes_that_are_no_text_stop_no_stage(spark):
+    # The text is corrupted on purpose.
+    broken = F.concat("text", F.unhex(F.lit("FFC3")).cast("string"))
+    docs = documents(spark, [(1, "some words", "north", "a")]).withColumn("text", broken)
+    assert [stage(spark, docs, "").count() for _, stage in corpus_pipeline.STAGES] == [1] * 5
+
+
 def test_a_run_over_no_documents_gives_no_batches(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     batches = corpus_pipeline.run(spark, str(tmp_path))

@@ -21,8 +21,8 @@ LAYOUTS = {
     "<div class='ad-slot'>{advert}</div><section id=comments>{comments}</section></article></main>"
     "<aside>{teaser}</aside><form><label>Mail</label></form><footer>{notice}</footer>",
     "nameless": "<div class=a>{menu}</div><div class=b>{notice}</div><div class=c><h1>{title}</h1>"
-    "<div class=g>{advert}</div>{body}<div class=d>{notice}</div></div><div class=e>{comments}</div>"
-    "<div class=f><p>{teaser}</p></div>",
+    "<div class=g>{advert}</div>{body}<div class=d>{notice}</div></div>"
+    "<div class=e>{comments}</div><div class=f><p>{teaser}</p></div>",
     "split": "<div class=w><div class=a>{menu}</div><h1>{title}</h1><div class=c>{body}</div>"
     "<div class=e>{comments}</div></div><div>{notice}</div>",
     "table": "<table><tr><td class=l>{menu}{advert}<td class=m><h2>{title}</h2>{body}"
@@ -91,6 +91,7 @@ def test_odd_rows(spark):
             (None, "<p>No address", "No address"),
             ("::not a url::", "plain text", "plain text"),
             ("http://a.example", "<nav>Only a menu</nav>", ""),
+            ("http://a.example", f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA"),
             ("http://b.example", "<div>" * 5000 + long_text, long_text),
         ],
     )

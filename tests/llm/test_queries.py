@@ -23,7 +23,8 @@ NULLED = {
 COLUMNS = {
     queries.document_languages: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double",
     queries.page_texts: "page_id:bigint,url:string,text:string,n_chars:bigint",
-    queries.source_mixture: "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint",
+    queries.source_mixture: "doc_id:bigint,size:bigint,source_size:bigint,target:double,"
+    "taken:bigint",
     queries.document_likelihoods: "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,"
     "train_tokens:bigint,base_score:double,score:double",
     queries.document_licences: "doc_id:bigint,n_words:bigint,n_base:bigint,first_word:bigint,"
