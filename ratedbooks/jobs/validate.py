@@ -60,8 +60,10 @@ def load_and_validate_sources(
     """Load the four sources into tables under ``target``, and account for every row by outcome."""
     warehouse = open_warehouse(spark, source)
     target = target_or_new(spark, target, "validated-sources")
+    # Opening a table checks its files, so nothing is loaded unless all four are sound.
+    tables = {name: warehouse[name] for name in REPORT_SOURCES}
     counts = []
-    for name in REPORT_SOURCES:
-        loaded = load_source(warehouse[name], StoredTable(spark, f"{target}/{name}"))
+    for name, rows in tables.items():
+        loaded = load_source(rows, StoredTable(spark, f"{target}/{name}"))
         counts.append(loaded.select(F.lit(name).alias("source"), "outcome", "row_count"))
     return reduce(DataFrame.union, counts)

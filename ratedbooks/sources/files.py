@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,12 +27,26 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> int:
-    """A hash of the files' names, sizes and modification times; their content is not read."""
-    if not paths:
-        return 0
-    entries = spark.read.format("binaryFile").load(paths)
-    return entries.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at that path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def data_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the data files at or below the paths."""
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> int | None:
+    """A hash of the :func:`data_files`, whose content is not read; None if there are none."""
+    return data_files(spark, paths).agg(F.bit_xor(F.xxhash64("*"))).first()[0] if paths else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

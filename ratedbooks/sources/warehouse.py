@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratedbooks.sources.footers import check_location
 from ratedbooks.sources.schemas import SCHEMAS, check_schema
 
 
@@ -16,10 +18,14 @@ def table_path(folder: str, table: str) -> str:
 
 
 class Warehouse:
-    """The source tables by name, as in ``warehouse["balance_line"]``; each opens on first use."""
+    """The source tables by name, as in ``warehouse["balance_line"]``; each opens on first use.
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    ``folder`` is set if the tables are exactly the files there.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame], folder: str | None = None) -> None:
         self._open_table = cache(open_table)
+        self.folder = folder
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._open_table(table)
@@ -30,10 +36,10 @@ class Warehouse:
 
         def open_table(table: str) -> DataFrame:
             path = table_path(folder, table)
-            check_schema(table, spark.read.parquet(path).schema)
+            check_location(spark, table, path)
             return spark.read.schema(SCHEMAS[table]).parquet(path).to(SCHEMAS[table])
 
-        return cls(open_table)
+        return cls(open_table, folder)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> Warehouse:
@@ -42,6 +48,10 @@ class Warehouse:
         def open_table(table: str) -> DataFrame:
             rows = spark.table(f"{namespace}.{table}")
             check_schema(table, rows.schema)
+            described = spark.sql(f"DESCRIBE TABLE EXTENDED {namespace}.{table}").collect()
+            details = {row.col_name: row.data_type for row in described}
+            if details.get("Provider", "").lower() == "parquet":
+                check_location(spark, table, unquote(details["Location"]))
             return rows.to(SCHEMAS[table])
 
         return cls(open_table)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratedbooks.sources.files import list_names
-from ratedbooks.sources.schemas import SCHEMAS, check_schema
+from ratedbooks.sources import files
+from ratedbooks.sources.footers import check_files, check_location
+from ratedbooks.sources.schemas import SCHEMAS
 from ratedbooks.sources.scratch import scratch_folder
 from ratedbooks.sources.warehouse import Source, Warehouse, open_warehouse, table_path
 
@@ -22,35 +25,63 @@ def read_feed(
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(*SCHEMAS[table].names)
 
 
-def landing_feeds(
-    spark: SparkSession, landing: str, files_per_batch: int | None = None
-) -> Warehouse:
-    """Streams of the files that land in ``<landing>/<table>``, checked by those already there."""
+class LandingFeeds(Warehouse):
+    """Streams of the files that land in ``<landing>/<table>``.
 
-    def open_feed(table: str) -> DataFrame:
-        folder = f"{landing}/{table}"
-        if _count_files(spark, folder):
-            check_schema(table, spark.read.parquet(folder).schema)
-        return read_feed(spark, folder, table, files_per_batch)
+    The files already there are checked when a stream is opened, and later ones with their batch.
+    """
 
-    return Warehouse(open_feed)
+    def __init__(
+        self, spark: SparkSession, landing: str, files_per_batch: int | None = None
+    ) -> None:
+        super().__init__(self._open_feed)
+        self._spark = spark
+        self._landing = files.qualify(spark, landing)
+        self._files_per_batch = files_per_batch
+
+    def check_batch(self, checkpoint: str, number: int) -> None:
+        """Raise :class:`SchemaError` if a file of that micro-batch does not fit its table.
+
+        A batch's rows no longer know their files, so these come from the stream's checkpoint.
+        """
+        before = self._log_positions(checkpoint, number - 1) if number else {}
+        for source, last in self._log_positions(checkpoint, number).items():
+            for position in range(before.get(source, -1) + 1, last + 1):
+                log = f"{checkpoint}/sources/{source}/{position}{{,.compact}}"
+                entries = self._spark.read.json(log, "path string, batchId long")
+                path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path")
+                listing = entries.where(F.col("batchId") == position).select(path)
+                check_files(self._table_of(listing.first().path), listing)
+
+    def _open_feed(self, table: str) -> DataFrame:
+        folder = f"{self._landing}/{table}"
+        check_location(self._spark, table, folder)
+        return read_feed(self._spark, folder, table, self._files_per_batch)
+
+    def _table_of(self, path: str) -> str:
+        return files.qualify(self._spark, path).removeprefix(self._landing).split("/")[1]
+
+    def _log_positions(self, checkpoint: str, number: int) -> dict[int, int]:
+        """How far a batch reaches into the log of each source that has delivered anything."""
+        _, _, *offsets = files.read_text(self._spark, f"{checkpoint}/offsets/{number}").splitlines()
+        return {n: json.loads(line)["logOffset"] for n, line in enumerate(offsets) if line != "-"}
 
 
 def replayed_feeds(spark: SparkSession, source: Source, batches: int) -> Warehouse:
     """Streams that deliver the stored tables, unchanged and whole, in about so many batches.
 
-    A table that consists of enough files is streamed where it lies; any other is first cut up.
+    A table of enough files, partitioned or not, is streamed where it lies. One of fewer files than
+    batches, or of none, has to be cut up first.
     """
     warehouse = open_warehouse(spark, source)
 
     def replay(table: str) -> DataFrame:
         rows = warehouse[table]
-        if isinstance(source, str) and _count_files(spark, table_path(source, table)) >= batches:
-            folder = table_path(source, table)
-        else:
+        folder = warehouse.folder and table_path(warehouse.folder, table)
+        if not folder or _count_files(spark, folder) < batches:
             folder = _cut_into_files(rows, batches)
         return read_feed(spark, folder, table, math.ceil(_count_files(spark, folder) / batches))
 
@@ -65,4 +96,4 @@ def _cut_into_files(rows: DataFrame, at_least: int) -> str:
 
 
 def _count_files(spark: SparkSession, folder: str) -> int:
-    return sum(name.endswith(".parquet") for name in list_names(spark, folder))
+    return files.data_files(spark, [folder]).count()

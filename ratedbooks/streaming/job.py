@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratedbooks.session import changed_settings
-from ratedbooks.sources.scratch import target_or_new
+from ratedbooks.sources.scratch import scratch_scope, target_or_new
 from ratedbooks.sources.tables import Notes, StoredTable
 from ratedbooks.sources.warehouse import Source, Warehouse
-from ratedbooks.streaming.feeds import replayed_feeds
+from ratedbooks.streaming.feeds import LandingFeeds, replayed_feeds
 
 
 class StreamJob(ABC):
     """Maintains ``<target>/table``, with Spark's record of progress in ``<target>/checkpoint``.
 
     Each commit to the table notes its batch number. If a stop makes Spark deliver a batch again,
-    the job recognises it, so a restart loses and doubles nothing.
+    the job recognises it, so a restart loses and doubles nothing. A file that lacks a column stops
+    the job before its batch is stored; repair it in place and start again.
     """
 
     # Jobs that aggregate in Spark's state store use "update" or "complete".
@@ -30,6 +32,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.target = target_or_new(spark, target, type(self).__name__)
         self.table = StoredTable(spark, f"{self.target}/table", self.partition_by)
+        self._checkpoint = f"{self.target}/checkpoint"
 
     @abstractmethod
     def stream(self, feeds: Warehouse) -> DataFrame:
@@ -37,7 +40,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, notes: Notes) -> None:
-        """Apply one micro-batch of that plan to the table, in a single commit with ``notes``."""
+        """Apply one micro-batch of that plan to the table, in a single commit with ``notes``.
+
+        Scratch tables made here are removed when the batch is done.
+        """
 
     def start(self, feeds: Warehouse, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, or without one, until all present files are done."""
@@ -45,9 +51,9 @@ class StreamJob(ABC):
         return (
             self.stream(feeds)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.target}/checkpoint")
+            .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
-            .foreachBatch(self._store_once)
+            .foreachBatch(partial(self._store_once, feeds))
             .start()
         )
 
@@ -56,6 +62,7 @@ class StreamJob(ABC):
         self.start(feeds).awaitTermination()
         return self.table.read()
 
+    @scratch_scope()
     def replay(self, source: Source, batches: int = 3) -> DataFrame:
         """Run a warehouse's stored history through a new job in batches, and return the table."""
         feeds = replayed_feeds(self.spark, source, batches)
@@ -66,9 +73,12 @@ class StreamJob(ABC):
         query.awaitTermination()
         return self.table.read()
 
-    def _store_once(self, batch: DataFrame, number: int) -> None:
+    @scratch_scope()
+    def _store_once(self, feeds: Warehouse, batch: DataFrame, number: int) -> None:
         if self.table.notes().get("batch") == number:
             # The state store only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
-        else:
-            self.store(batch, {"batch": number})
+            return
+        if isinstance(feeds, LandingFeeds):
+            feeds.check_batch(self._checkpoint, number)
+        self.store(batch, {"batch": number})
