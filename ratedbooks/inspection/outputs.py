@@ -13,7 +13,7 @@ from ratedbooks.plans import steps
 from ratedbooks.plans.layouts import EXPORT_ORDER
 from ratedbooks.plans.report import Report
 from ratedbooks.sources import sinks
-from ratedbooks.sources.scratch import target_or_new
+from ratedbooks.sources.scratch import scratch_scope, target_or_new
 from ratedbooks.sources.tables import StoredTable
 from ratedbooks.sources.warehouse import Source
 
@@ -22,7 +22,8 @@ RATED_BORROWERS_SCHEMA = "borrower string, approved_at timestamp_ntz, ref_date d
 
 def stage_intermediate(spark: SparkSession, source: Source, name: str = "perimeter") -> DataFrame:
     """Keep the rated statements under a name, for ad hoc SQL in this session."""
-    return sinks.keep_for_session(steps.statement_perimeter(spark, source), name)
+    sinks.keep_for_session(steps.statement_perimeter(spark, source), name)
+    return spark.table(name)
 
 
 def sink_replace_table(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -44,6 +45,7 @@ def sink_truncate_reload(
     return table.read()
 
 
+@scratch_scope()
 def publish_view(
     spark: SparkSession,
     source: Source,
@@ -53,7 +55,7 @@ def publish_view(
     """Store the reported statements, and serve them through a view without customer identifiers."""
     table = StoredTable(spark, target_or_new(spark, target, "reported-statements"))
     table.replace(steps.annual_statements(spark, source))
-    sinks.create_view(table, view, ["pkid_", "financialid", "statementid", "statementyear"])
+    table.create_view(view, ["pkid_", "financialid", "statementid", "statementyear"])
     return spark.table(view)
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans.layouts import EXPORT_COLUMNS, EXPORT_SCHEMA, export_layout
 from ratedbooks.plans.report import Report
-from ratedbooks.sources.sinks import create_view, no_rows, reload_table
+from ratedbooks.sources.scratch import scratch_scope
+from ratedbooks.sources.sinks import no_rows, reload_table
 from ratedbooks.sources.tables import StoredTable
 from ratedbooks.sources.warehouse import Source
 
@@ -24,6 +25,7 @@ DEFAULT_VIEW = "published_report"
 MARKER_SCHEMA = "id_ int, ref_date date"
 
 
+@scratch_scope()
 def refresh_report(
     spark: SparkSession,
     source: Source,
@@ -54,8 +56,8 @@ def refresh_report(
 
 
 def _serve(table: StoredTable, view: str) -> None:
-    create_view(table, view, EXPORT_COLUMNS)
-    create_view(table, f"{view}_marker", ["id_", "ref_date"], part="marker")
+    table.create_view(view, EXPORT_COLUMNS)
+    table.create_view(f"{view}_marker", ["id_", "ref_date"], part="marker")
 
 
 def _serve_or_restore(table: StoredTable, view: str, earlier: int) -> None:

@@ -1,4 +1,4 @@
-"""Handing results to their readers: typed reloads, views, session results and sorted files."""
+"""Handing results to their readers: typed reloads, session results and sorted files."""
 
 from __future__ import annotations
 
@@ -41,19 +41,6 @@ def reload_table(table: StoredTable, rows: DataFrame, **companions: DataFrame) -
     table.replace(conform(ROWS, rows), **conformed)
 
 
-def create_view(
-    table: StoredTable, name: str, columns: Sequence[str] = ("*",), part: str = ROWS
-) -> None:
-    """Create or replace a catalog view of what the table holds now.
-
-    With a metastore, other sessions see the view too. It stays on these rows until it is replaced.
-    """
-    table.spark.sql(
-        f"CREATE OR REPLACE VIEW {name} AS "
-        f"SELECT {', '.join(columns)} FROM parquet.`{table.location(part)}`"
-    )
-
-
 def keep_for_session(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once and keep them under ``name`` until the session ends."""
     kept = materialize(rows)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,10 @@ ROWS = "rows"
 # After this many upserts the table is rewritten whole, which keeps reading it cheap.
 UPSERTS_PER_COMPACTION = 16
 
+# Whenever this many folders of like age have been appended, they are merged into one. So the number
+# of folders, and how often a row is rewritten, grow only with the logarithm of the appends.
+FOLDERS_PER_MERGE = 8
+
 _REPLACED_KEYS = "replaced_keys"
 
 Notes = Mapping[str, Any]
@@ -55,6 +59,7 @@ class StoredTable:
         self.path = files.qualify(spark, path)
         self._partition_by = partition_by or {}
         self._format = FORMATS[file_format]
+        self._version = max(self._numbers("commits", r"(\d+)\.json"), default=0)
 
     def exists(self) -> bool:
         """Whether any change has been committed."""
@@ -62,7 +67,10 @@ class StoredTable:
 
     def version(self) -> int:
         """The number of the last committed change; 0 if there is none."""
-        return max(self._numbers("commits", r"(\d+)\.json"), default=0)
+        # Commits are numbered without gaps, so a long-lived job need not list them again.
+        while files.exists(self.spark, self._commit_file(self._version + 1)):
+            self._version += 1
+        return self._version
 
     def notes(self) -> Notes:
         """The notes of the last committed change."""
@@ -89,6 +97,32 @@ class StoredTable:
             raise ValueError(f"{self.path} has changed since it was last replaced")
         return self._folder(part, layers[0])
 
+    def serve_as(self, name: str) -> None:
+        """Keep a catalog view of that name on the table's rows, now and after every later change.
+
+        With a metastore, any SQL client can read it. A stop right after a commit leaves the view
+        on the state before, until the next change or call.
+        """
+        commit = self._last_commit()
+        if commit.get("view") == name:
+            self.create_view(name)
+        else:
+            self._write_commit({**commit, "view": name})
+
+    def create_view(self, name: str, columns: Sequence[str] = (), part: str = ROWS) -> None:
+        """Create or replace a catalog view that stays on what a Parquet table holds now."""
+        parts = self._last_commit()["parts"]
+        names = map(_quoted, columns or StructType.fromJson(parts[part]["schema"]).names)
+        query = f"SELECT {', '.join(names)} FROM {self._sql(part, parts[part])} stored"
+        if part == ROWS and _REPLACED_KEYS in parts:
+            keys = map(_quoted, StructType.fromJson(parts[_REPLACED_KEYS]["schema"]).names)
+            query += (
+                f" LEFT ANTI JOIN {self._sql(_REPLACED_KEYS, parts[_REPLACED_KEYS])} replaced"
+                " ON stored.layer < replaced.layer"
+            ) + "".join(f" AND stored.{key} <=> replaced.{key}" for key in keys)
+        view = ".".join(map(_quoted, name.split(".")))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
     def obsolete_folders(self) -> list[str]:
         """The folders of superseded and unfinished changes, provided that no write is under way."""
         parts = self._last_commit()["parts"]
@@ -106,6 +140,7 @@ class StoredTable:
     def append(self, rows: DataFrame, notes: Notes | None = None, **companions: DataFrame) -> None:
         """Add rows to the table and its companions, creating them if need be."""
         self._commit({**companions, ROWS: rows}, self._last_commit()["parts"], notes)
+        self._merge_recent()
 
     def upsert(self, rows: DataFrame, keys: DataFrame, notes: Notes | None = None) -> None:
         """Delete the stored rows that match a row of ``keys``, nulls included, and add ``rows``.
@@ -130,8 +165,37 @@ class StoredTable:
         commit = self._read_commit(version)
         self._commit({}, commit["parts"], commit["notes"])
 
-    def _commit(self, new: Mapping[str, DataFrame], kept: dict, notes: Notes | None) -> None:
-        layer = 1 + max([self.version(), *(n for part in new for n in self._layers(part))])
+    def _merge_recent(self) -> None:
+        """Merge the newest folders of each part while enough of them are of one generation."""
+        commit = self._last_commit()
+        if _REPLACED_KEYS in commit["parts"]:
+            return
+        merged, kept, generations = {}, dict(commit["parts"]), {}
+        for part, entry in commit["parts"].items():
+            ages = [entry.get("generations", {}).get(str(layer), 0) for layer in entry["layers"]]
+            due = [age for age in ages if ages.count(age) >= FOLDERS_PER_MERGE]
+            if due:
+                first = ages.index(due[0])
+                older, recent = entry["layers"][:first], entry["layers"][first:]
+                rows = self._scan(part, {**entry, "layers": recent}).drop("layer")
+                partitioning = [self._partition_by[part]] if part in self._partition_by else []
+                merged[part] = rows.hint("rebalance", *partitioning)
+                kept[part], generations[part] = {**entry, "layers": older}, due[0] + 1
+        if merged:
+            self._commit(merged, kept, commit["notes"], generations)
+            self._merge_recent()
+
+    def _commit(
+        self,
+        new: Mapping[str, DataFrame],
+        kept: dict,
+        notes: Notes | None,
+        generations: Mapping[str, int] | None = None,
+    ) -> None:
+        last = self._last_commit()
+        layer = last.get("layer", self._version) + 1
+        while any(files.exists(self.spark, self._folder(part, layer)) for part in new):
+            layer += 1
         parts = dict(kept)
         for part, rows in new.items():
             if part in kept:
@@ -142,13 +206,23 @@ class StoredTable:
                 partitionBy=self._partition_by.get(part),
                 **self._format.write_options,
             )
+            layers = kept.get(part, {}).get("layers", ())
+            ages = kept.get(part, {}).get("generations", {})
             parts[part] = {
                 "format": self._format.name,
                 "schema": rows.schema.jsonValue(),
-                "layers": [*kept.get(part, {}).get("layers", ()), layer],
+                "layers": [*layers, layer],
+                "generations": {
+                    **{older: ages.get(str(older), 0) for older in layers},
+                    layer: (generations or {}).get(part, 0),
+                },
             }
-        commit = json.dumps({"notes": notes or {}, "parts": parts})
-        files.create_text(self.spark, f"{self.path}/commits/{layer}.json", commit)
+        self._write_commit({**last, "notes": notes or {}, "parts": parts, "layer": layer})
+
+    def _write_commit(self, commit: dict) -> None:
+        files.create_text(self.spark, self._commit_file(self._version + 1), json.dumps(commit))
+        if commit.get("view"):
+            self.create_view(commit["view"])
 
     def _check_fits(self, part: str, rows: DataFrame, entry: dict) -> None:
         stored = entry["format"], StructType.fromJson(entry["schema"]).simpleString()
@@ -161,7 +235,20 @@ class StoredTable:
         return self._read_commit(version) if version else {"notes": {}, "parts": {}}
 
     def _read_commit(self, version: int) -> dict:
-        return json.loads(files.read_text(self.spark, f"{self.path}/commits/{version}.json"))
+        return json.loads(files.read_text(self.spark, self._commit_file(version)))
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self.path}/commits/{version}.json"
+
+    def _sql(self, part: str, entry: dict) -> str:
+        """A subquery for the rows of all folders of a part, with their ``layer``."""
+        fields = StructType.fromJson(entry["schema"])
+        columns = ", ".join(_quoted(field.name) for field in fields)
+        layers = [
+            f"SELECT {columns}, {layer} AS layer FROM parquet.{_quoted(self._folder(part, layer))}"
+            for layer in entry["layers"]
+        ]
+        return f"({' UNION ALL '.join(layers)})"
 
     def _scan(self, part: str, entry: dict) -> DataFrame:
         schema = StructType.fromJson(entry["schema"]).add("layer", "integer")
@@ -183,3 +270,14 @@ class StoredTable:
     def _numbers(self, folder: str, pattern: str) -> list[int]:
         names = files.list_names(self.spark, f"{self.path}/{folder}")
         return [int(match[1]) for name in names if (match := re.fullmatch(pattern, name))]
+
+
+def read_stored(spark: SparkSession, name_or_path: str) -> DataFrame:
+    """The rows of a table or view of the catalog or, given a path with a slash, a stored table."""
+    if "/" in name_or_path:
+        return StoredTable(spark, name_or_path).read()
+    return spark.table(name_or_path)
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

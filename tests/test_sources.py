@@ -16,7 +16,7 @@ from ratedbooks.sources.formats import FORMATS
 from ratedbooks.sources.schemas import SCHEMAS, SchemaError
 from ratedbooks.sources.scratch import materialize, materialized, shared_folder
 from ratedbooks.sources.tables import ROWS, StoredTable
-from tests.support import arrow_table, bag, customer, frame
+from tests.support import arrow_table, bag, customer, frame, write_table
 
 
 @pytest.fixture
@@ -46,6 +46,32 @@ def test_a_missing_or_mistyped_column_is_refused(spark, tmp_path, change, compla
         Warehouse.from_folder(spark, str(tmp_path))["entity_version"]
 
 
+@pytest.mark.parametrize("bad_file", ["0.parquet", "9.parquet", "x=a b%20c/5.parquet"])
+def test_a_column_missing_from_any_one_file_is_refused(spark, tmp_path, bad_file):
+    folder = tmp_path / "entity_version.parquet"
+    for number in range(1, 4):
+        write_table(folder / f"{number}.parquet", "entity_version", [customer("71")])
+    name = f"files_{bad_file[0]}"
+    spark.sql(f"CREATE DATABASE {name}")
+    spark.catalog.createTable(f"{name}.entity_version", str(folder))
+    assert Warehouse.from_catalog(spark, name)["entity_version"].count() == 3
+
+    write_table(folder / bad_file, "entity_version", [customer("72")], without=["gc18"])
+    for warehouse in (
+        Warehouse.from_folder(spark, str(tmp_path)),
+        Warehouse.from_catalog(spark, name),
+    ):
+        with pytest.raises(SchemaError, match=f"gc18 is missing, in .*{bad_file}"):
+            warehouse["entity_version"]
+
+
+def test_a_column_may_be_kept_in_folder_names(spark, tmp_path):
+    file = tmp_path / "entity_version.parquet" / "entityid=071" / "1.parquet"
+    write_table(file, "entity_version", [customer("071")], without=["entityid"])
+    rows = Warehouse.from_folder(spark, str(tmp_path))["entity_version"]
+    assert rows.first().asDict() == customer("071")
+
+
 def test_folder_and_catalog_give_the_declared_columns(spark, tmp_path):
     ddl = "gc18 string, extra int, cdicode string, versionid_ int, EntityId string"
     stored = frame(spark, ddl, [("T", 0, "C", 1, "71")])
@@ -102,6 +128,34 @@ def test_upserts_insert_update_and_delete_across_compactions(spark, table, monke
     assert any(folder.endswith("rows/layer=1") for folder in table.obsolete_folders())
 
 
+def test_appended_folders_are_merged_even_after_a_crash_in_a_merge(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 3)
+    scan = table._scan
+    for number in range(20):
+        if number == 5:
+            with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+                patch.setattr(table, "_scan", lambda *arguments: failing(scan(*arguments)))
+                table.append(pairs(spark, ("a", number)), {"batch": number})
+        else:
+            table.append(pairs(spark, ("a", number)), {"batch": number})
+        assert table.notes() == {"batch": number}
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 5
+    assert bag(table.read()) == bag(("a", number) for number in range(20))
+
+
+def test_a_name_follows_every_change_by_any_writer(spark, table):
+    def awkward(*rows):
+        return pairs(spark, *rows).toDF("key", "order by")
+
+    table.replace(awkward(("a", 1), (None, 2)))
+    table.serve_as("select")
+    other = StoredTable(spark, table.path)
+    other.append(awkward(("b", 3)))
+    other.upsert(awkward((None, 4)), pairs(spark, ("a", 0), (None, 0)).select("key"))
+    served = spark.newSession().sql("SELECT * FROM `select`")
+    assert bag(served) == bag(table.read()) == bag([("b", 3), (None, 4)])
+
+
 def test_rows_of_another_shape_cannot_be_added(spark, table):
     table.replace(pairs(spark, ("a", 1)))
     with pytest.raises(SchemaError):
@@ -145,12 +199,12 @@ def test_delivered_files_give_back_awkward_values(spark, tmp_path, file_format):
 
 def test_reload_inserts_by_position_and_a_view_follows_when_replaced(spark, table):
     table.replace(sinks.no_rows(spark, "name string, total bigint"))
-    sinks.create_view(table, "totals", ["total"])
+    table.create_view("totals", ["total"])
     sinks.reload_table(table, pairs(spark, ("a", 1)))
     assert table.read().dtypes == [("name", "string"), ("total", "bigint")]
     assert spark.table("totals").isEmpty()
 
-    sinks.create_view(table, "totals", ["total"])
+    table.create_view("totals", ["total"])
     assert bag(spark.newSession().table("totals")) == bag([(1,)])
     with pytest.raises(SchemaError):
         sinks.reload_table(table, pairs(spark, ("a", 1)).select("key"))
