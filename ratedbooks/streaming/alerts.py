@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from ratedbooks.functions.ids import as_integer
 from ratedbooks.operators.compare import mark_new
-from ratedbooks.operators.joins import restrict
+from ratedbooks.operators.joins import restrict, spread_join
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans.ratings import RATED_STATEMENT, eligible_ratings, listed_statements
 from ratedbooks.sources.schemas import LOAD_TIME
-from ratedbooks.sources.scratch import materialized
+from ratedbooks.sources.scratch import materialize, materialized
 from ratedbooks.sources.tables import Notes
 from ratedbooks.sources.warehouse import Source, Warehouse
 from ratedbooks.streaming.job import StreamJob
@@ -53,11 +53,9 @@ class RestatementAlerts(StreamJob):
         )
 
     def store(self, batch: DataFrame, notes: Notes) -> None:
-        with materialized(self.spark, mark_new(batch, self._related(batch))) as events:
-            is_new = F.col("is_new")
-            new, old = (events.where(side).drop("is_new") for side in (is_new, ~is_new))
-            alerts = _alerts(new, events.drop("is_new")).union(_alerts(old, new))
-            self.table.append(alerts, notes, seen=new)
+        with materialized(self.spark, batch) as arrived:
+            events = materialize(mark_new(arrived, self._related(arrived)))
+        self.table.append(new_alerts(events), notes, seen=events.where("is_new").drop("is_new"))
 
     def _related(self, batch: DataFrame) -> DataFrame:
         """The earlier events of the batch's statements, in its periods and those next to them."""
@@ -69,18 +67,22 @@ class RestatementAlerts(StreamJob):
         return restrict(seen, batch, RATED_STATEMENT)
 
 
-def _alerts(with_listings: DataFrame, with_versions: DataFrame) -> DataFrame:
-    """Pair the listings among the first events with the versions among the second."""
+def new_alerts(events: DataFrame) -> DataFrame:
+    """Pair the listings among the events with the versions, where either of them ``is_new``."""
     cutoff, restated_at, period = F.col("cutoff"), F.col("restated_at"), F.col("period")
-    listings = with_listings.where(cutoff.isNotNull()).select(
-        *RATED_STATEMENT,
-        F.explode(F.array(period, period + 1)).alias("period"),
-        "approveddate",
-        "cutoff",
+    # A new listing meets old and new versions, and an old one only new versions.
+    meets = F.when(F.col("is_new"), F.lit([False, True])).otherwise(F.lit([True]))
+    listings = (
+        events.where(cutoff.isNotNull())
+        .withColumn("period", F.explode(F.array(period, period + 1)))
+        .select(
+            *RATED_STATEMENT, "period", "approveddate", "cutoff", F.explode(meets).alias("is_new")
+        )
     )
-    versions = with_versions.where(restated_at.isNotNull()).drop("approveddate", "cutoff")
+    versions = events.where(restated_at.isNotNull()).drop("approveddate", "cutoff")
     in_window = (restated_at > cutoff) & (restated_at <= cutoff + timedelta(days=ALERT_DAYS))
-    return listings.join(versions, [*RATED_STATEMENT, "period"]).where(in_window).drop("period")
+    pairs = spread_join(listings, versions, [*RATED_STATEMENT, "period", "is_new"], in_window)
+    return pairs.drop("period", "is_new")
 
 
 def stream_restatement_alerts(

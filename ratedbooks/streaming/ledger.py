@@ -13,7 +13,7 @@ from ratedbooks.operators.compare import unseen_rows
 from ratedbooks.operators.joins import broadcast_if_small, lookup, restrict
 from ratedbooks.plans import ledger
 from ratedbooks.sources.schemas import LOAD_TIME
-from ratedbooks.sources.scratch import materialized
+from ratedbooks.sources.scratch import materialize, materialized
 from ratedbooks.sources.tables import ROWS, Notes, StoredTable
 from ratedbooks.sources.warehouse import Source, Warehouse, open_warehouse
 from ratedbooks.streaming.job import StreamJob
@@ -29,15 +29,16 @@ class LedgerIngest(StreamJob):
 
     def store(self, batch: DataFrame, notes: Notes) -> None:
         is_usable = ledger.is_usable("versionid_", "accountid", LOAD_TIME)
-        lines = ledger.typed_lines(batch.where(is_usable)).select(*batch.columns)
         month = (F.year(LOAD_TIME) * 100 + F.month(LOAD_TIME)).alias("load_month")
-        with materialized(self.spark, batch.select(LOAD_TIME, month).distinct()) as load_times:
+        with materialized(self.spark, batch) as arrived:
+            lines = ledger.typed_lines(arrived.where(is_usable)).select(*batch.columns)
             if self.table.exists():
+                load_times = materialize(arrived.select(LOAD_TIME, month).distinct())
                 new = unseen_rows(lines, self._stored_at(load_times))
             else:
                 new = lines.distinct()
             rows = new.select("*", ledger.line_amount().alias("amount"), month)
-            self.table.append(rows, notes, quarantine=batch.where(~is_usable))
+            self.table.append(rows, notes, quarantine=arrived.where(~is_usable))
 
     def _stored_at(self, load_times: DataFrame) -> DataFrame:
         """The only lines that a batch can repeat: however late, a repeat keeps its load time."""
@@ -49,46 +50,59 @@ class LedgerIngest(StreamJob):
 class CurrentMetrics(StreamJob):
     """Keeps the metrics of every statement's current version, as an account map defines them.
 
-    A reload can make any old version current again, so ``<target>/postings`` keeps them all. Its
-    companion ``loads`` says when, and in which batches, each version arrived.
+    A reload can make any old version current again, so ``<target>/postings`` keeps the distinct
+    postings of them all. Its companion ``loads`` has each statement's last load of each batch. Both
+    are partitioned by a hash of the statement, and a batch reads only the ``shards`` it touches.
+    Their number counts when the target is created.
     """
 
     def __init__(
-        self, spark: SparkSession, account_map: DataFrame, target: str | None = None
+        self,
+        spark: SparkSession,
+        account_map: DataFrame,
+        target: str | None = None,
+        shards: int = 16,
     ) -> None:
         super().__init__(spark, target)
         self._account_map = broadcast_if_small(account_map)
-        self._postings = StoredTable(spark, f"{self.target}/postings")
+        by_shard = dict.fromkeys([ROWS, "loads"], "shard")
+        self.postings = StoredTable(spark, f"{self.target}/postings", by_shard)
+        self._shards = self.postings.notes().get("shards", shards)
 
     def stream(self, feeds: Warehouse) -> DataFrame:
         lines = ledger.usable_lines(feeds["balance_line"], "versionid_", LOAD_TIME)
-        return lines.select(*ledger.VERSION, *ledger.POSTING, LOAD_TIME)
+        shard = F.pmod(F.hash(*ledger.STATEMENT), F.lit(self._shards)).alias("shard")
+        return lines.select(*ledger.VERSION, *ledger.POSTING, LOAD_TIME, shard)
 
     def store(self, batch: DataFrame, notes: Notes) -> None:
-        if self._postings.notes() != notes:
-            self._remember(batch, notes)
-        loads = self._postings.read("loads")
-        arrived = loads.where(F.col("batch") == notes["batch"])
-        current = ledger.current_versions(restrict(loads, arrived, ledger.STATEMENT))
-        # A current version that got no line in this batch was current before, with the same lines.
-        with materialized(self.spark, restrict(current, arrived, ledger.VERSION)) as changed:
-            holding = restrict(loads, changed, ledger.VERSION).select("batch").distinct()
-            batches = [row.batch for row in holding.collect()]
-            stored = self._postings.read().where(F.col("batch").isin(batches))
-            postings = restrict(stored, changed, ledger.VERSION)
+        with materialized(self.spark, batch) as lines:
+            arrived = materialize(
+                lines.groupBy(*ledger.VERSION, "shard").agg(F.max(LOAD_TIME).alias(LOAD_TIME))
+            )
+            mapped = lookup(lines, self._account_map, ["accountid"], "left_semi").drop(LOAD_TIME)
+            known, loads = mapped.limit(0), arrived
+            if self.postings.exists():
+                shards = [row.shard for row in arrived.select("shard").distinct().collect()]
+                stored, stored_loads = (
+                    self.postings.read(part).where(F.col("shard").isin(shards))
+                    for part in (ROWS, "loads")
+                )
+                known = materialize(restrict(stored, arrived, ledger.VERSION))
+                loads = arrived.unionByName(restrict(stored_loads, arrived, ledger.STATEMENT))
+            if self.postings.notes().get("batch") != notes["batch"]:
+                self.postings.append(
+                    unseen_rows(mapped, known).hint("rebalance", "shard"),
+                    {**notes, "shards": self._shards},
+                    loads=ledger.current_versions(arrived).hint("rebalance", "shard"),
+                )
+
+            # A current version that got no line now was current before, with the same lines.
+            changed = materialize(restrict(ledger.current_versions(loads), arrived, ledger.VERSION))
+            postings = restrict(mapped.unionByName(known), changed, ledger.VERSION)
             metrics = ledger.roll_up_by_map(postings, self._account_map, ledger.VERSION)
             rows = metrics.select(*ledger.STATEMENT, "metric", "versionid_", "total")
             self.table.upsert(rows, changed.select(*ledger.STATEMENT), notes)
 
-    def _remember(self, lines: DataFrame, notes: Notes) -> None:
-        batch = F.lit(notes["batch"]).alias("batch")
-        mapped = lines.join(self._account_map, "accountid", "left_semi")
-        self._postings.append(
-            mapped.select(*ledger.VERSION, *ledger.POSTING, batch),
-            notes,
-            loads=lines.groupBy(*ledger.VERSION).agg(F.max(LOAD_TIME).alias(LOAD_TIME), batch),
-        )
-
 
 def stream_ledger_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the ledger history through :class:`LedgerIngest`, and return the clean lines."""

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ratedbooks import Warehouse
+from ratedbooks.session import changed_settings
 from ratedbooks.sources.schemas import HISTORY_FEEDS, SchemaError
 from ratedbooks.streaming.alerts import RestatementAlerts
 from ratedbooks.streaming.current import CurrentStatements, LatestRatings
-from ratedbooks.streaming.feeds import landing_feeds
+from ratedbooks.streaming.feeds import LandingFeeds
 from ratedbooks.streaming.ledger import CurrentMetrics, LedgerIngest
 from ratedbooks.streaming.monitor import LoadMonitor
 from tests.support import assert_matches_sql, bag, line, rating, write_table, write_warehouse
@@ -52,7 +54,7 @@ def test_a_restart_loses_and_doubles_nothing(spark, tmp_path, name):
         shuffled = Random(0).sample(tables[table], len(tables[table]))
         for part in range(3):
             write_table(tmp_path / "landing" / table / f"{part}.parquet", table, shuffled[part::3])
-    feeds = landing_feeds(spark, str(tmp_path / "landing"), files_per_batch=1)
+    feeds = LandingFeeds(spark, str(tmp_path / "landing"), files_per_batch=1)
 
     def new_job():
         account_map = Warehouse.from_folder(spark, source)["account_map"]
@@ -67,7 +69,7 @@ def test_a_restart_loses_and_doubles_nothing(spark, tmp_path, name):
 def test_unusable_lines_are_quarantined_unchanged_and_once(spark, tmp_path):
     good, bad = line("07", "1", 1, "2100", 5), line("n/a", "1", 1, "2100", 5)
     write_table(tmp_path / "balance_line" / "1.parquet", "balance_line", [good, bad, bad])
-    feeds, target = landing_feeds(spark, str(tmp_path)), str(tmp_path / "target")
+    feeds, target = LandingFeeds(spark, str(tmp_path)), str(tmp_path / "target")
     with pytest.raises(StreamingQueryException):
         crash_after_storing(LedgerIngest(spark, target), batch_number=0).catch_up(feeds)
 
@@ -81,7 +83,7 @@ def test_unusable_lines_are_quarantined_unchanged_and_once(spark, tmp_path):
 def test_metrics_follow_the_last_loaded_version_there_and_back(spark, tmp_path):
     source = write_warehouse(tmp_path / "source", {})
     account_map = Warehouse.from_folder(spark, source)["account_map"]
-    feeds = landing_feeds(spark, str(tmp_path))
+    feeds = LandingFeeds(spark, str(tmp_path))
 
     def deliver(month: int, version: int, account: str, balance: int) -> CurrentMetrics:
         lines = [line("7", "1", version, account, balance, loaded=f"2022-0{month}-01")]
@@ -106,7 +108,45 @@ def test_metrics_follow_the_last_loaded_version_there_and_back(spark, tmp_path):
 def test_a_feed_without_its_columns_is_refused(spark, tmp_path):
     write_table(tmp_path / "balance_line" / "1.parquet", "entity_version", [])
     with pytest.raises(SchemaError, match="financialid is missing"):
-        LedgerIngest(spark).start(landing_feeds(spark, str(tmp_path)))
+        LedgerIngest(spark).start(LandingFeeds(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("job_type", [LedgerIngest, LoadMonitor])
+def test_a_later_file_without_a_column_stops_the_job_until_it_is_mended(spark, tmp_path, job_type):
+    landing, lines = tmp_path / "a+b landing", [line("7", "1", 1, "2100", 5)]
+    for table in HISTORY_FEEDS:
+        (landing / table).mkdir(parents=True)
+    write_table(landing / "balance_line" / "1.parquet", "balance_line", lines)
+    job = job_type(spark, str(tmp_path / "target"))
+    # Every other entry of Spark's log of files is then a compacted one.
+    with changed_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        query = job.start(LandingFeeds(spark, str(landing)), interval="1 second")
+    query.processAllAvailable()
+    before = bag(job.table.read())
+
+    late, later_lines = landing / "balance_line" / "2.parquet", [line("8", "1", 1, "2100", 5)]
+    write_table(tmp_path / "draft", "balance_line", later_lines, without=["originbalance"])
+    late.hardlink_to(tmp_path / "draft")
+    with pytest.raises(StreamingQueryException, match="originbalance is missing"):
+        query.awaitTermination(60)
+    assert bag(job.table.read()) == before
+
+    write_table(late, "balance_line", later_lines)
+    assert bag(job.catch_up(LandingFeeds(spark, str(landing)))) != before
+
+
+def test_many_batches_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ratedbooks.sources.tables.FOLDERS_PER_MERGE", 2)
+    lines = [
+        line("7", str(n % 2), n % 3, "2100", n % 5, loaded=f"2022-01-0{n}") for n in range(1, 9)
+    ]
+    source = write_warehouse(tmp_path / "source", {"balance_line": lines})
+    ingest = LedgerIngest(spark)
+    metrics = CurrentMetrics(spark, Warehouse.from_folder(spark, source)["account_map"])
+    assert_matches_sql(ingest.replay(source, 8).drop("load_month"), source, "stream_ledger_ingest")
+    assert_matches_sql(metrics.replay(source, 8), source, "stream_current_metrics")
+    for rows in (ingest.table.read(), metrics.postings.read(), metrics.postings.read("loads")):
+        assert len({re.search(r"layer=\d+", file)[0] for file in rows.inputFiles()}) == 1
 
 
 def test_a_replay_takes_several_batches(spark, data_dir):
@@ -115,10 +155,11 @@ def test_a_replay_takes_several_batches(spark, data_dir):
     assert job.table.notes() == {"batch": 2}
 
 
-def test_a_table_of_several_files_is_replayed_without_a_copy(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("layout", ["{}.parquet", "day={}/rows.parquet"])
+def test_a_table_of_several_files_is_replayed_without_a_copy(spark, tmp_path, monkeypatch, layout):
     for day in (1, 2, 3):
         rated = rating("71", "7001:1#71;1#0:#1:1", approved=f"2022-03-0{day}")
-        file = tmp_path / "rating_scenario.parquet" / f"{day}.parquet"
+        file = tmp_path / "rating_scenario.parquet" / layout.format(day)
         write_table(file, "rating_scenario", [rated])
     monkeypatch.setattr("ratedbooks.streaming.feeds.scratch_folder", crash)
     assert LatestRatings(spark).replay(str(tmp_path)).first().approveddate.day == 3
