@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratedbooks.functions.conditions import first_that_applies
+from ratedbooks.functions.ids import as_integer
 from ratedbooks.operators.ordered import version_slice, with_previous
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans import ledger
@@ -20,7 +21,10 @@ def ledger_version_changes(spark: SparkSession, source: Source) -> DataFrame:
     history = open_warehouse(spark, source)["balance_line"]
     lines = ledger.usable_lines(history, "versionid_", "accountid")
     postings = lines.select(*ledger.VERSION, *ledger.POSTING).distinct()
-    roles = materialize(_roles_in_steps(lines.select(*ledger.VERSION).distinct()))
+    # Reducing to versions first leaves few ids to parse.
+    spelt = history.where(F.col("accountid").isNotNull()).select(*ledger.VERSION).distinct()
+    versions = spelt.withColumn("financialid", as_integer("financialid")).distinct()
+    roles = materialize(_roles_in_steps(versions.dropna(subset=["statementid", "versionid_"])))
     is_new = F.col("versionid_") == F.col("new_version")
     old, new = F.col("old_amount"), F.col("new_amount")
     change = first_that_applies({"added": old.isNull(), "removed": new.isNull()}, "changed")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratedbooks.functions.ids import as_integer, versioned_key
 from ratedbooks.operators import ranking
 from ratedbooks.operators.compare import keyed_differences, unseen_rows
-from ratedbooks.operators.joins import join_null_safe
+from ratedbooks.operators.joins import spread_join
 from ratedbooks.plans.ledger import VERSION, version_loads
 from ratedbooks.sources.schemas import LOAD_TIME
 from ratedbooks.sources.warehouse import Source, open_warehouse
@@ -61,10 +61,11 @@ def filter_key_lookup(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = open_warehouse(spark, source)
     customers = warehouse["entity_version"]
     asked_as = F.explode(F.array_distinct(F.array(F.col("versionid_"), F.lit(None))))
-    matches = join_null_safe(
-        customers.withColumn("entityversion", asked_as),
-        warehouse["review_request"].dropna(subset=["entityid"]),
-        ["entityid", "entityversion"],
+    question = F.struct("entityid", "entityversion").alias("question")
+    matches = spread_join(
+        customers.withColumn("entityversion", asked_as).select(*customers.columns, question),
+        warehouse["review_request"].dropna(subset=["entityid"]).select("review_id", question),
+        ["question"],
     )
     return matches.select("review_id", *customers.columns)
 

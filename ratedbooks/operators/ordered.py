@@ -37,7 +37,7 @@ def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    slice_by: Column,
+    slice_by: Column | None,
     columns: Sequence[str],
 ) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the row before, null for a group's first row.
@@ -46,9 +46,15 @@ def with_previous(
         keys: The columns that form a group.
         order: Sort order within a group, without ties. Reverse it to get the following row.
         slice_by: Equal for the rows of a consecutive stretch of that order, and for no others.
+            Without it the rows are sorted by range and counted off, which costs a shuffle but
+            assumes nothing about their values.
     """
+    if slice_by is None:
+        sliced = _counted_off(rows, keys, order)
+    else:
+        sliced = rows.withColumn("_slice", slice_by)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    marked = rows.withColumns({"_slice": slice_by, "_own": F.struct(*columns)}).withColumns(
+    marked = sliced.withColumn("_own", F.struct(*columns)).withColumns(
         {"previous": F.lag("_own").over(in_slice), "_followed": F.lead(F.lit(1)).over(in_slice)}
     )
     is_inner = F.col("previous").isNotNull() & F.col("_followed").isNotNull()
@@ -57,6 +63,12 @@ def with_previous(
     return marked.select(*rows.columns, F.coalesce("previous", across_cut).alias("previous"))
 
 
+def _counted_off(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add a ``_slice`` of 4,096 rows. Ranges are fixed once, so a repeated task counts alike."""
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    return in_order.withColumn("_slice", F.shiftright(F.monotonically_increasing_id(), 12))
+
+
 def collapse_runs(
     rows: DataFrame, keys: Sequence[str], position: str, slice_by: Column, values: Sequence[str]
 ) -> DataFrame:

@@ -16,10 +16,11 @@ from ratedbooks.functions.conditions import all_of
 from ratedbooks.functions.ids import as_integer
 from ratedbooks.functions.money import WIDE_MONEY, scaled_amount
 from ratedbooks.operators.asof import aggregate_before
-from ratedbooks.operators.joins import restrict
+from ratedbooks.operators.joins import lookup, restrict, spread_join
 from ratedbooks.operators.ranking import latest_per_key
 from ratedbooks.plans.metrics import METRICS, Metric, accounts_of
 from ratedbooks.sources.schemas import LOAD_TIME
+from ratedbooks.sources.scratch import materialize
 
 STATEMENT = ["financialid", "statementid"]
 VERSION = [*STATEMENT, "versionid_"]
@@ -85,9 +86,15 @@ def pin_versions(lines: DataFrame, perimeter: DataFrame) -> DataFrame:
     That need not be the highest version, which only settles a tie. There is one row per distinct
     statement and cutoff of the perimeter that has an earlier line.
     """
+    return pin_loads(statement_loads(lines), perimeter)
+
+
+def pin_loads(loads: DataFrame, perimeter: DataFrame) -> DataFrame:
+    """:func:`pin_versions` from the :func:`statement_loads`. Only those that matter are sorted."""
+    visible = _before_last_cutoff(loads, perimeter, STATEMENT)
     pinned = aggregate_before(
         perimeter.select(*STATEMENT_AT_CUTOFF).dropna().distinct(),
-        statement_loads(lines).withColumn("load", F.struct(LOAD_TIME, "versionid_")),
+        visible.withColumn("load", F.struct(LOAD_TIME, "versionid_")),
         STATEMENT,
         cutoff="cutoff",
         time=LOAD_TIME,
@@ -106,8 +113,9 @@ def lines_of_versions(lines: DataFrame, versions: DataFrame) -> DataFrame:
 def pinned_lines(lines: DataFrame, pins: DataFrame) -> DataFrame:
     """For each pin, the distinct typed lines of its version that were loaded before its cutoff."""
     # Copies are removed before the join, so that they are not multiplied by the pins.
-    distinct = lines_of_versions(lines, pins).distinct()
-    return distinct.join(pins, VERSION).where(F.col(LOAD_TIME) < F.col("cutoff"))
+    distinct = materialize(_before_last_cutoff(typed_lines(lines), pins, VERSION).distinct())
+    pairs = spread_join(distinct, pins, VERSION, F.col(LOAD_TIME) < F.col("cutoff"))
+    return pairs.select(*VERSION, *(name for name in pairs.columns if name not in VERSION))
 
 
 def roll_up(
@@ -126,7 +134,7 @@ def metrics_at_cutoffs(
     added. A pin whose version has no metric lines yet gives no row; older versions don't step in.
     ``pins`` is read twice and should be stored.
     """
-    relevant = lines_of_versions(on_accounts(lines, metrics), pins)
+    relevant = _before_last_cutoff(typed_lines(on_accounts(lines, metrics)), pins, VERSION)
     added_by_load = _totals(_postings(relevant, VERSION, metrics), [*VERSION, LOAD_TIME], metrics)
     names = [metric.name for metric in metrics]
     totals = aggregate_before(
@@ -150,6 +158,13 @@ def roll_up_by_map(lines: DataFrame, account_map: DataFrame, keys: Sequence[str]
     )
 
 
+def _before_last_cutoff(rows: DataFrame, asked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that any cutoff of their key can see, by a many-to-one join."""
+    last = asked.groupBy(*keys).agg(F.max("cutoff").alias("last_cutoff"))
+    visible = lookup(rows, last, keys).where(F.col(LOAD_TIME) < F.col("last_cutoff"))
+    return visible.drop("last_cutoff")
+
+
 def _postings(lines: DataFrame, keys: Sequence[str], metrics: Sequence[Metric]) -> DataFrame:
     """Each key's postings at their first load and, where ``per_load`` is set, at every load."""
     account = F.col("accountid")

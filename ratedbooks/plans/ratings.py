@@ -60,6 +60,15 @@ def eligible_ratings(scenarios: DataFrame, params: RunParameters) -> DataFrame:
     return scenarios.where(all_of(eligibility_rules(params).values())).select(*RATING_COLUMNS)
 
 
+def approved_ratings(scenarios: DataFrame) -> DataFrame:
+    """The live, approved ratings with a real context, of any model, date and standing."""
+    return scenarios.where(
+        F.col("approveddate").isNotNull()
+        & ~F.col("isdeleted_")
+        & context.is_real_context(F.col("financialcontext"))
+    )
+
+
 def latest_ratings(scenarios: DataFrame, params: RunParameters) -> DataFrame:
     """Each borrower's latest eligible rating; a newer ineligible one does not hide it."""
     return latest_per_key(eligible_ratings(scenarios, params), ["entityid"], RATING_ORDER)

@@ -7,6 +7,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans import ledger, ratings, statements
@@ -52,8 +53,17 @@ class Report:
 
     @cached_property
     def perimeter(self) -> DataFrame:
-        """The distinct statements that those ratings list, with their cutoffs."""
-        return materialize(ratings.listed_statements(self.ratings, keep=_BY_RUN))
+        """The distinct statements that those ratings list, with their cutoffs.
+
+        A rating that is the latest on several run dates appears once, with them all in ``reports``.
+        """
+        run = F.struct(*_BY_RUN)
+        if len(self.run_dates) == 1:
+            chosen = self.ratings.withColumn("reports", F.array(run))
+        else:
+            same_rating = self.ratings.groupBy(*ratings.RATING_COLUMNS)
+            chosen = same_rating.agg(F.collect_list(run).alias("reports"))
+        return materialize(ratings.listed_statements(chosen, keep=["reports"]))
 
     @cached_property
     def pins(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Rebuilding statements and customers as a rating saw them.
 
-Functions that take ``by`` treat those perimeter columns as separate reports, such as run dates.
+Functions that take ``by`` make one report for each value of those columns, such as run dates.
+A perimeter row lists the values that it holds for in ``reports``, so it is joined only once.
 """
 
 from __future__ import annotations
@@ -90,7 +91,7 @@ def rated_versions(
 ) -> DataFrame:
     """Per ``pkid_``, the latest visible version whose rating names a known customer version."""
     visible = visible_versions(statements, with_customer(perimeter, customers))
-    latest = latest_per_key(visible, ["pkid_", *by], VERSION_ORDER)
+    latest = _latest_per_report(visible, by)
     return latest.withColumn("financialid", F.col("set_number")).drop("set_number")
 
 
@@ -102,8 +103,9 @@ def versions_as_of(
     Unlike :func:`rated_versions`, borrower ids agree as integers and no customer is needed.
     """
     ids = {"borrower": as_integer("entityid"), "set_number": as_integer("financialid")}
+    reports = ["reports"] if by else []
     rated = perimeter.select(
-        *by,
+        *reports,
         as_integer("entityid").alias("borrower"),
         F.col("financialid").alias("set_number"),
         "statementid",
@@ -114,27 +116,32 @@ def versions_as_of(
         statements.withColumns(ids)
         .join(rated, [*ids, "statementid"])
         .where(F.col(LOAD_TIME) <= F.col("cutoff"))
-        .select(*statements.columns, "rated_entityid", "set_number", "cutoff", *by)
+        .select(*statements.columns, "rated_entityid", "set_number", "cutoff", *reports)
     )
     return (
-        latest_per_key(visible, ["pkid_", *by], VERSION_ORDER)
+        _latest_per_report(visible, by)
         .withColumns({"entityid": F.col("rated_entityid"), "financialid": F.col("set_number")})
         .drop("rated_entityid", "set_number")
     )
 
 
+def _latest_per_report(visible: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The latest version of each record, in each of the reports that can see it."""
+    rows = visible.select("*", F.inline("reports")) if by else visible
+    return latest_per_key(rows.drop("reports"), ["pkid_", *by], VERSION_ORDER)
+
+
 def with_previous_capital(statements: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the share capital and premium of the borrower's preceding statement in the set.
 
     That is the one just before in year order, even if it is interim or several years older.
     """
-    position = [F.col("statementyear"), as_integer("statementid")]
+    position = [F.col("statementyear"), as_integer("statementid"), F.col("pkid_")]
     paired = with_previous(
         statements,
         ["financialid", "entityid", *by],
-        [column.asc_nulls_last() for column in (*position, F.col("pkid_"))],
-        # Record ids are hexadecimal, so two digits spread even one much re-entered statement.
-        slice_by=F.struct(*position, F.substring("pkid_", 1, 2)),
+        [column.asc_nulls_last() for column in position],
+        slice_by=None,
         columns=CAPITAL,
     )
     previous = [F.col(f"previous.{name}").alias(f"prev_{name}") for name in CAPITAL]

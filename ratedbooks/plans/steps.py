@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratedbooks.operators.joins import broadcast_if_small
+from ratedbooks.operators.joins import broadcast_if_small, spread_join
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans import ledger
 from ratedbooks.plans.layouts import PUBLISHED_MEASURES, RATIOS, published, ratio_column
@@ -65,7 +65,8 @@ def pinned_balance_lines(
     report = Report.open(spark, source, params)
     lines = ledger.pinned_lines(ledger.on_accounts(report.warehouse["balance_line"]), report.pins)
     line = ["versionid_", "accountid", "originrounding", "originbalance", LOAD_TIME, "amount"]
-    return report.per_borrower(lines).select(*RATED_STATEMENT, *line)
+    seen = spread_join(report.perimeter, lines, ledger.STATEMENT_AT_CUTOFF)
+    return seen.select(*RATED_STATEMENT, *line)
 
 
 def ledger_metrics(
