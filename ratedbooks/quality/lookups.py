@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratedbooks.functions.conditions import first_that_applies
 from ratedbooks.functions.ids import versioned_key
 from ratedbooks.operators.asof import aggregate_before
-from ratedbooks.operators.joins import broadcast_if_small, join_null_safe, lookup, restrict
+from ratedbooks.operators.joins import broadcast_if_small, lookup, restrict, spread_join
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans.ledger import POSTING, STATEMENT, STATEMENT_AT_CUTOFF, typed_lines
 from ratedbooks.plans.metrics import METRICS
@@ -16,8 +16,9 @@ from ratedbooks.plans.ratings import RATED_STATEMENT
 from ratedbooks.plans.report import Report
 from ratedbooks.plans.statements import IDENTIFIERS, narrow_to, rated_versions
 from ratedbooks.sources.schemas import LOAD_TIME
-from ratedbooks.sources.scratch import materialize
-from ratedbooks.sources.warehouse import Source
+from ratedbooks.sources.scratch import materialize, materialize_result
+from ratedbooks.sources.tables import read_stored
+from ratedbooks.sources.warehouse import Source, open_warehouse
 
 _ASKED_STATEMENT = ["entityid", "statementid"]
 _STATEMENT_METRIC = [*STATEMENT, "metric"]
@@ -45,32 +46,43 @@ def matching_rows(detail: DataFrame, requests: DataFrame) -> DataFrame:
     """The detail rows that each request names by borrower and, if given, version and publish date.
 
     Each row is listed under the up to four ways of asking for it. That makes the optional filters
-    part of the join key, so no pair of request and row is formed only to be discarded.
+    part of the join key, so no pair of request and row is formed only to be discarded. ``detail``
+    is read twice and should be stored.
     """
+
+    def question(version: Column, day: Column) -> Column:
+        return F.struct("entityid", version.alias("version"), day.alias("day")).alias("question")
+
     nothing = F.lit(None).cast("string")
     ways = [
-        F.struct(version.alias("asked_version"), day.alias("asked_day"))
+        question(version, day)
         for version in (nothing, F.col("entityid2"))
         for day in (nothing, F.col("publish_date"))
     ]
-    listed = detail.select("*", F.inline(F.array_distinct(F.array(*ways))))
+    listed = detail.withColumn("question", F.explode(F.array_distinct(F.array(*ways))))
     version = F.when(F.col("entityversion").isNotNull(), versioned_key("entityid", "entityversion"))
     asked = requests.dropna(subset=["entityid"]).select(
-        "review_id",
-        "entityid",
-        version.alias("asked_version"),
-        F.col("publish_date").alias("asked_day"),
+        "review_id", question(version, F.col("publish_date"))
     )
-    matches = join_null_safe(listed, asked, ["entityid", "asked_version", "asked_day"])
-    return matches.select("review_id", *detail.columns)
+    return spread_join(listed, asked, ["question"]).select("review_id", *detail.columns)
 
 
 def lookup_report_rows(
-    spark: SparkSession, source: Source, params: RunParameters = STANDARD_RUN
+    spark: SparkSession,
+    source: Source,
+    params: RunParameters = STANDARD_RUN,
+    report: str | None = None,
 ) -> DataFrame:
-    """The detail report's rows for all requests for a manual check at once."""
-    report = Report.open(spark, source, params)
-    return matching_rows(report.detail(), report.warehouse["review_request"])
+    """The detail report's rows for all requests for a manual check at once.
+
+    Given the name or folder of a stored ``report``, it reads that and the requests alone.
+    """
+    warehouse = open_warehouse(spark, source)
+    if report:
+        detail = read_stored(spark, report)
+    else:
+        detail = materialize_result(spark, Report(warehouse, params).detail)
+    return matching_rows(detail, warehouse["review_request"])
 
 
 def lookup_statement_metrics(
@@ -130,6 +142,49 @@ def trace_metric_lines(
     )
 
 
+def raw_lines_side_by_side(
+    spark: SparkSession, source: Source, params: RunParameters = STANDARD_RUN
+) -> DataFrame:
+    """The raw lines behind each questioned metric, from the history and the latest ledger.
+
+    Each distinct line says how often either ledger holds it, and whether the rating saw it.
+    """
+    report = Report.open(spark, source, params)
+    warehouse = report.warehouse
+    pins = report.pins.select(*STATEMENT_AT_CUTOFF, F.col("versionid_").alias("pinned_version"))
+    asked = warehouse["metric_request"].select(*_ASKED_STATEMENT, "metric").distinct()
+    rated = asked.join(report.perimeter.select(*RATED_STATEMENT, "cutoff"), _ASKED_STATEMENT)
+    questions = materialize(lookup(rated, pins, STATEMENT_AT_CUTOFF, "left"))
+
+    history, latest = (
+        warehouse[table].withColumn("is_history", F.lit(table == "balance_line"))
+        for table in ("balance_line", "balance_latest")
+    )
+    mapped = history.union(latest).join(broadcast_if_small(warehouse["account_map"]), "accountid")
+    line = ["accountid", "versionid_", "originrounding", "originbalance", LOAD_TIME, "amount"]
+    lines = materialize(
+        restrict(typed_lines(mapped), questions, _STATEMENT_METRIC)
+        .groupBy(*_STATEMENT_METRIC, *line)
+        .agg(
+            F.count_if("is_history").alias("history_copies"),
+            F.count_if(~F.col("is_history")).alias("latest_copies"),
+        )
+    )
+    was_seen = (
+        (F.col("history_copies") > 0)
+        & (F.col("versionid_") == F.col("pinned_version"))
+        & (F.col(LOAD_TIME) < F.col("cutoff"))
+    )
+    return spread_join(questions, lines, _STATEMENT_METRIC).select(
+        *asked.columns,
+        "financialid",
+        *line,
+        "history_copies",
+        "latest_copies",
+        was_seen.eqNullSafe(True).alias("pinned"),
+    )
+
+
 def _lines_by_load(lines: DataFrame) -> DataFrame:
     """Per metric, version and load: its ``lines``, and the ``new_postings`` among them."""
     version = [*_STATEMENT_METRIC, "versionid_"]

@@ -11,7 +11,12 @@ from ratedbooks.functions.dates import month_of
 from ratedbooks.functions.ids import as_integer
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans.ledger import STATEMENT
-from ratedbooks.plans.ratings import eligibility_rules, latest_ratings, listed_statements
+from ratedbooks.plans.ratings import (
+    approved_ratings,
+    eligibility_rules,
+    latest_ratings,
+    listed_statements,
+)
 from ratedbooks.sources.warehouse import Source, open_warehouse
 
 
@@ -80,12 +85,7 @@ def context_faults(
 def statement_rating_usage(spark: SparkSession, source: Source) -> DataFrame:
     """How many approved ratings and borrowers rely on each statement: the reach of a correction."""
     scenarios = open_warehouse(spark, source)["rating_scenario"]
-    approved = scenarios.where(
-        F.col("approveddate").isNotNull()
-        & ~F.col("isdeleted_")
-        & context.is_real_context(F.col("financialcontext"))
-    )
-    listed = listed_statements(approved.distinct())
+    listed = listed_statements(approved_ratings(scenarios).distinct())
     return listed.groupBy(*STATEMENT).agg(
         F.count("*").alias("ratings"),
         F.count_distinct(as_integer("entityid")).alias("borrowers"),

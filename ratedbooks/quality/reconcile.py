@@ -34,6 +34,8 @@ STORED_AND_DERIVED = {
     "interestcoverage": "interestcoverage",
 }
 
+_LEVERAGE_INPUTS = ("totalbankingdebt", "csh", "ebitda")
+
 
 def reconcile_entity_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Customer versions that the history and its mirror don't both hold, or hold differently."""
@@ -133,16 +135,20 @@ def reconcile_report_variants(
     return differences.select("pkid_", "column_name", *row, *values)
 
 
+def irreproducible_leverage(detail: DataFrame, null_on_zero: bool = False) -> DataFrame:
+    """The published rows whose net leverage is not the one ``recomputed`` from their figures."""
+    recomputed = net_leverage(*map(F.col, _LEVERAGE_INPUTS), null_on_zero)
+    return detail.withColumn("recomputed", recomputed).where(
+        ~F.col("netbankingdebttoebitda").eqNullSafe(F.col("recomputed"))
+    )
+
+
 def recheck_net_debt_ratio(
     spark: SparkSession, source: Source, params: RunParameters = STANDARD_RUN
 ) -> DataFrame:
     """Report rows whose net leverage a reader cannot reproduce from the zero-filled figures."""
     row = ["entityid2", "financialid", "statementid", "fnc_year"]
-    inputs = ["totalbankingdebt", "csh", "ebitda"]
     report = Report.open(spark, source, params)
     figures = report.figures(["cashandequivalents", "ebitda"], [TOTAL_DEBT])
-    return (
-        figures.select(*published(params, [*row, *inputs, "netbankingdebttoebitda"]))
-        .withColumn("recomputed", net_leverage(*map(F.col, inputs), params.null_on_zero))
-        .where(~F.col("netbankingdebttoebitda").eqNullSafe(F.col("recomputed")))
-    )
+    columns = published(params, [*row, *_LEVERAGE_INPUTS, "netbankingdebttoebitda"])
+    return irreproducible_leverage(figures.select(*columns), params.null_on_zero)

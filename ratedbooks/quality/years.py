@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from ratedbooks.functions.conditions import first_that_applies
 from ratedbooks.functions.dates import is_fiscal_year
 from ratedbooks.functions.ids import as_integer
+from ratedbooks.operators.joins import lookup
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans.layouts import published
 from ratedbooks.plans.report import Report
-from ratedbooks.plans.statements import ANNUAL_MONTHS
+from ratedbooks.plans.statements import ANNUAL_MONTHS, annual_only, narrow_to, newest_versions
 from ratedbooks.sources.schemas import LOAD_TIME
+from ratedbooks.sources.tables import read_stored
 from ratedbooks.sources.warehouse import Source
 
 SERIES = ["entityid", "financialid"]
@@ -54,12 +56,63 @@ def _missing_years() -> Column:
     return F.array_except(years_in_span(), "years")
 
 
+def missing_years(spans: DataFrame) -> DataFrame:
+    """A row for each year, ``dates``, that lies in one of the :func:`year_spans` but is absent."""
+    return spans.select(*SERIES, F.explode(_missing_years()).alias("dates"))
+
+
 def missing_fiscal_years(
+    spark: SparkSession,
+    source: Source,
+    params: RunParameters = STANDARD_RUN,
+    report: str | None = None,
+) -> DataFrame:
+    """The years between a borrower's first and last reported year that have no report row.
+
+    Given the name or folder of a stored detail ``report``, it checks that and reads no source.
+    """
+    if report:
+        return missing_years(year_spans(read_stored(spark, report)))
+    return missing_years(reported_year_spans(Report.open(spark, source, params)))
+
+
+def ratings_behind_filings(
     spark: SparkSession, source: Source, params: RunParameters = STANDARD_RUN
 ) -> DataFrame:
-    """The years between a borrower's first and last reported year that have no report row."""
-    spans = reported_year_spans(Report.open(spark, source, params))
-    return spans.select(*SERIES, F.explode(_missing_years()).alias("dates"))
+    """The reported borrowers who have filed a later annual statement than their rating used."""
+    report = Report.open(spark, source, params)
+    statements, year = narrow_to(report.warehouse["statement_version"]), F.col("statementyear")
+    reported = (
+        report.annual()
+        .where(is_fiscal_year(year))
+        .groupBy(*SERIES, "approveddate", "cutoff")
+        .agg(F.max(year).alias("reported_year"))
+    )
+    first_loads = statements.groupBy("pkid_").agg(F.min(LOAD_TIME).alias("filed_at"))
+    # A borrower's list has one entry per four-digit year, however many statements it has filed.
+    filings = (
+        annual_only(newest_versions(statements))
+        .where(is_fiscal_year(year))
+        .join(first_loads, "pkid_")
+        .groupBy(as_integer("entityid").alias("borrower"), year)
+        .agg(F.min("filed_at").alias("filed_at"))
+        .groupBy("borrower")
+        .agg(F.collect_list(F.struct(year, "filed_at")).alias("filings"))
+    )
+    newer = F.filter("filings", lambda filing: filing["statementyear"] > F.col("reported_year"))
+    first_filed_at = F.array_min("newer.filed_at")
+    return (
+        lookup(reported.withColumn("borrower", as_integer("entityid")), filings, ["borrower"])
+        .withColumn("newer", newer)
+        .where(F.size("newer") > 0)
+        .select(
+            *reported.columns,
+            F.array_max("newer.statementyear").alias("newest_year"),
+            F.size("newer").cast("bigint").alias("newer_years"),
+            first_filed_at.alias("first_filed_at"),
+            (first_filed_at <= F.col("cutoff")).eqNullSafe(True).alias("known_at_rating"),
+        )
+    )
 
 
 def fiscal_year_coverage(
