@@ -13,7 +13,7 @@ from ratedbooks.functions.dates import each_day
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans.layouts import EXPORT_SCHEMA, export_layout
 from ratedbooks.plans.report import Report
-from ratedbooks.sources.scratch import target_or_new
+from ratedbooks.sources.scratch import scratch_scope, target_or_new
 from ratedbooks.sources.sinks import no_rows
 from ratedbooks.sources.tables import ROWS, StoredTable
 from ratedbooks.sources.warehouse import Source, Warehouse, open_warehouse
@@ -56,6 +56,7 @@ class ExportHistory:
         for start in range(0, len(missing), per_pass):
             self.rebuild(warehouse, missing[start : start + per_pass])
 
+    @scratch_scope()
     def rebuild(self, warehouse: Warehouse, run_dates: list[date]) -> None:
         """Build the dates in one pass, replacing their rows and no others."""
         detail = Report(warehouse, self._params, run_dates).detail(keep=["run_date"])

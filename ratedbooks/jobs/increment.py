@@ -3,27 +3,33 @@
 The unit of work is the borrower, since a statement's capital change depends on its neighbours.
 Borrowers are not quite independent either: a record id is reported once, so those whose statements
 share one compete for it. An update therefore spreads to them, but no further.
+
+Each step first narrows a source to the ids in question, so only their rows are ever shuffled.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratedbooks.functions.context import financial_set
 from ratedbooks.functions.ids import as_integer
-from ratedbooks.operators.joins import join_null_safe, lookup
+from ratedbooks.operators.joins import broadcast_if_small, join_null_safe, lookup
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans.ledger import STATEMENT, statement_loads
 from ratedbooks.plans.ratings import eligible_ratings
 from ratedbooks.plans.report import Report
 from ratedbooks.plans.statements import narrow_to, versions_as_of
 from ratedbooks.sources.schemas import HISTORY_FEEDS, LOAD_TIME
-from ratedbooks.sources.scratch import materialize, target_or_new
+from ratedbooks.sources.scratch import materialize, scratch_scope, target_or_new
 from ratedbooks.sources.tables import StoredTable
 from ratedbooks.sources.warehouse import Source, Warehouse, open_warehouse
 
+# The load time at which the increment of the standard run begins.
+STANDARD_INCREMENT = datetime(2022, 7, 1)
+
 
 def split_at(warehouse: Warehouse, since: datetime) -> tuple[Warehouse, Warehouse]:
     """The warehouse before ``since``, and the increment: history rows loaded from then on."""
@@ -36,22 +42,31 @@ def split_at(warehouse: Warehouse, since: datetime) -> tuple[Warehouse, Warehous
     return before, increment
 
 
-def touched_borrowers(report: Report, increment: Warehouse) -> DataFrame:
+def touched_borrowers(
+    warehouse: Warehouse, increment: Warehouse, params: RunParameters
+) -> DataFrame:
     """Borrowers with a new eligible rating, or with new rows that their chosen rating can see."""
-    perimeter = report.perimeter
-    first_loads = (
+    borrower = as_integer("entityid").alias("borrower")
+    statements = narrow_to(increment["statement_version"])
+    first_loads = materialize(
         statement_loads(increment["balance_line"])
         .groupBy(*STATEMENT)
         .agg(F.min(LOAD_TIME).alias("first_load"))
     )
-    by_rating = eligible_ratings(increment["rating_scenario"], report.params)
-    by_statement = versions_as_of(narrow_to(increment["statement_version"]), perimeter)
+    sets = _stored_ids(first_loads.select("financialid"))
+    ratings = eligible_ratings(warehouse["rating_scenario"], params)
+    on_those_sets = rows_having(ratings, financial_set(F.col("financialcontext")), sets)
+    candidates = _stored_ids(on_those_sets.select(borrower).union(statements.select(borrower)))
+    their_ratings = rows_having(warehouse["rating_scenario"], borrower, candidates)
+    perimeter = Report(warehouse.with_tables(rating_scenario=their_ratings), params).perimeter
+
+    by_rating = eligible_ratings(increment["rating_scenario"], params)
+    by_statement = versions_as_of(statements, perimeter)
     by_ledger = lookup(perimeter, first_loads, STATEMENT).where(
         F.col("first_load") < F.col("cutoff")
     )
-    borrower = as_integer("entityid").alias("borrower")
     touched = by_rating.select(borrower).union(by_statement.select(borrower))
-    return touched.union(by_ledger.select(borrower)).dropna().distinct()
+    return _stored_ids(touched.union(by_ledger.select(borrower)))
 
 
 def apply_increment(
@@ -59,9 +74,11 @@ def apply_increment(
     warehouse: Warehouse,
     increment: Warehouse,
     params: RunParameters = STANDARD_RUN,
-) -> None:
+) -> DataFrame:
     """Insert, update and delete the rows of a stored detail report that the increment affects.
 
+    Returns the ids, as integers, of the borrowers whose rows were replaced.
+
     Args:
         warehouse: The complete sources, which already hold the increment.
         increment: The new ratings, statement versions and ledger lines. Applying them again, or
@@ -70,33 +87,39 @@ def apply_increment(
     """
     notes = table.notes()
     params.check_continues(notes.get("run"))
-    whole = Report(warehouse, params)
     borrower = as_integer("entityid").alias("borrower")
-    records = materialize(warehouse["statement_version"].select(borrower, "pkid_").distinct())
-    touched = materialize(touched_borrowers(whole, increment))
-    replaced = _with_competitors(touched, records)
+    records = warehouse["statement_version"].select(borrower, "pkid_")
+    replaced = _with_competitors(touched_borrowers(warehouse, increment, params), records)
     # Deciding who reports a record takes all who compete for it, although their rows stay.
     consulted = _with_competitors(replaced, records)
 
-    sets = _having(whole.perimeter, "entityid", replaced).select("financialid").distinct()
-    relevant = warehouse.with_tables(
-        balance_line=_having(warehouse["balance_line"], "financialid", sets),
-        **{
-            name: _having(warehouse[name], "entityid", consulted)
-            for name in ("rating_scenario", "statement_version", "entity_version")
-        },
-    )
-    rows = _having(Report(relevant, params).detail(), "entityid", replaced)
-    outdated = _having(table.read(), "entityid", replaced).select("entityid").distinct()
-    table.upsert(rows, outdated, notes)
+    relevant = {
+        name: rows_having(warehouse[name], borrower, consulted)
+        for name in ("rating_scenario", "statement_version", "entity_version")
+    }
+    eligible = eligible_ratings(warehouse["rating_scenario"], params)
+    their_ratings = rows_having(eligible, borrower, replaced)
+    sets = _stored_ids(their_ratings.select(financial_set(F.col("financialcontext"))))
+    # A plain cast is cheap and lets no valid id slip; the report vets the few that it lets through.
+    lines = rows_having(warehouse["balance_line"], F.col("financialid").try_cast("bigint"), sets)
+    report = Report(warehouse.with_tables(balance_line=materialize(lines), **relevant), params)
+    outdated = rows_having(table.read(), borrower, replaced).select("entityid").distinct()
+    table.upsert(rows_having(report.detail(), borrower, replaced), outdated, notes)
+    return replaced
+
 
+def rows_having(rows: DataFrame, key: Column, ids: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is among the distinct values of a one-column frame."""
+    return lookup(rows.withColumn("_id", key), ids.toDF("_id"), ["_id"], "left_semi").drop("_id")
 
+
+@scratch_scope()
 def upsert_report_increment(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
     params: RunParameters = STANDARD_RUN,
-    since: datetime = datetime(2022, 7, 1),
+    since: datetime = STANDARD_INCREMENT,
 ) -> DataFrame:
     """Apply everything loaded from ``since`` on to the stored detail report, and return its rows.
 
@@ -113,12 +136,13 @@ def upsert_report_increment(
 
 def _with_competitors(borrowers: DataFrame, records: DataFrame) -> DataFrame:
     """The borrowers and all others who have a statement under one of their record ids."""
-    theirs = records.join(borrowers, "borrower", "left_semi").select("pkid_").distinct()
-    competitors = join_null_safe(records, theirs, ["pkid_"], "left_semi").select("borrower")
-    return materialize(borrowers.union(competitors).dropna().distinct())
+    theirs = rows_having(records, F.col("borrower"), borrowers).select("pkid_").distinct()
+    competitors = join_null_safe(
+        records, broadcast_if_small(materialize(theirs)), ["pkid_"], "left_semi"
+    )
+    return _stored_ids(borrowers.union(competitors.select("borrower")))
 
 
-def _having(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """The rows whose text id reads as one of the distinct integers in a one-column frame."""
-    keyed = rows.withColumn("_id", as_integer(column))
-    return lookup(keyed, ids.toDF("_id"), ["_id"], "left_semi").drop("_id")
+def _stored_ids(ids: DataFrame) -> DataFrame:
+    """The distinct values of a one-column frame, marked for broadcast if they are few."""
+    return broadcast_if_small(materialize(ids.toDF("id").dropna().distinct()))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from ratedbooks.plans import ledger
 from ratedbooks.sources.schemas import LOAD_TIME
-from ratedbooks.sources.scratch import materialize, target_or_new
+from ratedbooks.sources.scratch import materialize, scratch_scope, target_or_new
 from ratedbooks.sources.tables import StoredTable
 from ratedbooks.sources.warehouse import Source, open_warehouse
 
 
+@scratch_scope()
 def merge_history(table: StoredTable, history: DataFrame) -> None:
     """Replace each statement that is behind the history by the lines of its current version.
 

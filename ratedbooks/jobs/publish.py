@@ -10,8 +10,8 @@ from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans.layouts import COMPACT_ORDER, EXPORT_ORDER, export_layout
 from ratedbooks.plans.ratings import has_integer_ids
 from ratedbooks.plans.report import Report
-from ratedbooks.sources.scratch import target_or_new
-from ratedbooks.sources.sinks import deliver_files, keep_for_session, sort_ascending
+from ratedbooks.sources.scratch import materialize_result, scratch_scope, target_or_new
+from ratedbooks.sources.sinks import deliver_files, sort_ascending
 from ratedbooks.sources.tables import StoredTable
 from ratedbooks.sources.warehouse import Source
 
@@ -30,6 +30,7 @@ class ExportTargets:
         return cls(f"{folder}/detail", f"{folder}/export", f"{folder}/files")
 
 
+@scratch_scope()
 def report_detail(
     spark: SparkSession,
     source: Source,
@@ -70,5 +71,6 @@ def report_compact(
     name: str = "compact_report",
 ) -> DataFrame:
     """Keep the 45-column report under ``name`` for this session; return it in delivery order."""
-    compact = keep_for_session(Report.open(spark, source, params).compact(), name)
+    compact = materialize_result(spark, Report.open(spark, source, params).compact)
+    compact.createOrReplaceTempView(name)
     return sort_ascending(compact, COMPACT_ORDER)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from ratedbooks.sources.files import fingerprint
 from ratedbooks.sources.schemas import REPORT_SOURCES
 from ratedbooks.sources.scratch import target_or_new
 from ratedbooks.sources.tables import StoredTable
-from ratedbooks.sources.warehouse import Source, open_warehouse
+from ratedbooks.sources.warehouse import Source, open_warehouse, table_path
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +27,21 @@ SUMMARY_SCHEMA = "stage string, stage_no int, row_count bigint, reused boolean"
 
 
 class StagedReport:
-    """Runs the report stage by stage. Each is a table under ``target`` that later stages read."""
+    """Runs the report stage by stage. Each is a table under ``target`` that later stages read.
+
+    Whether the sources have changed is told from their files. For sources without files, such as a
+    JDBC schema, give a ``source_version`` that changes with them; else nothing is ever reused.
+    """
 
     def __init__(
-        self, spark: SparkSession, source: Source, target: str, params: RunParameters = STANDARD_RUN
+        self,
+        spark: SparkSession,
+        source: Source,
+        target: str,
+        params: RunParameters = STANDARD_RUN,
+        source_version: str | None = None,
     ) -> None:
+        self._source_version = source_version
         self._spark = spark
         self._warehouse = open_warehouse(spark, source)
         self._target = target
@@ -53,13 +64,13 @@ class StagedReport:
     def run(self, until: str | None = None) -> DataFrame:
         """Complete all stages, or those up to ``until``, and return one summary row for each.
 
-        A stage is reused only if it was committed with the same parameters, from unchanged source
-        files, and after the present version of the stage before it.
+        A stage is reused only if it was committed with the same parameters, from unchanged
+        sources, and after the present version of the stage before it.
         """
         names = list(self._stages)
         if until is not None:
             names = names[: names.index(until) + 1]
-        made_from = self._fingerprint()
+        made_from = f"{self._params.describe()} {self._source_version or self._fingerprint()}"
         summary = []
         for number, stage in enumerate(names, start=1):
             table = self._table(stage)
@@ -76,8 +87,11 @@ class StagedReport:
         return StoredTable(self._spark, f"{self._target}/{stage}")
 
     def _fingerprint(self) -> str:
-        paths = [path for table in REPORT_SOURCES for path in self._warehouse[table].inputFiles()]
-        return f"{self._params.describe()} {fingerprint(self._spark, paths)}"
+        folder, hashes = self._warehouse.folder, []
+        for table in REPORT_SOURCES:
+            paths = [table_path(folder, table)] if folder else self._warehouse[table].inputFiles()
+            hashes.append(fingerprint(self._spark, paths))
+        return uuid4().hex if None in hashes else str(hashes)
 
     def _perimeter(self) -> DataFrame:
         return self.read("statement_perimeter").distinct()
