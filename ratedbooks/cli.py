@@ -11,11 +11,14 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from ratedbooks.history.statements import statement_validity_history
+from ratedbooks.jobs.archive import LedgerArchive
 from ratedbooks.jobs.backfill import ExportHistory, backfill_run_dates
-from ratedbooks.jobs.increment import upsert_report_increment
+from ratedbooks.jobs.increment import split_at, upsert_report_increment
 from ratedbooks.jobs.latest_balances import merge_latest_balances
 from ratedbooks.jobs.publish import ExportTargets, report_detail, report_export
 from ratedbooks.jobs.refresh import DEFAULT_VIEW, refresh_report
+from ratedbooks.jobs.serve import DETAIL_NAME, EXPORT_NAME, ServedReport
+from ratedbooks.jobs.sign_off import sign_off
 from ratedbooks.jobs.staged import StagedReport
 from ratedbooks.jobs.validate import load_and_validate_sources
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
@@ -26,7 +29,7 @@ from ratedbooks.sources.tables import StoredTable
 from ratedbooks.sources.warehouse import Warehouse
 from ratedbooks.streaming.alerts import RestatementAlerts
 from ratedbooks.streaming.current import CurrentStatements, LatestRatings
-from ratedbooks.streaming.feeds import landing_feeds
+from ratedbooks.streaming.feeds import LandingFeeds
 from ratedbooks.streaming.ledger import CurrentMetrics, LedgerIngest
 from ratedbooks.streaming.monitor import LoadMonitor
 
@@ -80,7 +83,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> int:
 
 def _staged(spark: SparkSession, args: Namespace) -> None:
     """Run or resume the report as stored stages."""
-    staged = StagedReport(spark, _warehouse(spark, args), args.target, _params(args))
+    warehouse = _warehouse(spark, args)
+    staged = StagedReport(spark, warehouse, args.target, _params(args), args.source_version)
     staged.run(args.until).show(truncate=False)
 
 
@@ -98,6 +102,30 @@ def _increment(spark: SparkSession, args: Namespace) -> None:
     upsert_report_increment(spark, _warehouse(spark, args), args.target, _params(args), args.since)
 
 
+def _serve(spark: SparkSession, args: Namespace) -> None:
+    """Publish detail and export under fixed names, or update them, and show control totals."""
+    served = ServedReport(spark, args.target, args.detail_name, args.export_name, _params(args))
+    warehouse = _warehouse(spark, args)
+    if args.since:
+        served.update(warehouse, split_at(warehouse, args.since)[1])
+    else:
+        served.publish(warehouse)
+    served.control_totals().orderBy("layout", "fnc_year").show(100, truncate=False)
+
+
+def _sign_off(spark: SparkSession, args: Namespace) -> int:
+    """Run the closing checks on a stored detail report; fail unless every borrower passes."""
+    verdicts = sign_off(spark, args.report, _warehouse(spark, args), args.target, args.null_on_zero)
+    failed = verdicts.where("NOT passed")
+    failed.show(truncate=False)
+    return 0 if failed.isEmpty() else 1
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Split the ledger history into a working table and an archive."""
+    LedgerArchive(spark, args.target).rebuild(_warehouse(spark, args))
+
+
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Load the sources into typed tables and quarantines."""
     counts = load_and_validate_sources(spark, _warehouse(spark, args), args.target)
@@ -116,7 +144,7 @@ def _validity_history(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from files that land in one folder per source table."""
-    feeds = landing_feeds(spark, args.landing, args.files_per_batch)
+    feeds = LandingFeeds(spark, args.landing, args.files_per_batch)
     STREAM_JOBS[args.job](spark, args).start(feeds, args.interval).awaitTermination()
 
 
@@ -169,11 +197,20 @@ def _parser() -> ArgumentParser:
     add("export", _export, *report, _format_option)
     refresh = add("refresh", _refresh, _target_option, _run_date_option, _rule_options)
     refresh.add_argument("--view", default=DEFAULT_VIEW, help="name of the published view")
-    add("staged", _staged, *report).add_argument("--until", metavar="STAGE", help="last stage")
+    staged = add("staged", _staged, *report)
+    staged.add_argument("--until", metavar="STAGE", help="last stage")
+    staged.add_argument("--source-version", help="names the state of sources that have no files")
     backfill = add("backfill", _backfill, _target_option, _rule_options)
     backfill.add_argument("--rebuild", nargs="+", type=date.fromisoformat, metavar="DATE")
     increment = add("increment", _increment, *report)
     increment.add_argument("--since", required=True, type=datetime.fromisoformat, help="load time")
+    serve = add("serve", _serve, *report)
+    serve.add_argument("--detail-name", default=DETAIL_NAME)
+    serve.add_argument("--export-name", default=EXPORT_NAME)
+    serve.add_argument("--since", type=datetime.fromisoformat, help="only apply rows loaded since")
+    closing = add("sign-off", _sign_off, _target_option, _rule_options)
+    closing.add_argument("--report", required=True, help="name or folder of the detail report")
+    add("archive", _archive, _target_option)
     add("validate", _validate, _target_option)
     add("merge-balances", _merge_balances, _target_option)
     add("validity-history", _validity_history, _target_option)

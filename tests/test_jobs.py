@@ -13,15 +13,24 @@ from pyspark.sql import functions as F
 
 from ratedbooks import STANDARD_RUN, Warehouse
 from ratedbooks.crosscheck import sql_for
+from ratedbooks.inspection.outputs import sort_report
 from ratedbooks.jobs import refresh
-from ratedbooks.jobs.backfill import ExportHistory
-from ratedbooks.jobs.increment import upsert_report_increment
+from ratedbooks.jobs.archive import LedgerArchive
+from ratedbooks.jobs.backfill import ExportHistory, backfill_run_dates
+from ratedbooks.jobs.increment import STANDARD_INCREMENT, apply_increment, upsert_report_increment
 from ratedbooks.jobs.latest_balances import merge_latest_balances
-from ratedbooks.jobs.publish import ExportTargets, report_compact, report_export
+from ratedbooks.jobs.publish import ExportTargets, report_compact, report_detail, report_export
+from ratedbooks.jobs.serve import serve_report_by_name
+from ratedbooks.jobs.sign_off import sign_off
 from ratedbooks.jobs.staged import StagedReport
-from ratedbooks.jobs.validate import load_source
+from ratedbooks.jobs.validate import load_and_validate_sources, load_source
 from ratedbooks.plans.statements import CAPITAL
+from ratedbooks.quality.lookups import lookup_report_rows
+from ratedbooks.quality.years import missing_fiscal_years
 from ratedbooks.session import changed_settings
+from ratedbooks.sources.files import list_names
+from ratedbooks.sources.schemas import HISTORY_FEEDS, LOAD_TIME, REPORT_SOURCES, SchemaError
+from ratedbooks.sources.scratch import shared_folder
 from ratedbooks.sources.tables import StoredTable
 from tests.support import (
     assert_matches_sql,
@@ -30,8 +39,11 @@ from tests.support import (
     line,
     merged,
     rating,
+    read_warehouse,
     run_sql,
+    shuffled_bytes,
     statement,
+    write_table,
     write_warehouse,
 )
 from tests.worked_example import WORKED_EXAMPLE
@@ -109,8 +121,8 @@ def test_a_failed_refresh_leaves_the_earlier_report(
             raise OSError("the catalog is down")
         create_view(table, name, columns, part)
 
-    create_view = refresh.create_view
-    monkeypatch.setattr(refresh, "create_view", refuse_new_marker)
+    create_view = StoredTable.create_view
+    monkeypatch.setattr(StoredTable, "create_view", refuse_new_marker)
     assert call(example, LATE) is False
     assert served() == early
 
@@ -144,6 +156,104 @@ def test_a_stage_is_not_reused_once_a_source_file_has_changed(spark, tmp_path):
     assert first_stage(WORKED_EXAMPLE) == (2, False)
 
 
+def test_sources_without_files_are_reused_only_under_the_same_version(spark, example, tmp_path):
+    stored = Warehouse.from_folder(spark, example)
+    ratings = stored["rating_scenario"]
+    in_memory = stored.with_tables(
+        rating_scenario=spark.createDataFrame(ratings.toArrow(), ratings.schema)
+    )
+
+    def reused(version: str | None) -> bool:
+        staged = StagedReport(spark, in_memory, str(tmp_path), source_version=version)
+        return staged.run("latest_approved_rating").first().reused
+
+    versions = [None, None, "monday", "monday", "tuesday"]
+    assert list(map(reused, versions)) == [False, False, False, True, False]
+
+
+@pytest.mark.parametrize("job", [report_detail, load_and_validate_sources])
+def test_a_job_commits_nothing_if_one_ledger_file_lacks_a_column(spark, tmp_path, job):
+    for table in REPORT_SOURCES:
+        write_table(tmp_path / f"{table}.parquet" / "1.parquet", table, WORKED_EXAMPLE[table])
+    bad_file = tmp_path / "balance_line.parquet" / "2.parquet"
+    write_table(
+        bad_file, "balance_line", WORKED_EXAMPLE["balance_line"], without=["originrounding"]
+    )
+    with pytest.raises(SchemaError, match="originrounding is missing"):
+        job(spark, str(tmp_path), str(tmp_path / "target"))
+    assert not (tmp_path / "target").exists()
+
+
+def test_a_finished_job_is_in_order_and_leaves_no_scratch_table(spark, data_dir, tmp_path):
+    before = set(list_names(spark, shared_folder(spark)))
+    rows = sort_report(spark, str(data_dir / "sf0.001"), str(tmp_path)).collect()
+    keys = [(row.entityid2, row.publish_date) for row in rows]
+    assert keys and keys == delivery_order(keys)
+    assert set(list_names(spark, shared_folder(spark))) == before
+
+
+def test_names_show_the_report_before_and_after_an_increment(spark, data_dir, tmp_path):
+    source, tables = str(data_dir / "sf0.001"), read_warehouse(data_dir / "sf0.001")
+    for name in HISTORY_FEEDS:
+        tables[name] = [
+            r for r in tables[name] if (r[LOAD_TIME] or datetime.min) < STANDARD_INCREMENT
+        ]
+    states = {"initial": write_warehouse(tmp_path / "earlier", tables), "updated": source}
+    expected = [
+        (state, *row)
+        for state, folder in states.items()
+        for row in run_sql(folder, sql_for("control_totals")).fetchall()
+    ]
+    totals = serve_report_by_name(
+        spark, source, str(tmp_path / "served"), "our_detail", "our_export"
+    )
+    assert bag(totals) == bag(expected)
+    assert_matches_sql(spark.newSession().table("our_detail"), source, "report_detail")
+    assert_matches_sql(spark.newSession().table("our_export"), source, "report_export")
+
+    # This folder has none of the report's four sources.
+    bare = tmp_path / "bare"
+    for name in ("review_request", "entity_mirror"):
+        write_table(bare / f"{name}.parquet", name, tables[name])
+    for check in (missing_fiscal_years, lookup_report_rows):
+        assert_matches_sql(check(spark, str(bare), report="our_detail"), source, check.__name__)
+    verdicts = sign_off(
+        spark, str(tmp_path / "served" / "detail"), str(bare), str(tmp_path / "findings")
+    )
+    assert_matches_sql(verdicts, source, "sign_off_stored_report")
+
+
+def test_archiving_loses_no_line_and_changes_no_report(spark, data_dir, tmp_path):
+    source = str(data_dir / "sf0.001")
+    warehouse, archive = Warehouse.from_folder(spark, source), LedgerArchive(spark, str(tmp_path))
+    for _ in range(2):
+        archive.rebuild(warehouse)
+    assert not archive.archived().isEmpty()
+    assert bag(archive.working()) + bag(archive.archived()) == bag(warehouse["balance_line"])
+    slimmer = warehouse.with_tables(balance_line=archive.working())
+    assert_matches_sql(backfill_run_dates(spark, slimmer), source, "backfill_run_dates")
+
+
+def test_a_small_increment_shuffles_a_small_part_of_the_sources(spark, data_dir, tmp_path):
+    warehouse = Warehouse.from_folder(spark, str(data_dir / "sf0.1"))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        at_start = shuffled_bytes(spark)
+        stored = report_detail(spark, warehouse, str(tmp_path))
+        after_full_run = shuffled_bytes(spark)
+        # The lowest set is a group's and holds a tenth of the ledger; the highest is ordinary.
+        chosen = stored.orderBy(F.desc("financialid")).first()
+        increment = warehouse.with_tables(
+            **{
+                table: warehouse[table].where(F.col(column) == str(chosen[column]))
+                for table, column in zip(HISTORY_FEEDS, ("entityid", "financialid", "entityid"))
+            }
+        )
+        table = StoredTable(spark, str(tmp_path))
+        assert not apply_increment(table, warehouse, increment).isEmpty()
+        assert shuffled_bytes(spark) - after_full_run < (after_full_run - at_start) / 100
+    assert bag(table.read()) == bag(stored)
+
+
 def test_backfill_completes_missing_dates_and_rebuilds_one_alone(spark, example, tmp_path):
     def content(rows):
         return bag(rows.select("reference_date", "afm"))

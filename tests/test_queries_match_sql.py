@@ -8,7 +8,15 @@ import pytest
 
 from ratedbooks.crosscheck import has_sql, sql_for
 from ratedbooks.queries import all_queries
-from tests.support import bag, dtypes, merged, read_warehouse, run_sql, write_warehouse
+from tests.support import (
+    bag,
+    dtypes,
+    executed_plans,
+    merged,
+    read_warehouse,
+    run_sql,
+    write_warehouse,
+)
 from tests.tangled import tangled_tables
 
 QUERIES = all_queries()
@@ -27,8 +35,10 @@ def outcomes(request, spark, source):
     """The selected queries, run a few at a time because each keeps only one core busy."""
 
     def run(name):
-        result = QUERIES[name](spark.newSession(), source)
-        return result, result.collect()
+        with executed_plans(spark) as plans:
+            result = QUERIES[name](spark.newSession(), source)
+            rows = result.collect()
+        return result, rows, "".join(plans)
 
     selected = [
         item.callspec.params["name"]
@@ -41,19 +51,18 @@ def outcomes(request, spark, source):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_sql(name, outcomes, source, capsys):
-    result, rows = outcomes[name].result()
+def test_query_matches_its_sql(name, outcomes, source):
+    result, rows, plans = outcomes[name].result()
     expected = run_sql(source, sql_for(name))
 
     assert rows, "the test data must give the query something to return"
     assert result.dtypes == dtypes(expected)
     assert bag(rows) == bag(expected.fetchall())
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+    assert "Physical Plan" in plans
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plans] == []
 
 
-def test_only_estimates_and_models_lack_sql():
+def test_only_estimates_models_and_results_over_two_states_lack_sql():
     assert {name for name in QUERIES if not has_sql(name)} == {
         "approx_heavy_financial_sets",
         "approx_ledger_cardinality",
@@ -61,5 +70,6 @@ def test_only_estimates_and_models_lack_sql():
         "impute_missing_ebitda",
         "next_year_loss_model",
         "peer_clusters",
+        "serve_report_by_name",
         "statement_anomaly_scores",
     }
