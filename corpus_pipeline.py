@@ -42,11 +42,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw whole documents, each up to three times, until the sources have their weights.
 
-    A null source is a source of its own, and a document without words is never drawn.
+    The rows come shard by shard, each shuffled. A null source is a source of its own, and a
+    document without words is never drawn.
     """
     rows = boxed(docs, source=F.col("source"), size=word_count(text_or_empty()), lot=row_hash(docs))
     recipe = Recipe(SOURCE_WEIGHTS, whole_documents=True)
-    return mix(rows, F.col("size"), recipe, identity=["lot"]).rows.select("row.*")
+    draws = mix(rows, F.col("size"), recipe, identity=["lot"]).rows
+    return draws.sortWithinPartitions("shard", "position").select("row.*")
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
