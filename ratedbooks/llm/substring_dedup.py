@@ -2,7 +2,8 @@
 
 Seeds are word k-mers. Each occurrence of a seed is joined with its first one in the corpus, so a
 passage in n documents makes n pairs and not n squared. Where enough seeds point at one source, the
-two texts meet; their matches are chained, and the chains are aligned word by word.
+two texts meet; their matches are chained, and the chains are aligned word by word. Long texts take
+part as overlapping segments, so an anthology does not travel whole to each text that it quotes.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +22,17 @@ from ratedbooks.llm.arrays import Lists, offsets_of, ranges, run_starts
 from ratedbooks.llm.census import Block, list_documents, map_counted_blocks
 from ratedbooks.llm.chaining import Alignment, Match, align_chain, collinear_chains
 from ratedbooks.llm.columns import SPACE, boxed, doc_id, sha256, spaced_words, text_or_empty
-from ratedbooks.llm.words import in_portions, shingle_hashes, word_hashes
+from ratedbooks.llm.words import hashed, in_portions, shingle_hashes, split_words, word_hashes
 from ratedbooks.operators.joins import lookup
 from ratedbooks.sources.scratch import materialize
 
+# A new segment of a text begins after this many words.
+SEGMENT_WORDS = 2048
+
 _ALIGNMENT = pa.struct(dict.fromkeys(Alignment._fields, pa.int32()))
 _ALIGNMENTS = "array<struct<start: int, end: int, source_start: int, source_end: int, edits: int>>"
 _SUSPECTS = (
-    "digest binary, node long, first_id long, text string, n_words int, "
+    "digest binary, node long, first_id long, copies long, n_words int, segment int, text string, "
     "short_seeds array<long>, long_seeds array<long>"
 )
 
@@ -67,17 +72,38 @@ def remove_repeated_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> D
         map_counted_blocks(
             docs,
             list_documents(docs),
-            lambda texts: _winnow(word_hashes(texts), seeding)[0],
+            lambda texts: _winnow(_Segments(texts, seeding).hashes, seeding)[0],
             partial(_suspects, seeding=seeding),
             _SUSPECTS,
         )
     )
     pairs = materialize(_pairs(suspects, seeding))
     passages = materialize(_passages(pairs, suspects, seeding))
-    verdicts = suspects.join(passages, "node", "left")
+    texts = suspects.where("segment = 0").join(passages, "node", "left")
+    verdicts = texts.where("passages IS NOT NULL OR copies > 1")
     return _cut(docs, materialize(verdicts.select("digest", "first_id", "n_words", "passages")))
 
 
+class _Segments:
+    """The segments of some texts; they overlap by two passages, so that none is cut short."""
+
+    def __init__(self, texts: pa.Array, seeding: Seeding) -> None:
+        self._words, offsets = split_words(texts)
+        self.text_lengths, overlap = np.diff(offsets), 2 * seeding.min_words
+        counts = np.maximum(1, -((overlap - self.text_lengths) // SEGMENT_WORDS))
+        self.owners = np.repeat(np.arange(len(counts)), counts)
+        self.numbers = ranges(np.zeros_like(counts), counts)
+        starts = offsets[self.owners] + self.numbers * SEGMENT_WORDS
+        lengths = np.minimum(offsets[self.owners + 1] - starts, SEGMENT_WORDS + overlap)
+        self._places = ranges(starts, lengths)
+        self.hashes = Lists(hashed(self._words)[self._places], offsets_of(lengths))
+
+    def texts(self) -> pa.Array:
+        """The words of each segment, joined by spaces."""
+        words = self._words.take(self._places).cast(pa.string())
+        return pc.binary_join(pa.ListArray.from_arrays(self.hashes.offsets, words), " ")
+
+
 def _winnow(words: Lists, seeding: Seeding) -> tuple[Lists, np.ndarray]:
     """The short seeds of each text that can hold a passage, and their places among all words."""
     kmers, window = shingle_hashes(words, seeding.seed_words), seeding.window
@@ -96,8 +122,9 @@ def _winnow(words: Lists, seeding: Seeding) -> tuple[Lists, np.ndarray]:
 
 
 def _suspects(block: Block, seeding: Seeding) -> pa.Table:
-    """The texts that have copies or may share a passage, with the seeds that they may share."""
-    words = word_hashes(block.texts["text"].combine_chunks())
+    """The segments that have copies or may share a passage, with the seeds they may share."""
+    segments = _Segments(block.texts["text"].combine_chunks(), seeding)
+    words = segments.hashes
     is_shared = block.counts.values > 1
     unique = _winnow(words, seeding)[1][~is_shared]
     unique_before = offsets_of(np.bincount(unique, minlength=len(words.values) + seeding.min_words))
@@ -111,31 +138,38 @@ def _suspects(block: Block, seeding: Seeding) -> pa.Table:
     long_seeds = stretches.where(may_repeat & np.repeat(is_long, stretches.lengths()))
     short_seeds = block.keys.where(is_shared)
 
+    of_text = ("digest", "node", "first_id", "copies")
     table = pa.table(
         {
-            **{name: block.texts[name] for name in ("digest", "node", "first_id", "text")},
-            "n_words": words.lengths().astype(np.int32),
+            **{name: block.texts[name].take(segments.owners) for name in of_text},
+            "n_words": segments.text_lengths[segments.owners].astype(np.int32),
+            "segment": segments.numbers.astype(np.int32),
+            "text": segments.texts(),
             "short_seeds": short_seeds.as_longs(),
             "long_seeds": long_seeds.as_longs(),
         }
     )
     has_seeds = (short_seeds.lengths() >= seeding.min_seeds) | (long_seeds.lengths() > 0)
-    return table.filter(has_seeds | is_long & (block.texts["copies"].to_numpy() > 1))
+    return table.filter(has_seeds | is_long & (table["copies"].to_numpy() > 1))
+
+
+def _segment_key() -> Column:
+    return F.xxhash64("node", "segment")
 
 
 def _pairs(suspects: DataFrame, seeding: Seeding) -> DataFrame:
-    """Each ``node`` with the earlier texts, ``source``, that first hold enough of its seeds."""
-    rank = F.coalesce("first_id", F.lit(2**63 - 1)).alias("rank")
+    """Each ``target`` segment with each earlier ``source`` that first holds enough of its seeds."""
+    holder = _segment_key().alias("target"), F.coalesce("first_id", F.lit(2**63 - 1)).alias("rank")
     short, long = (
-        suspects.select("node", rank, F.explode(seeds).alias("seed"), F.lit(votes).alias("votes"))
+        suspects.select(*holder, F.explode(seeds).alias("seed"), F.lit(votes).alias("votes"))
         for seeds, votes in (("short_seeds", 1), ("long_seeds", seeding.min_seeds))
     )
     seeds = short.union(long)
     firsts = seeds.groupBy("seed").agg(
-        F.min("rank").alias("first_rank"), F.min_by("node", "rank").alias("source")
+        F.min("rank").alias("first_rank"), F.min_by("target", "rank").alias("source")
     )
     later = lookup(seeds, firsts, ["seed"]).where(F.col("rank") > F.col("first_rank"))
-    pairs = later.groupBy("node", "source").agg(F.sum("votes").alias("votes"))
+    pairs = later.groupBy("target", "source").agg(F.sum("votes").alias("votes"))
     return pairs.where(F.col("votes") >= seeding.min_seeds).drop("votes")
 
 
@@ -151,16 +185,26 @@ def _passages(pairs: DataFrame, suspects: DataFrame, seeding: Seeding) -> DataFr
                 for text, source in enumerate(originals.indices.to_numpy())
             ]
             column = pa.array(found, pa.list_(_ALIGNMENT))
-            yield batch.select(["node", "source_doc_id"]).append_column("alignments", column)
-
-    sources = suspects.select("node", "first_id", "text").toDF(
-        "source", "source_doc_id", "original"
+            yield batch.drop_columns(["text", "original"]).append_column("alignments", column)
+
+    offset = F.col("segment") * SEGMENT_WORDS
+    targets = suspects.select(_segment_key().alias("target"), "node", offset.alias("at"), "text")
+    sources = suspects.select(
+        _segment_key().alias("source"),
+        F.col("first_id").alias("source_doc_id"),
+        offset.alias("source_at"),
+        F.col("text").alias("original"),
     )
     # The source is joined last, so that a much copied one is not shuffled once for each copy.
-    texts = lookup(lookup(pairs, suspects.select("node", "text"), ["node"]), sources, ["source"])
-    aligned = texts.mapInArrow(align, f"node long, source_doc_id long, alignments {_ALIGNMENTS}")
-    passages = aligned.select("node", "source_doc_id", F.inline("alignments"))
-    passage = F.struct(*Alignment._fields, "source_doc_id")
+    met = lookup(lookup(pairs, targets, ["target"]), sources, ["source"])
+    schema = f"{met.drop('text', 'original').schema.toDDL()}, alignments {_ALIGNMENTS}"
+    passages = met.mapInArrow(align, schema).select("*", F.inline("alignments"))
+    in_whole_texts = (
+        (F.col(f"{side}at") + F.col(f"{side}{edge}")).alias(f"{side}{edge}")
+        for side in ("", "source_")
+        for edge in ("start", "end")
+    )
+    passage = F.struct(*in_whole_texts, "edits", "source_doc_id")
     return passages.groupBy("node").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
 
 
@@ -183,9 +227,8 @@ def shared_passages(words: np.ndarray, source: np.ndarray, seeding: Seeding) ->
 def _matches(words: np.ndarray, source: np.ndarray, width: int) -> Iterator[Match]:
     """Join each k-mer with its first place in the source, and unite neighbours on a diagonal."""
     kmers, source_kmers = (
-        shingle_hashes(
-            Lists(side, offsets_of([len(side)])), width
-        ).values for side in (words, source)
+        shingle_hashes(Lists(side, offsets_of([len(side)])), width).values
+        for side in (words, source)
     )
     distinct, first = np.unique(source_kmers, return_index=True)
     nearest = np.searchsorted(distinct[:-1], kmers)

@@ -41,13 +41,18 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, offsets_of(is_word)[lists.offsets.to_numpy()]
 
 
-def word_hashes(texts: pa.Array) -> Lists:
-    """For each text, 64-bit hashes of its words."""
-    words, offsets = split_words(texts)
+def hashed(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
     coded = words.dictionary_encode()
     distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return Lists(hashes[coded.indices.to_numpy()], offsets)
+    return hashes[coded.indices.to_numpy()]
+
+
+def word_hashes(texts: pa.Array) -> Lists:
+    """For each text, the hashes of its words."""
+    words, offsets = split_words(texts)
+    return Lists(hashed(words), offsets)
 
 
 def shingle_hashes(words: Lists, width: int) -> Lists:

@@ -27,7 +27,9 @@ def edit_distance(left: list, right: list) -> int:
     return row[-1]
 
 
-def test_verbatim_repeats_are_cut_as_by_brute_force(spark):
+@pytest.mark.parametrize("segment_words", [64, 2048])
+def test_verbatim_repeats_are_cut_as_by_brute_force(spark, monkeypatch, segment_words):
+    monkeypatch.setattr("ratedbooks.llm.substring_dedup.SEGMENT_WORDS", segment_words)
     random = Random(3)
     shared = [prose(random, size) for size in (12, 40, 49, 50, 51, 57, 90, 400)]
     texts = [
