@@ -26,6 +26,9 @@ from ratedbooks.sources.scratch import materialize, materialize_result
 # Templates are broadcast if all hosts together have at most this many tokens; else pages move.
 BROADCAST_TOKENS = 1_000_000
 
+# What holds on this share of the pages holds for the host, since some page always deviates.
+NEARLY_ALL = 0.9
+
 # A slot with less than this share of the article's novelty holds the likes of rotating adverts.
 STALE_SHARE = 0.25
 
@@ -35,7 +38,9 @@ PROMINENCE = 3
 _OCCURRENCE = pa.struct(
     {"token": pa.int64(), "is_first": pa.bool_(), "slot": pa.int64(), "size": pa.int32()}
 )
-_ORDER = pa.struct({"host": pa.int64(), "class": pa.int64(), "order": pa.list_(pa.int64())})
+_ORDER = pa.struct(
+    {"host": pa.int64(), "class": pa.int64(), "order": pa.list_(pa.int64()), "pages": pa.int64()}
+)
 
 
 class Part(NamedTuple):
@@ -77,8 +82,9 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     """The template of each ``host``: every ``token`` of a valid class, with its :class:`Part`.
 
     A class needs ``min_pages`` pages and ``min_share`` of its host's, which bounds a template by a
-    few times the size of a page. It also needs a tag: text that recurs with no markup of its own is
-    something that articles share. All pages count, and no host is gathered in one task.
+    few times the size of a page. Unless it is on nearly all pages it also needs a tag: text that
+    recurs with no markup of its own is something that articles share. All pages count, and no host
+    is gathered in one task.
     """
 
     def deduce() -> DataFrame:
@@ -162,34 +168,38 @@ def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) ->
     frequent = lookup(common, hosts, ["host"]).where(F.col("pages") >= min_share * F.col("of_host"))
 
     same_vector = Window.partitionBy("host", "pages", "uses", "vector")
+    is_everywhere = F.col("pages") >= NEARLY_ALL * F.col("of_host")
     classes = frequent.join(slots, ["host", "token"], "left").select(
         "host",
         "token",
         F.min("token").over(same_vector).alias("class"),
-        F.some(F.isnull("slot")).over(same_vector).alias("has_tag"),
+        (F.some(F.isnull("slot")).over(same_vector) | is_everywhere).alias("is_layout"),
         (F.col("uses") > F.col("pages")).alias("repeats"),
         (F.zeroifnull("distinct") / F.col("uses")).alias("weight"),
         F.zeroifnull(F.try_divide("distinct", "total")).alias("novelty"),
     )
-    return classes.where("has_tag")
+    return classes.where("is_layout")
 
 
 def _valid_classes(outlines: DataFrame, classes: DataFrame) -> DataFrame:
-    """The classes that have one and the same order, properly nested, on all their pages."""
+    """The classes that have one and the same order, properly nested, on nearly all their pages."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = set()
+            seen: Counter[tuple] = Counter()
             for host, tokens, entries in zip(batch["host"], batch["tokens"], batch["entries"]):
                 class_of = {entry["token"]: entry["class"] for entry in entries.as_py()}
                 orders = class_orders(tokens.as_py(), class_of)
                 seen.update((host.as_py(), *found) for found in orders.items())
-            yield pa.RecordBatch.from_struct_array(pa.array(seen, _ORDER))
+            rows = [(*order, pages) for order, pages in seen.items()]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, _ORDER))
 
     sequences = outlines.select("host", F.col("occurrences.token").alias("tokens"))
     pages = lookup(sequences, _by_host(classes, ["token", "class"]), ["host"])
-    orders = pages.mapInArrow(check, "host long, class long, order array<long>")
-    is_valid = F.every(F.col("order").isNotNull()) & (F.min("order") == F.max("order"))
+    found = pages.mapInArrow(check, "host long, class long, order array<long>, pages long")
+    orders = found.groupBy("host", "class", "order").agg(F.sum("pages").alias("pages"))
+    agreeing = F.max(F.when(F.col("order").isNotNull(), F.col("pages")))
+    is_valid = agreeing >= NEARLY_ALL * F.sum("pages")
     return orders.groupBy("host", "class").agg(is_valid.alias("is_valid")).where("is_valid")
 
 

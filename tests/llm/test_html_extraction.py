@@ -68,6 +68,14 @@ def test_templates_tell_articles_from_what_surrounds_them(spark, monkeypatch, br
     assert_extracted(spark, [page for host in LAYOUTS for page in site(host, 40)])
 
 
+def test_a_few_deviant_pages_do_not_undo_a_template(spark):
+    *usual, (url, markup, text), (other_url, other_markup, other_text) = site("semantic", 40)
+    footer = f"<footer>{NOTICE}</footer>"
+    reordered = url, footer + markup.replace(footer, ""), text
+    without_notice = other_url, other_markup.replace(f"<p>{NOTICE}</p>", ""), other_text
+    assert_extracted(spark, [*usual, reordered, without_notice])
+
+
 def test_copies_of_an_article_are_not_taken_for_the_template(spark):
     others = site("nameless", 20)
     lines = [prose(Random(n), 30) for n in range(6)]
