@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratedbooks.llm.arrays import Lists, offsets_of, overlaps, scramble
-from ratedbooks.llm.links import classify, link_in_tiles
+from ratedbooks.llm.links import classify, link_cliques, link_in_tiles
 from ratedbooks.operators.joins import lookup
 from ratedbooks.sources.scratch import materialize
 
-# A leaf with more vectors is cut into cells of this mean size, and every two cells are compared.
+# A leaf with more vectors is crowded, and is cut into cells of this mean size.
 CELL_VECTORS = 1024
 
 # Vectors descend the trees in portions of this many components.
@@ -42,21 +42,21 @@ class Forest:
 
     @classmethod
     def sized_for(
-        cls,
-        vectors: int,
-        threshold: float,
-        recall: float = 0.995,
-        leaf_size: int = 384,
-        spill: float = 0.1,
+        cls, vectors: int, threshold: float, recall: float = 0.995, leaf_size: int = 512
     ) -> Forest:
-        """The smallest forest that finds a pair right at the threshold with chance ``recall``."""
-        depth = math.ceil(math.log(max(1, vectors / leaf_size), 2 / (1 + spill)))
-        missed = 1 - (1 - _chance_of_parting(threshold, _margin(spill))) ** depth
-        return cls(math.ceil(math.log(1 - recall, missed)) if missed else 1, depth, spill)
+        """The forest with the fewest entries that finds a pair at the threshold with ``recall``."""
+
+        def with_spill(spill: float) -> Forest:
+            depth = math.ceil(math.log(max(1, vectors / leaf_size), 2 / (1 + spill)))
+            missed = 1 - (1 - _chance_of_parting(threshold, _margin(spill))) ** depth
+            return cls(math.ceil(math.log(1 - recall, missed)) if missed else 1, depth, spill)
+
+        forests = (with_spill(percent / 100) for percent in range(2, 11))
+        return min(forests, key=lambda forest: forest.trees * (1 + forest.spill) ** forest.depth)
 
     def leaves(self, vectors: np.ndarray) -> Lists:
         """For each row, the numbers of the leaves that it reaches in all trees."""
-        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        units = _units(vectors)
         count, dimensions = units.shape
         forest = scramble(np.array([self.seed << 32 | dimensions], np.uint64))
         rows = np.repeat(np.arange(count), self.trees)
@@ -99,8 +99,11 @@ def embedding_classes(
         )
     )
     forest = forest or Forest.sized_for(nodes.count(), threshold)
-    visits = _visits(materialize(_with_leaves(nodes.drop("digest"), forest)))
-    links = link_in_tiles(visits, partial(_first_met_and_close, threshold=threshold))
+    planted = materialize(_with_leaves(nodes.drop("digest"), forest))
+    cliques = materialize(_cliques(planted, threshold))
+    visits = _visits(planted.join(cliques.drop("copies"), "node", "left"))
+    compared = link_in_tiles(visits, partial(_first_met_and_close, threshold=threshold))
+    links = compared.union(link_cliques(cliques))
 
     members = lookup(rows.drop("embedding"), nodes.drop("embedding"), ["digest"], "left")
     return classify(members.drop("digest"), links).select(
@@ -140,6 +143,10 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(vectors, -exponents)
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _with_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,18 +161,58 @@ def _with_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
     return nodes.mapInArrow(descend, f"{nodes.schema.toDDL()}, leaves array<long>")
 
 
+def _cliques(planted: DataFrame, threshold: float) -> DataFrame:
+    """The ``clique`` of each node that is close to the pivot of one of its crowded leaves."""
+    least_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
+
+    def is_close(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
+        lengths, close = vectors.value_lengths().to_numpy(), np.zeros(len(vectors), bool)
+        for alike in (lengths == length for length in np.unique(lengths)):
+            left, right = (_units(_matrix(side.filter(alike))) for side in (vectors, pivots))
+            close[alike] = (left * right).sum(axis=1) >= least_cosine
+        return pa.array(close)
+
+    entries = planted.withColumn("leaf", F.explode("leaves"))
+    leaves = entries.groupBy("leaf").agg(F.count("*").alias("size"), F.min("node").alias("node"))
+    pivots = planted.join(materialize(leaves.where(F.col("size") > CELL_VECTORS)), "node").select(
+        "leaf", F.col("node").alias("pivot"), F.col("embedding").alias("of_pivot")
+    )
+    close = lookup(entries, pivots, ["leaf"]).where(
+        F.arrow_udf(is_close, "boolean")("embedding", "of_pivot")
+    )
+    return close.groupBy("node", "copies").agg(F.min("pivot").alias("clique"))
+
+
 def _visits(planted: DataFrame) -> DataFrame:
-    """Each vector in its ``cell`` of each of its leaves, once for every cell of that leaf."""
+    """Each vector in its ``cell`` of each of its leaves, once for every cell it must meet there.
+
+    The largest clique of a crowded leaf has the last cells to itself, and those do not meet.
+    """
     entries = planted.withColumn("leaf", F.explode("leaves"))
-    cells = F.ceil(F.count("*") / CELL_VECTORS).alias("cells")
-    crowded = materialize(entries.groupBy("leaf").agg(cells).where("cells > 1"))
-    sized = lookup(entries, crowded, ["leaf"], "left").fillna(1, "cells")
-    return sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1))).select(
+    parts = entries.groupBy("leaf", "clique").agg(F.count("*").alias("size"))
+    of_clique = F.when(F.col("clique").isNotNull(), F.col("size"))
+    in_largest = F.zeroifnull(F.max(of_clique))
+    leaves = parts.groupBy("leaf").agg(
+        F.sum("size").alias("total"),
+        F.max_by("clique", of_clique).alias("largest"),
+        F.ceil(in_largest / CELL_VECTORS).alias("own_cells"),
+        F.ceil((F.sum("size") - in_largest) / CELL_VECTORS).alias("mixed_cells"),
+    )
+    crowded = materialize(leaves.where(F.col("total") > CELL_VECTORS))
+    sized = lookup(entries, crowded, ["leaf"], "left").fillna({"own_cells": 0, "mixed_cells": 1})
+
+    is_apart, own, mixed = F.col("clique") == F.col("largest"), sized.own_cells, sized.mixed_cells
+    lot = F.xxhash64("node")
+    cell = F.when(is_apart, mixed + F.pmod(lot, own)).otherwise(F.pmod(lot, mixed))
+    to_meet = F.when(is_apart, mixed).otherwise(mixed + own)
+    others = F.when(to_meet > 0, F.sequence(F.lit(0), to_meet - 1))
+    return sized.withColumn("other", F.explode(others)).select(
         "node",
         "copies",
+        "clique",
         "embedding",
         F.filter("leaves", lambda leaf: leaf < F.col("leaf")).alias("earlier_leaves"),
-        F.xxhash64("leaf", F.pmod(F.xxhash64("node"), F.col("cells"))).alias("cell"),
+        F.xxhash64("leaf", cell).alias("cell"),
         F.xxhash64("leaf", "other").alias("other_cell"),
     )
 

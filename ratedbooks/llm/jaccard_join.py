@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from ratedbooks.llm.arrays import Lists, overlaps, run_starts
 from ratedbooks.llm.census import Block, list_documents, map_counted_blocks
 from ratedbooks.llm.columns import keep_chosen, sha256, text_or_empty
-from ratedbooks.llm.links import classify, link_in_tiles
+from ratedbooks.llm.links import classify, link_cliques, link_in_tiles
 from ratedbooks.llm.words import shingle_hashes, word_hashes
+from ratedbooks.operators.compare import unseen_rows
 from ratedbooks.operators.joins import lookup, spread_join
 from ratedbooks.sources.scratch import materialize
 
@@ -39,7 +40,7 @@ CELL_SHINGLES = 1 << 18
 
 _TEXT_SCHEMA = (
     "digest binary, node long, copies long, n_shingles long, "
-    "family long, shingles array<long>, signatures array<long>"
+    "typicality double, family long, shingles array<long>, signatures array<long>"
 )
 
 
@@ -62,8 +63,9 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float =
     shingles_of = partial(_shingle_sets, width=shingle_words)
     sign = partial(_sign, threshold=ratio)
     texts = materialize(map_counted_blocks(docs, listing, shingles_of, sign, _TEXT_SCHEMA))
-    visits = _visits(texts.where(F.col("family").isNotNull()))
-    links = link_in_tiles(visits, partial(_similar, threshold=ratio))
+    placed = materialize(_in_cells(texts.where(F.col("family").isNotNull()), ratio))
+    compared = link_in_tiles(_visits(placed), partial(_similar, threshold=ratio))
+    links = compared.union(link_cliques(placed))
 
     members = lookup(listing, texts.select("digest", "node", "copies", "n_shingles"), ["digest"])
     members = members.withColumns(
@@ -144,16 +146,18 @@ def _sign(block: Block, threshold: Fraction) -> pa.Table:
     sizes = block.keys.lengths()
     shared = block.counts.where(block.counts.values > 1).lengths()
     is_candidate = (shared > 0) & (shared * threshold.denominator >= sizes * threshold.numerator)
-    families = np.zeros(len(sizes), np.uint64)
+    families, typicality = np.zeros(len(sizes), np.uint64), np.zeros(len(sizes))
     sets, signed = [None] * len(sizes), [None] * len(sizes)
     for text in np.flatnonzero(is_candidate):
         shingles = block.keys[text]
         signatures, families[text] = prefix_signatures(shingles, block.counts[text], threshold)
         sets[text], signed[text] = shingles.view(np.int64), signatures.view(np.int64)
+        typicality[text] = np.log(block.counts[text], dtype=float).mean()
     return pa.table(
         {
             **{name: block.texts[name] for name in ("digest", "node", "copies")},
             "n_shingles": sizes,
+            "typicality": typicality,
             "family": pa.array(families.view(np.int64), mask=~is_candidate),
             "shingles": pa.array(sets, pa.list_(pa.int64())),
             "signatures": pa.array(signed, pa.list_(pa.int64())),
@@ -161,20 +165,46 @@ def _sign(block: Block, threshold: Fraction) -> pa.Table:
     )
 
 
-def _visits(candidates: DataFrame) -> DataFrame:
-    """Each candidate in its ``cell``, once for every cell that shares a signature with that one."""
+def _in_cells(candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    """Cut each family into cells; a crowded one first forms a clique around its most typical text.
+
+    In the join on signatures, a clique is one ``party``, and so is each other cell.
+    """
     load = F.greatest(F.count("*") / CELL_TEXTS, F.sum("n_shingles") / CELL_SHINGLES)
-    crowded = candidates.groupBy("family").agg(F.ceil(load).alias("cells")).where("cells > 1")
-    part = F.pmod(F.xxhash64("digest"), F.coalesce("cells", F.lit(1)))
-    placed = lookup(candidates, materialize(crowded), ["family"], "left").withColumn(
-        "cell", F.xxhash64("family", part)
+    cells = F.ceil(load).alias("cells")
+    crowded = candidates.groupBy("family").agg(cells, F.max_by("node", "typicality").alias("node"))
+    pivots = candidates.join(materialize(crowded.where("cells > 1")), "node", "left_semi").select(
+        "family", F.col("node").alias("pivot"), F.col("shingles").alias("of_pivot")
+    )
+    common = F.size(F.array_intersect("shingles", "of_pivot")).cast("long")
+    sizes, halfway = F.col("n_shingles") + F.size("of_pivot"), (1 + threshold) / 2
+    is_close = common * (halfway.numerator + halfway.denominator) >= sizes * halfway.numerator
+    members = lookup(candidates, pivots, ["family"], "left").select(
+        *candidates.columns, F.when(is_close, F.col("pivot")).alias("clique")
+    )
+
+    groups = members.withColumn("group", F.xxhash64("family", "clique"))
+    large = groups.groupBy("group").agg(cells).where("cells > 1")
+    cell = F.xxhash64("group", F.pmod(F.xxhash64("digest"), F.coalesce("cells", F.lit(1))))
+    return lookup(groups, large, ["group"], "left").withColumns(
+        {"cell": cell, "party": F.nvl2("clique", "group", cell)}
     )
+
+
+def _visits(placed: DataFrame) -> DataFrame:
+    """Each text once for every cell of the parties with which its own shares a signature."""
     postings = materialize(
-        placed.select("cell", F.explode("signatures").alias("signature")).distinct()
+        placed.select("party", F.explode("signatures").alias("signature")).distinct()
+    )
+    meetings = spread_join(postings, postings.toDF("other_party", "signature"), ["signature"])
+    within_cliques = placed.where(F.col("clique").isNotNull()).select("party", "party")
+    neighbours = materialize(
+        unseen_rows(meetings.drop("signature"), within_cliques.toDF("party", "other_party"))
     )
-    meetings = spread_join(postings, postings.toDF("other_cell", "signature"), ["signature"])
-    neighbours = materialize(meetings.select("cell", "other_cell").distinct())
-    return spread_join(placed.select("cell", "node", "copies", "shingles"), neighbours, ["cell"])
+    cells = placed.select("party", "cell").distinct().toDF("other_party", "other_cell")
+    hosts = materialize(spread_join(neighbours, cells, ["other_party"]).drop("other_party"))
+    guests = placed.select("party", "cell", "node", "copies", "clique", "shingles")
+    return spread_join(guests, hosts, ["party"]).drop("party")
 
 
 def _similar(left: pa.Table, right: pa.Table, threshold: Fraction) -> np.ndarray:

@@ -2,6 +2,10 @@
 
 A *node* stands for all ``copies`` of one text or vector. A *tile* compares a bounded set of nodes
 with another, or with itself. However many links it finds, it reports one row per linked node.
+
+The nodes within half the threshold's distance of one pivot are a *clique*: by the triangle
+inequality all of them link with each other. Their links are counted and never compared, so a huge
+group of close copies costs no more than its size.
 """
 
 from __future__ import annotations
@@ -25,15 +29,17 @@ Linked = Callable[[pa.Table, pa.Table], np.ndarray]
 def link_in_tiles(visits: DataFrame, linked: Linked) -> DataFrame:
     """Compare the nodes of each ``cell`` with those of the ``other_cell`` that they visit.
 
-    ``visits`` has those two columns, ``node``, ``copies`` and whatever ``linked`` needs to give the
-    boolean matrix of links between two tables. Visits must be mutual. Returns for each tile and
-    linked ``node`` the smallest node that it reaches there, ``leader``, and its ``n_links``.
+    ``visits`` has those two columns, ``node``, ``copies``, a ``clique`` or null, and whatever
+    ``linked`` needs to give the boolean matrix of links between two tables. Visits must be mutual.
+    Returns for each tile and linked ``node`` the smallest node that it reaches there, ``leader``,
+    and its ``n_links``. Links within a clique are left to :func:`link_cliques`.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
         left = tile.filter(pc.equal(tile["cell"], tile["low"]))
         right = tile.filter(pc.equal(tile["cell"], tile["high"]))
-        matrix = linked(left, right)
+        cliques = left["clique"].fill_null(-1), right["clique"].fill_null(-2)
+        matrix = linked(left, right) & np.not_equal.outer(*cliques)
         with_itself = tile["low"][0] == tile["high"][0]
         return _summary(left, right, np.triu(matrix, 1) if with_itself else matrix)
 
@@ -47,6 +53,15 @@ def link_in_tiles(visits: DataFrame, linked: Linked) -> DataFrame:
     )
 
 
+def link_cliques(nodes: DataFrame) -> DataFrame:
+    """The links within each ``clique``, named by its pivot, as :func:`link_in_tiles` gives them."""
+    members = nodes.select("node", "copies", "clique").dropna()
+    sizes = members.groupBy("clique").agg(F.sum("copies").alias("size"))
+    return lookup(members, sizes, ["clique"]).select(
+        "node", F.col("clique").alias("leader"), (F.col("size") - F.col("copies")).alias("n_links")
+    )
+
+
 def _summary(left: pa.Table, right: pa.Table, matrix: np.ndarray) -> pa.Table:
     rows, columns = np.nonzero(matrix)
     nodes, number = np.unique(np.append(left["node"], right["node"]), return_inverse=True)
@@ -75,7 +90,8 @@ def classify(members: DataFrame, links: DataFrame) -> DataFrame:
     """
     links = materialize(links)
     components = connected_components(links.select("node", "leader").toDF("a", "b"))
-    linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
+    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    linked = counts.join(components, "node")
     placed = materialize(
         lookup(members, linked, ["node"], "left").withColumns(
             {

@@ -10,7 +10,7 @@ import pytest
 from ratedbooks.llm import embedding_dedup
 from ratedbooks.llm.embedding_dedup import Forest, embedding_classes
 from tests.llm.corpus import linked_classes, with_clashing_columns
-from tests.support import bag, frame
+from tests.support import bag, frame, shuffled_bytes
 
 
 def vectors(spark, rows):
@@ -27,11 +27,12 @@ def turned(random: np.random.Generator, units: np.ndarray, cosine: float) -> np.
     return cosine * units + math.sqrt(1 - cosine**2) * aside
 
 
-def test_links_agree_with_brute_force_when_a_third_is_one_cluster(spark, monkeypatch):
+@pytest.mark.parametrize("cosines", [(0.97, 0.97), (0.998, 0.98)])
+def test_links_agree_with_brute_force_when_a_third_is_one_cluster(spark, monkeypatch, cosines):
     monkeypatch.setattr(embedding_dedup, "CELL_VECTORS", 60)
     random = np.random.default_rng(0)
     lone = unit(random.normal(size=(300, 32)))
-    cluster = turned(random, lone[[0] * 300], 0.97)
+    cluster = np.vstack([turned(random, lone[[0] * 150], cosine) for cosine in cosines])
     near, far = turned(random, lone[1:101], 0.951), turned(random, lone[101:201], 0.949)
     units = random.permutation(np.vstack([lone, cluster, near, far, turned(random, near, 0.96)]))
     scaled = units * random.uniform(0.1, 10, (len(units), 1))
@@ -58,6 +59,15 @@ def test_a_forest_reaches_its_recall_right_at_the_threshold(corpus_size):
     assert strangers <= 4000 / corpus_size
 
 
+def test_a_huge_tight_cluster_is_counted_without_being_compared(spark):
+    random, size = np.random.default_rng(2), 60_000
+    cluster = turned(random, unit(np.ones((size, 8))), 0.9999)
+    before = shuffled_bytes(spark)
+    found = embedding_classes(vectors(spark, enumerate(cluster.tolist())))
+    assert found.groupBy("n_links", "component_id").count().collect() == [(size - 1, 0, size)]
+    assert shuffled_bytes(spark) - before < 15 * cluster.nbytes
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [

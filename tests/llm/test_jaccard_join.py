@@ -19,7 +19,7 @@ from tests.llm.corpus import (
     split,
     with_clashing_columns,
 )
-from tests.support import bag
+from tests.support import bag, shuffled_bytes
 
 
 def families_and_boilerplate() -> list[tuple]:
@@ -89,6 +89,14 @@ def test_one_frequent_shingle_makes_no_candidates():
     assert left and not left & right
 
 
+def test_a_huge_group_of_close_copies_is_counted_without_being_compared(spark):
+    page, size = prose(Random(2), 60), 40_000
+    before = shuffled_bytes(spark)
+    found = jaccard_classes(documents(spark, [(n, f"{page} visitor-{n}") for n in range(size)]))
+    assert found.groupBy("n_links", "component_id").count().collect() == [(size - 1, 0, size)]
+    assert shuffled_bytes(spark) - before < 2 * size * len(page)
+
+
 def test_the_smallest_id_of_each_class_stays(spark):
     random = Random(0)
     text = prose(random, 200)
