@@ -114,7 +114,7 @@ def ratio_interest_coverage(spark: SparkSession, source: Source) -> DataFrame:
 def agg_year_span(
     spark: SparkSession, source: Source, params: RunParameters = STANDARD_RUN
 ) -> DataFrame:
-    """The first and last reported fiscal year of each borrower and financial set."""
+    """The first and last reported four-digit fiscal year of each borrower and financial set."""
     spans = reported_year_spans(Report.open(spark, source, params))
     return spans.select(*SERIES, "min_year", "max_year")
 
@@ -122,7 +122,7 @@ def agg_year_span(
 def generate_year_series(
     spark: SparkSession, source: Source, params: RunParameters = STANDARD_RUN
 ) -> DataFrame:
-    """Every year in those spans, which are the years that the report is expected to have."""
+    """Every four-digit year in those spans: the years that the report is expected to have."""
     spans = agg_year_span(spark, source, params)
     return spans.select(*SERIES, F.explode(years_in_span()).alias("dates"))
 

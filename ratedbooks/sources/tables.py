@@ -110,7 +110,10 @@ class StoredTable:
             self._write_commit({**commit, "view": name})
 
     def create_view(self, name: str, columns: Sequence[str] = (), part: str = ROWS) -> None:
-        """Create or replace a catalog view that stays on what a Parquet table holds now."""
+        """Create or replace a catalog view that stays on what the table holds now.
+
+        The table must be unpartitioned Parquet, since a view takes its types from the files.
+        """
         parts = self._last_commit()["parts"]
         names = map(_quoted, columns or StructType.fromJson(parts[part]["schema"]).names)
         query = f"SELECT {', '.join(names)} FROM {self._sql(part, parts[part])} stored"
