@@ -36,6 +36,9 @@ FURNITURE_WORDS = frozenset(
     "subscribe toolbar topbar widget".split()
 )
 
+# Words that make a name describe the layout around an element, as in "has-sidebar".
+QUALIFIERS = frozenset("has no with without".split())
+
 # For elements whose end tag may be left out, the open elements that a new one closes.
 _CLOSES = {
     "li": ("li",),
@@ -217,8 +220,10 @@ def _is_skipped(tag: str, attributes: str) -> bool:
 def _is_marked(tag: str, attributes: dict[str, str]) -> bool:
     if tag in FURNITURE_TAGS or not attributes:
         return tag in FURNITURE_TAGS
-    # The id of a heading is usually made of its own words, and so says nothing about its purpose.
-    telling = ("class", "role") if re.fullmatch("h[1-6]", tag) else ("class", "id", "role")
-    names = " ".join(attributes.get(name, "") for name in telling)
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    return _is_hidden(attributes) or not words.isdisjoint(FURNITURE_WORDS)
+    # A heading's id is usually made of its own words, and its class may well call it a header.
+    is_heading = re.fullmatch("h[1-6]", tag)
+    telling = ("class", "role") if is_heading else ("class", "id", "role")
+    marks = FURNITURE_WORDS - {"header"} if is_heading else FURNITURE_WORDS
+    names = " ".join(attributes.get(attribute, "") for attribute in telling).split()
+    wordings = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
+    return _is_hidden(attributes) or any(w & marks and not w & QUALIFIERS for w in wordings)

@@ -115,6 +115,7 @@ def test_odd_rows(spark):
         ),
         ("<title>T</title><script>a='</p><p>'</script><style>p{}</style><!-- <p>x -->y", ["y"]),
         ("<p title='a>b'>one<br> <br>two<hr>three<a href='", ["one", "two", "three"]),
+        ("<div class='page no-ads'><h2 class=section-header>T</h2>a<p class=myAd>x", ["T", "a"]),
         ("<ul><li>a<li>b<ol><li>c</ol></ul>d</div></p>", ["a", "b", "c", "d"]),
         ("<p>a<svg><text>x</text></svg><span hidden>y</span>b<button>z</p><p>c", ["ab", "c"]),
         (
