@@ -43,7 +43,7 @@ def outcomes(request, spark, source):
     selected = [
         item.callspec.params["name"]
         for item in request.session.items
-        if item.originalname == test_query_matches_its_sql.__name__
+        if item.function is test_query_matches_its_sql
     ]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {name: pool.submit(run, name) for name in selected}
