@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratedbooks.llm.arrays import Lists, offsets_of
@@ -73,11 +73,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     texts = docs.select(text_or_empty().alias("text"))
     words = materialize(_word_counts(texts))
     n_words, n_distinct = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    commonest = (
-        words.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
-        .orderBy(F.desc("count"), "word")
-        .take(training.common_words)
-    )
+    commonest = _commonest(words, training.common_words)
     common = pa.array([word for word, _ in commonest], pa.string())
     counts = [count for _, count in commonest]
 
@@ -136,6 +132,19 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _commonest(words: DataFrame, limit: int) -> list[Row]:
+    """At most ``limit`` words, with all or none of those that are equally frequent.
+
+    The least count is found first; a top-k would send that many rows from every partition.
+    """
+    short = words.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
+    histogram = short.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(limit)
+    fitting = np.cumsum([n_words for _, n_words in histogram]) <= limit
+    if not fitting.any():
+        return []
+    return sorted(short.where(F.col("count") >= histogram[fitting.sum() - 1][0]).collect())
+
+
 def _symbols(texts: pa.Array, common: pa.Array) -> tuple[Lists, pa.Array]:
     """The symbols of each text, and the list of its rare words."""
     words, offsets = split_words(texts)
