@@ -133,13 +133,15 @@ def _matches(
     for word, postings in index.items():
         places = rare[files.values[rare] == word]
         for posting in postings if len(places) else ():
-            for file, start, score in zip(*_intersect(files, places, posting, slack)):
+            for file, start, score in _intersect(files, places, posting, slack):
                 if score >= min_score:
                     matches[file].append((posting.template, posting.label, start, score))
     return [sorted(found, key=lambda match: (match[2], match[0])) for found in matches]
 
 
-def _intersect(files: Lists, places: np.ndarray, posting: _Posting, slack: int):
+def _intersect(
+    files: Lists, places: np.ndarray, posting: _Posting, slack: int
+) -> Iterator[tuple[int, int, float]]:
     """File, start and score for the places of the anchor word that have all key phrases."""
     file = np.searchsorted(files.offsets, places, "right") - 1
     first, end = files.offsets[file, None], files.offsets[file + 1, None]
@@ -156,4 +158,4 @@ def _intersect(files: Lists, places: np.ndarray, posting: _Posting, slack: int):
         verified &= stands[:, slack] if holds_anchor else stands.any(axis=1)
     scores = 1 - ~agrees.any(axis=1) @ posting.shares
     starts = np.maximum(places - posting.anchor - files.offsets[file], 0)
-    return file[verified].tolist(), starts[verified].tolist(), scores[verified].tolist()
+    return zip(*(column[verified].tolist() for column in (file, starts, scores)))

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -130,15 +130,14 @@ def pack(
         rows.withColumn("bucket", bucket), outline.withColumn("bucket", bucket), ["bucket"]
     )
 
-    def of_bucket(values: list[int]):
+    def of_bucket(values: list[int]) -> Column:
         return F.get(F.lit(values).cast("array<long>"), "bucket")
 
+    place, capacity = F.col("start"), of_bucket(capacities)
     return lined_up.select(
         "row.*",
         F.nullif("bucket", F.lit(-1)).alias("bucket"),
         of_bucket(boundaries).alias("padded_length"),
-        (of_bucket(first_batches) + F.floor(F.col("start") / of_bucket(capacities))).alias(
-            "batch_id"
-        ),
-        (F.col("start") % of_bucket(capacities)).alias("slot"),
+        (of_bucket(first_batches) + F.floor(place / capacity)).alias("batch_id"),
+        (place % capacity).alias("slot"),
     )

@@ -7,6 +7,8 @@ shard exact quotas without any block being moved. Everything here is built-in ex
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,6 +106,6 @@ def hypergeometric(total: Column, marked: Column, draws: Column, key: Column) ->
     return F.aggregate(F.sequence(lowest, highest), start, step)["best"]["count"]
 
 
-def _with_value(value: Column, use) -> Column:
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
