@@ -37,15 +37,16 @@ class Recipe:
     to the sources in code point order, null last, and repeats. The mix is ``volume`` times as large
     as the input. A source gives at most ``max_epochs`` times its size, and what it cannot give is
     shared among the others by weight. The document that crosses a source's target counts only up
-    to it, unless ``whole_documents`` rounds it in or out.
+    to it, unless ``whole_documents`` rounds it in or out. A shard has at most
+    ``blocks_per_shard`` blocks, and in a small mix about as many as there are shards.
     """
 
     weights: Weights
     volume: float = 1.0
     max_epochs: int = 3
     whole_documents: bool = False
-    block_size: int = 32_768
-    blocks_per_shard: int = 64
+    block_size: int = 4096
+    blocks_per_shard: int = 1024
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -157,7 +158,8 @@ def _shards_of_blocks(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """The ``shard`` of every ``block`` of every source."""
     quota = F.struct("source_index", F.ceil(F.col("quota") / recipe.block_size).alias("blocks"))
     root = sources.agg(F.sort_array(F.collect_list(quota))["blocks"].alias("quotas"))
-    shards = max(1, math.ceil(sum(root.first()["quotas"]) / recipe.blocks_per_shard))
+    total = sum(root.first()["quotas"])
+    shards = max(1, math.isqrt(total), math.ceil(total / recipe.blocks_per_shard))
     ranges = split_among_shards(root, shards, recipe.seed)
     spread = ranges.repartition(min(shards, shuffle_partitions(sources.sparkSession)))
     blocks = F.sequence("first_block", F.col("first_block") + F.col("n_blocks") - 1)
