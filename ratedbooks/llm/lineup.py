@@ -4,24 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratedbooks.session import shuffle_partitions
 
 
-def line_up(rows: DataFrame, outline: DataFrame, group: Sequence[str]) -> DataFrame:
+def line_up(
+    rows: DataFrame, outline: DataFrame, group: Sequence[str], until: Column | None = None
+) -> DataFrame:
     """Add ``start``: the total ``weight`` of the rows of the group with a lower ``lot``.
 
     ``lot`` is an evenly spread long, so its leading bits cut each group into equal slices. Windows
     see one slice, or a group's slice totals, but never a whole group. The totals are taken from
     ``outline``, a narrow copy of the rows, so that wide rows are read and shuffled only once. The
-    result does not depend on the number of slices. Group columns must not be null.
+    result does not depend on the number of slices. Group columns must not be null. With ``until``,
+    only the rows that start before it are returned, and later slices are not even sorted.
     """
     bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
     in_slice = F.shiftright("lot", 64 - bits)
 
-    def weight_before(window):
+    def weight_before(window: WindowSpec) -> Column:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("weight").over(so_far) - F.col("weight")
 
@@ -29,5 +32,6 @@ def line_up(rows: DataFrame, outline: DataFrame, group: Sequence[str]) -> DataFr
     earlier_slices = weight_before(Window.partitionBy(*group).orderBy("slice"))
     starts = totals.select(*group, "slice", earlier_slices.alias("start"))
     within_slice = weight_before(Window.partitionBy(*group, "slice").orderBy("lot", "weight"))
-    placed = rows.withColumn("slice", in_slice).join(starts, [*group, "slice"])
-    return placed.withColumn("start", F.col("start") + within_slice).drop("slice")
+    is_wanted = F.lit(True) if until is None else F.col("start") < until
+    placed = rows.withColumn("slice", in_slice).join(starts, [*group, "slice"]).where(is_wanted)
+    return placed.withColumn("start", F.col("start") + within_slice).where(is_wanted).drop("slice")

@@ -88,7 +88,8 @@ def mix(docs: DataFrame, size: Column, recipe: Recipe, identity: Sequence[str] =
     sources = materialize(_targets(sizes, recipe))
 
     streams = _in_epochs(rows, sources), _in_epochs(outline, sources)
-    draws = _cut_into_blocks(line_up(*streams, ["source_index", "epoch"]), recipe)
+    still_due = F.col("quota") - F.col("epoch") * F.col("source_size")
+    draws = _cut_into_blocks(line_up(*streams, ["source_index", "epoch"], still_due), recipe)
     dealt = draws.join(_shards_of_blocks(sources, recipe), ["source_index", "block"])
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("lot"), "source_index", "start")
     mixed = dealt.select(
@@ -146,7 +147,7 @@ def _in_epochs(rows: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _cut_into_blocks(lined_up: DataFrame, recipe: Recipe) -> DataFrame:
-    """The rows that begin within their source's quota, each in the block where it begins."""
+    """Add how much of each row is ``taken``, and the ``block`` in which it begins."""
     rows = lined_up.withColumn("start", F.col("epoch") * F.col("source_size") + F.col("start"))
     room, size = F.col("quota") - F.col("start"), F.col("weight")
     taken = F.when(2 * room >= size, size) if recipe.whole_documents else F.least(room, size)
