@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 # In a chain a matched word scores 1, and a word skipped in either sequence costs this.
@@ -113,7 +114,7 @@ def align_chain(chain: Sequence[Match], words: Sequence, source: Sequence) -> It
         )
 
     first, edits = chain[0], 0
-    for last, following in zip(chain, chain[1:]):
+    for last, following in pairwise(chain):
         gap = words[last.end : following.start]
         source_gap = source[last.source_end : following.source_start]
         *reached, gap_edits = extend(gap, source_gap, to_the_end=True)
@@ -133,6 +134,8 @@ def extend(words: Sequence, source: Sequence, to_the_end: bool = False) -> tuple
     With ``to_the_end``, reaching the end of both sequences counts as best.
     """
     best_score, best = 0.0, (0, 0, 0)
+    if not to_the_end and not _may_gain(words, source):
+        return best
     front, edits = {0: 0}, 0
     while front:
         following: dict[int, int] = {}
@@ -151,3 +154,13 @@ def extend(words: Sequence, source: Sequence, to_the_end: bool = False) -> tuple
                         following[diagonal] = max(following.get(diagonal, 0), reach)
         front, edits = following, edits + 1
     return best
+
+
+def _may_gain(words: Sequence, source: Sequence) -> bool:
+    """Whether any alignment can score above zero, which that of unrelated words rarely can.
+
+    A lone match never repays the edit before it, so unless the first words agree, two matches in a
+    row must come before the drop-off is reached.
+    """
+    near, source_near = (side[: 2 * DROP_OFF + 4] for side in (words, source))
+    return near[:1] == source_near[:1] or not set(pairwise(near)).isdisjoint(pairwise(source_near))

@@ -8,9 +8,9 @@ part as overlapping segments, so an anthology does not travel whole to each text
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,8 @@ SEGMENT_WORDS = 2048
 _ALIGNMENT = pa.struct(dict.fromkeys(Alignment._fields, pa.int32()))
 _ALIGNMENTS = "array<struct<start: int, end: int, source_start: int, source_end: int, edits: int>>"
 _SUSPECTS = (
-    "digest binary, node long, first_id long, copies long, n_words int, segment int, text string, "
-    "short_seeds array<long>, long_seeds array<long>"
+    "digest binary, node long, first_id long, copies long, n_words int, segment int, "
+    "short_seeds array<long>, long_seeds array<long>, text string"
 )
 
 
@@ -72,7 +72,7 @@ def remove_repeated_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> D
         map_counted_blocks(
             docs,
             list_documents(docs),
-            lambda texts: _winnow(_Segments(texts, seeding).hashes, seeding)[0],
+            partial(_short_seeds, seeding=seeding),
             partial(_suspects, seeding=seeding),
             _SUSPECTS,
         )
@@ -98,10 +98,25 @@ class _Segments:
         self._places = ranges(starts, lengths)
         self.hashes = Lists(hashed(self._words)[self._places], offsets_of(lengths))
 
-    def texts(self) -> pa.Array:
-        """The words of each segment, joined by spaces."""
-        words = self._words.take(self._places).cast(pa.string())
-        return pc.binary_join(pa.ListArray.from_arrays(self.hashes.offsets, words), " ")
+    def texts(self, wanted: np.ndarray) -> pa.Array:
+        """The words of each wanted segment, joined by spaces."""
+        lengths = self.hashes.lengths()
+        words = self._words.take(self._places[np.repeat(wanted, lengths)]).cast(pa.string())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths[wanted]), words), " ")
+
+
+@dataclass(frozen=True)
+class _ShortSeeds(Lists):
+    """The seeds of each of the ``segments``, with their ``places`` among all words."""
+
+    places: np.ndarray
+    segments: _Segments
+
+
+def _short_seeds(texts: pa.Array, seeding: Seeding) -> _ShortSeeds:
+    segments = _Segments(texts, seeding)
+    seeds, places = _winnow(segments.hashes, seeding)
+    return _ShortSeeds(seeds.values, seeds.offsets, places, segments)
 
 
 def _winnow(words: Lists, seeding: Seeding) -> tuple[Lists, np.ndarray]:
@@ -123,10 +138,10 @@ def _winnow(words: Lists, seeding: Seeding) -> tuple[Lists, np.ndarray]:
 
 def _suspects(block: Block, seeding: Seeding) -> pa.Table:
     """The segments that have copies or may share a passage, with the seeds they may share."""
-    segments = _Segments(block.texts["text"].combine_chunks(), seeding)
+    segments = block.keys.segments
     words = segments.hashes
     is_shared = block.counts.values > 1
-    unique = _winnow(words, seeding)[1][~is_shared]
+    unique = block.keys.places[~is_shared]
     unique_before = offsets_of(np.bincount(unique, minlength=len(words.values) + seeding.min_words))
 
     # A seed whose windows all lie within a repeat is a seed of the other occurrence as well.
@@ -144,13 +159,13 @@ def _suspects(block: Block, seeding: Seeding) -> pa.Table:
             **{name: block.texts[name].take(segments.owners) for name in of_text},
             "n_words": segments.text_lengths[segments.owners].astype(np.int32),
             "segment": segments.numbers.astype(np.int32),
-            "text": segments.texts(),
             "short_seeds": short_seeds.as_longs(),
             "long_seeds": long_seeds.as_longs(),
         }
     )
     has_seeds = (short_seeds.lengths() >= seeding.min_seeds) | (long_seeds.lengths() > 0)
-    return table.filter(has_seeds | is_long & (table["copies"].to_numpy() > 1))
+    is_suspect = has_seeds | is_long & (table["copies"].to_numpy() > 1)
+    return table.filter(is_suspect).append_column("text", segments.texts(is_suspect))
 
 
 def _segment_key() -> Column:
@@ -180,10 +195,7 @@ def _passages(pairs: DataFrame, suspects: DataFrame, seeding: Seeding) -> DataFr
         for batch in in_portions(in_portions(batches), column="original"):
             originals = batch["original"].dictionary_encode()
             texts, sources = word_hashes(batch["text"]), word_hashes(originals.dictionary)
-            found = [
-                list(shared_passages(texts[text], sources[source], seeding))
-                for text, source in enumerate(originals.indices.to_numpy())
-            ]
+            found = shared_passages(texts, sources, originals.indices.to_pylist(), seeding)
             column = pa.array(found, pa.list_(_ALIGNMENT))
             yield batch.drop_columns(["text", "original"]).append_column("alignments", column)
 
@@ -208,37 +220,59 @@ def _passages(pairs: DataFrame, suspects: DataFrame, seeding: Seeding) -> DataFr
     return passages.groupBy("node").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
 
 
-def shared_passages(words: np.ndarray, source: np.ndarray, seeding: Seeding) -> Iterator[Alignment]:
-    """The passages of one sequence of word hashes that another has too."""
+def shared_passages(
+    texts: Lists, sources: Lists, source_of: Sequence[int], seeding: Seeding
+) -> list[list[Alignment]]:
+    """For each sequence of word hashes in ``texts``, the passages that its source has too."""
     widths = seeding.seed_words, seeding.min_words
-    matches = {match for width in widths for match in _matches(words, source, width)}
-    is_covered = np.zeros(len(words), bool)
-    for chain in collinear_chains(matches):
-        if is_covered[chain[0].start : chain[-1].end].all():
-            continue
+    kmers, source_kmers = (
+        {k: shingle_hashes(side, k) for k in widths} for side in (texts, sources)
+    )
+
+    @cache
+    def index(source: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(source_kmers[width][source], return_index=True)
+
+    found = []
+    for text, source in enumerate(source_of):
+        matches: set[Match] = set()
+        for width in widths:
+            matches.update(_matches(kmers[width][text], *index(source, width), width))
+            if sum(match.length for match in matches) < seeding.min_words:
+                break
         # Unlike an array, a memory view is quick both to slice and to index.
-        for found in align_chain(chain, memoryview(words), memoryview(source)):
-            is_long = found.end - found.start - found.edits >= seeding.min_words
-            if is_long and not is_covered[found.start : found.end].all():
-                is_covered[found.start : found.end] = True
-                yield found
+        sides = memoryview(texts[text]), memoryview(sources[source])
+        found.append(list(_long_alignments(matches, *sides, seeding.min_words)))
+    return found
 
 
-def _matches(words: np.ndarray, source: np.ndarray, width: int) -> Iterator[Match]:
-    """Join each k-mer with its first place in the source, and unite neighbours on a diagonal."""
-    kmers, source_kmers = (
-        shingle_hashes(Lists(side, offsets_of([len(side)])), width).values
-        for side in (words, source)
-    )
-    distinct, first = np.unique(source_kmers, return_index=True)
+def _matches(
+    kmers: np.ndarray, distinct: np.ndarray, first: np.ndarray, width: int
+) -> Iterator[Match]:
+    """Join k-mers with the ``first`` places of the source's ``distinct`` ones, as diagonal runs."""
     nearest = np.searchsorted(distinct[:-1], kmers)
     starts = np.flatnonzero(distinct[nearest] == kmers)
     source_starts, steps = first[nearest[starts]], np.arange(len(starts))
-    runs = np.union1d(run_starts(starts - steps), run_starts(source_starts - steps))
-    lengths = np.diff(runs, append=len(starts)) + width - 1
+    runs = run_starts((starts - steps << 32) + source_starts - steps)
+    lengths = np.append(runs[1:], len(starts)) - runs + width - 1
     return map(Match, starts[runs].tolist(), source_starts[runs].tolist(), lengths.tolist())
 
 
+def _long_alignments(
+    matches: set[Match], words: memoryview, source: memoryview, min_words: int
+) -> Iterator[Alignment]:
+    """Align every chain, best first, unless a passage already covers it."""
+    is_covered = np.zeros(len(words), bool)
+    for chain in collinear_chains(matches):
+        if is_covered[chain[0].start : chain[-1].end].all():
+            continue
+        for found in align_chain(chain, words, source):
+            is_long = found.end - found.start - found.edits >= min_words
+            if is_long and not is_covered[found.start : found.end].all():
+                is_covered[found.start : found.end] = True
+                yield found
+
+
 def _cut(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Apply the verdict on each text to its rows; a later copy of a text is one long passage."""
     rows = boxed(

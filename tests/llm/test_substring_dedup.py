@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from ratedbooks.llm.arrays import Lists, offsets_of
 from ratedbooks.llm.chaining import GAP_COST, Match, collinear_chains, extend
 from ratedbooks.llm.substring_dedup import Seeding, remove_repeated_passages, shared_passages
 from tests.llm.corpus import documents, odd_rows, prose, split, with_clashing_columns, words
@@ -104,8 +105,10 @@ def test_a_refrain_in_the_source_does_not_hide_a_later_verbatim_passage():
     random = np.random.default_rng(0)
     lines = random.integers(0, 2**64, (4, 10), np.uint64)
     source = lines[random.integers(0, 4, 200)].ravel()
-    for start in range(0, len(source) - 50, 7):
-        (found,) = shared_passages(source[start : start + 50], source, Seeding())
+    excerpts = [source[start : start + 50] for start in range(0, len(source) - 50, 7)]
+    texts = Lists(np.concatenate(excerpts), offsets_of([50] * len(excerpts)))
+    sources = Lists(source, offsets_of([len(source)]))
+    for (found,) in shared_passages(texts, sources, [0] * len(texts), Seeding()):
         assert (found.start, found.end, found.edits) == (0, 50, 0)
 
 
@@ -138,3 +141,13 @@ def test_a_short_gap_costs_its_edit_distance():
             len(right),
             edit_distance(left, right),
         )
+
+
+def test_skipping_hopeless_extensions_changes_no_alignment(monkeypatch):
+    random, cases = Random(1), []
+    for _ in range(3000):
+        source, share = random.choices(range(500), k=random.randint(0, 90)), random.random()
+        cases.append(([-1 if random.random() < share else word for word in source], source))
+    found = [extend(*case) for case in cases]
+    monkeypatch.setattr("ratedbooks.llm.chaining._may_gain", lambda *sides: True)
+    assert found == [extend(*case) for case in cases]
