@@ -48,13 +48,8 @@ class DigestIndex:
         exactly one. Null and empty texts are equal. Admitting a delivery again, as after a crash,
         adds only what is missing and gives the same answer. No rows give no rows.
         """
-        rows = materialize(
-            docs.select(
-                doc_id(), text_digest().alias(
-                    "digest"
-                ), F.monotonically_increasing_id().alias("row")
-            )
-        )
+        digests = docs.select(doc_id(), text_digest().alias("digest"))
+        rows = materialize(digests.withColumn("row", F.monotonically_increasing_id()))
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))
         groups = materialize(
             rows.groupBy("digest").agg(
