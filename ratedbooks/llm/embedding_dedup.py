@@ -3,7 +3,8 @@
 Each node of a tree splits its vectors by a random hyperplane of its own, and vectors close to the
 plane spill into both children. The planes follow from the nodes' numbers, so nothing is fitted or
 broadcast, and the chance that a close pair shares a leaf is known whatever the data. Vectors are
-compared within leaves, and the verified links are united into components.
+compared within leaves, and the verified links are united into components. The leaves take their
+turns in waves, so the disk that shuffles need does not grow with the number of trees.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratedbooks.llm.arrays import Lists, offsets_of, overlaps, scramble
@@ -27,6 +28,9 @@ from ratedbooks.sources.scratch import materialize
 # A leaf with more vectors is crowded, and is cut into cells of this mean size.
 CELL_VECTORS = 1024
 
+# In one wave, a vector travels to at most this many leaves on average.
+LEAVES_PER_WAVE = 1.5
+
 # Vectors descend the trees in portions of this many components.
 _PORTION_COMPONENTS = 1 << 16
 
@@ -52,7 +56,12 @@ class Forest:
             return cls(math.ceil(math.log(1 - recall, missed)) if missed else 1, depth, spill)
 
         forests = (with_spill(percent / 100) for percent in range(2, 11))
-        return min(forests, key=lambda forest: forest.trees * (1 + forest.spill) ** forest.depth)
+        return min(forests, key=lambda forest: forest.leaves_per_vector)
+
+    @property
+    def leaves_per_vector(self) -> float:
+        """How many leaves a vector reaches on average, in all trees together."""
+        return self.trees * (1 + self.spill) ** self.depth
 
     def leaves(self, vectors: np.ndarray) -> Lists:
         """For each row, the numbers of the leaves that it reaches in all trees."""
@@ -92,20 +101,19 @@ def embedding_classes(
     rows = vectors.select(
         F.col("vec_id").cast("long").alias("id"), F.when(is_usable, digest).alias("digest"), vector
     )
-    distinct = rows.dropna(subset="digest").groupBy("digest")
-    nodes = materialize(
-        distinct.agg(F.first(vector).alias("embedding"), F.count("*").alias("copies")).withColumn(
-            "node", F.monotonically_increasing_id()
-        )
+    usable = rows.dropna(subset="digest")
+    forest = forest or Forest.sized_for(usable.select("digest").distinct().count(), threshold)
+    distinct = usable.groupBy("digest").agg(
+        F.first(vector).alias("embedding"), F.count("*").alias("copies")
     )
-    forest = forest or Forest.sized_for(nodes.count(), threshold)
-    planted = materialize(_with_leaves(nodes.drop("digest"), forest))
-    cliques = materialize(_cliques(planted, threshold))
-    visits = _visits(planted.join(cliques.drop("copies"), "node", "left"))
-    compared = link_in_tiles(visits, partial(_first_met_and_close, threshold=threshold))
-    links = compared.union(link_cliques(cliques))
+    planted = materialize(
+        _with_leaves(distinct, forest).withColumn("node", F.monotonically_increasing_id())
+    )
+    waves = math.ceil(forest.leaves_per_vector / LEAVES_PER_WAVE)
+    links = _links(planted, waves, threshold)
 
-    members = lookup(rows.drop("embedding"), nodes.drop("embedding"), ["digest"], "left")
+    nodes = planted.select("digest", "node", "copies")
+    members = lookup(rows.drop("embedding"), nodes, ["digest"], "left")
     return classify(members.drop("digest"), links).select(
         F.col("id").alias("vec_id"),
         "n_links",
@@ -161,6 +169,25 @@ def _with_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
     return nodes.mapInArrow(descend, f"{nodes.schema.toDDL()}, leaves array<long>")
 
 
+def _links(planted: DataFrame, waves: int, threshold: float) -> DataFrame:
+    """The links within cliques and leaves. A wave's shuffle is freed once its links are stored."""
+    cliques = materialize(_cliques(planted, threshold))
+    entries = _entries(planted.join(cliques.drop("copies"), "node", "left"))
+    crowded = materialize(_crowded_leaves(entries))
+
+    def compare(is_due: Column) -> DataFrame:
+        visits = _visits(entries.where(is_due), crowded.where(is_due))
+        linked = partial(_first_met_and_close, threshold=threshold)
+        return materialize(link_in_tiles(visits, linked))
+
+    found = [compare(F.pmod("leaf", F.lit(waves)) == wave) for wave in range(waves)]
+    return reduce(DataFrame.union, found, link_cliques(cliques))
+
+
+def _entries(planted: DataFrame) -> DataFrame:
+    return planted.withColumn("leaf", F.explode("leaves"))
+
+
 def _cliques(planted: DataFrame, threshold: float) -> DataFrame:
     """The ``clique`` of each node that is close to the pivot of one of its crowded leaves."""
     least_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
@@ -172,23 +199,19 @@ def _cliques(planted: DataFrame, threshold: float) -> DataFrame:
             close[alike] = (left * right).sum(axis=1) >= least_cosine
         return pa.array(close)
 
-    entries = planted.withColumn("leaf", F.explode("leaves"))
+    entries = _entries(planted)
     leaves = entries.groupBy("leaf").agg(F.count("*").alias("size"), F.min("node").alias("node"))
     pivots = planted.join(materialize(leaves.where(F.col("size") > CELL_VECTORS)), "node").select(
         "leaf", F.col("node").alias("pivot"), F.col("embedding").alias("of_pivot")
     )
-    close = lookup(entries, pivots, ["leaf"]).where(
+    close = lookup(entries, materialize(pivots), ["leaf"]).where(
         F.arrow_udf(is_close, "boolean")("embedding", "of_pivot")
     )
     return close.groupBy("node", "copies").agg(F.min("pivot").alias("clique"))
 
 
-def _visits(planted: DataFrame) -> DataFrame:
-    """Each vector in its ``cell`` of each of its leaves, once for every cell it must meet there.
-
-    The largest clique of a crowded leaf has the last cells to itself, and those do not meet.
-    """
-    entries = planted.withColumn("leaf", F.explode("leaves"))
+def _crowded_leaves(entries: DataFrame) -> DataFrame:
+    """Each crowded ``leaf``: its ``largest`` clique, that one's ``own_cells``, and the others."""
     parts = entries.groupBy("leaf", "clique").agg(F.count("*").alias("size"))
     of_clique = F.when(F.col("clique").isNotNull(), F.col("size"))
     in_largest = F.zeroifnull(F.max(of_clique))
@@ -198,7 +221,14 @@ def _visits(planted: DataFrame) -> DataFrame:
         F.ceil(in_largest / CELL_VECTORS).alias("own_cells"),
         F.ceil((F.sum("size") - in_largest) / CELL_VECTORS).alias("mixed_cells"),
     )
-    crowded = materialize(leaves.where(F.col("total") > CELL_VECTORS))
+    return leaves.where(F.col("total") > CELL_VECTORS)
+
+
+def _visits(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each vector in its ``cell`` of each of its leaves, once for every cell it must meet there.
+
+    The largest clique of a crowded leaf has the last cells to itself, and those do not meet.
+    """
     sized = lookup(entries, crowded, ["leaf"], "left").fillna({"own_cells": 0, "mixed_cells": 1})
 
     is_apart, own, mixed = F.col("clique") == F.col("largest"), sized.own_cells, sized.mixed_cells
