@@ -17,7 +17,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratedbooks.llm.arrays import Lists, offsets_of, overlaps, scramble
@@ -172,20 +172,16 @@ def _with_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
 def _links(planted: DataFrame, waves: int, threshold: float) -> DataFrame:
     """The links within cliques and leaves. A wave's shuffle is freed once its links are stored."""
     cliques = materialize(_cliques(planted, threshold))
-    entries = _entries(planted.join(cliques.drop("copies"), "node", "left"))
-    crowded = materialize(_crowded_leaves(entries))
+    members = planted.join(cliques.drop("copies"), "node", "left")
+    crowded = materialize(_crowded_leaves(members.withColumn("leaf", F.explode("leaves"))))
 
-    def compare(is_due: Column) -> DataFrame:
-        visits = _visits(entries.where(is_due), crowded.where(is_due))
+    def compare(wave: int) -> DataFrame:
+        due = F.filter("leaves", lambda leaf: F.pmod(leaf, waves) == wave)
+        visits = _visits(members.withColumn("leaf", F.explode(due)), crowded)
         linked = partial(_first_met_and_close, threshold=threshold)
         return materialize(link_in_tiles(visits, linked))
 
-    found = [compare(F.pmod("leaf", F.lit(waves)) == wave) for wave in range(waves)]
-    return reduce(DataFrame.union, found, link_cliques(cliques))
-
-
-def _entries(planted: DataFrame) -> DataFrame:
-    return planted.withColumn("leaf", F.explode("leaves"))
+    return reduce(DataFrame.unionByName, map(compare, range(waves)), link_cliques(cliques))
 
 
 def _cliques(planted: DataFrame, threshold: float) -> DataFrame:
@@ -199,7 +195,7 @@ def _cliques(planted: DataFrame, threshold: float) -> DataFrame:
             close[alike] = (left * right).sum(axis=1) >= least_cosine
         return pa.array(close)
 
-    entries = _entries(planted)
+    entries = planted.withColumn("leaf", F.explode("leaves"))
     leaves = entries.groupBy("leaf").agg(F.count("*").alias("size"), F.min("node").alias("node"))
     pivots = planted.join(materialize(leaves.where(F.col("size") > CELL_VECTORS)), "node").select(
         "leaf", F.col("node").alias("pivot"), F.col("embedding").alias("of_pivot")
