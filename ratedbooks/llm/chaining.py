@@ -16,6 +16,9 @@ GAP_COST = 0.1
 EDIT_COST = 3
 DROP_OFF = 18
 
+# Unrelated stretches seldom share more pairs of words than this. No result depends on it.
+_CHANCE_PAIRS = 4
+
 
 class Match(NamedTuple):
     """``length`` equal words from ``start`` in the text and ``source_start`` in its source."""
@@ -133,34 +136,47 @@ def extend(words: Sequence, source: Sequence, to_the_end: bool = False) -> tuple
     :data:`DROP_OFF` of the best score, so the cost follows the length of what really is alike.
     With ``to_the_end``, reaching the end of both sequences counts as best.
     """
-    best_score, best = 0.0, (0, 0, 0)
-    if not to_the_end and not _may_gain(words, source):
+    n_words, n_source, equal = len(words), len(source), 0
+    for word, source_word in zip(words, source):
+        if word != source_word:
+            break
+        equal += 1
+    best_score, best = equal, (equal, equal, 0)
+    if not to_the_end and not _may_gain(words[equal:], source[equal:]):
         return best
-    front, edits = {0: 0}, 0
+    front, edits = {0: equal}, 0
     while front:
         following: dict[int, int] = {}
         for shift, used in front.items():
-            limit = min(len(words), len(source) - shift)
-            while used < limit and words[used] == source[used + shift]:
-                used += 1
-            if to_the_end and (used, used + shift) == (len(words), len(source)):
-                return used, used + shift, edits
-            score = used + shift / 2 - EDIT_COST * edits
+            source_used = used + shift
+            while used < n_words and source_used < n_source and words[used] == source[source_used]:
+                used, source_used = used + 1, source_used + 1
+            has_word, has_source = used < n_words, source_used < n_source
+            if to_the_end and not (has_word or has_source):
+                return used, source_used, edits
+            score = (used + source_used) / 2 - EDIT_COST * edits
             if score > best_score:
-                best_score, best = score, (used, used + shift, edits)
-            if score >= best_score - DROP_OFF:
-                for diagonal, reach in (shift - 1, used + 1), (shift, used + 1), (shift + 1, used):
-                    if reach <= min(len(words), len(source) - diagonal):
-                        following[diagonal] = max(following.get(diagonal, 0), reach)
+                best_score, best = score, (used, source_used, edits)
+            elif score < best_score - DROP_OFF:
+                continue
+            # The next edit adds a word, changes one or leaves one of the source's out.
+            if has_word and following.get(shift - 1, -1) <= used:
+                following[shift - 1] = used + 1
+            if has_word and has_source and following.get(shift, -1) <= used:
+                following[shift] = used + 1
+            if has_source and following.get(shift + 1, -1) < used:
+                following[shift + 1] = used
         front, edits = following, edits + 1
     return best
 
 
 def _may_gain(words: Sequence, source: Sequence) -> bool:
-    """Whether any alignment can score above zero, which that of unrelated words rarely can.
+    """Whether an alignment that begins with an edit can score above zero, as few unrelated ones do.
 
-    A lone match never repays the edit before it, so unless the first words agree, two matches in a
-    row must come before the drop-off is reached.
+    After an edit, a lone match loses and two in a row only break even. So three in a row must come
+    before the drop-off, which each such pair delays by three words.
     """
-    near, source_near = (side[: 2 * DROP_OFF + 4] for side in (words, source))
-    return near[:1] == source_near[:1] or not set(pairwise(near)).isdisjoint(pairwise(source_near))
+    reach = 2 * DROP_OFF + 4 + 3 * _CHANCE_PAIRS
+    source_pairs = set(pairwise(source[:reach]))
+    places = [place for place, pair in enumerate(pairwise(words[:reach])) if pair in source_pairs]
+    return len(places) > _CHANCE_PAIRS or any(place + 1 in places for place in places)

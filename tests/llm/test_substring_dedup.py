@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import pairwise, permutations, product
 from random import Random
 
 import numpy as np
@@ -148,6 +148,12 @@ def test_skipping_hopeless_extensions_changes_no_alignment(monkeypatch):
     for _ in range(3000):
         source, share = random.choices(range(500), k=random.randint(0, 90)), random.random()
         cases.append(([-1 if random.random() < share else word for word in source], source))
+    # Lone matches and pairs keep an alignment alive for a long way before it gains.
+    for lone, pairs in product(range(21), range(9)):
+        for runs in permutations(([1] * lone, [2] * pairs)):
+            agrees = [flag for run in (*runs[0], *runs[1], 40) for flag in (False, *[True] * run)]
+            source = list(range(len(agrees)))
+            cases.append(([word if agrees[word] else -1 for word in source], source))
     found = [extend(*case) for case in cases]
     monkeypatch.setattr("ratedbooks.llm.chaining._may_gain", lambda *sides: True)
     assert found == [extend(*case) for case in cases]
