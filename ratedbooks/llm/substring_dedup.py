@@ -1,16 +1,18 @@
 """Finding and removing passages that repeat an earlier document, verbatim or with small edits.
 
-Seeds are word k-mers. Each occurrence of a seed is joined with its first one in the corpus, so a
-passage in n documents makes n pairs and not n squared. Where enough seeds point at one source, the
-two texts meet; their matches are chained, and the chains are aligned word by word. Long texts take
-part as overlapping segments, so an anthology does not travel whole to each text that it quotes.
+Seeds are word k-mers. A text first meets the earliest holders of its seeds, so a passage in n
+documents makes n pairs and not n squared. Seeds that are still uncut then form couples, which a
+stock sentence is too short to hold. The text meets the first holder of each couple, and for what is
+left after that every earlier one. Where two texts meet, their matches are chained, and the chains
+are aligned word by word. Long texts take part as overlapping segments, so an anthology does not
+travel whole to each text that it quotes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, partial, reduce
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratedbooks.llm.arrays import Lists, offsets_of, ranges, run_starts
+from ratedbooks.llm.arrays import Lists, offsets_of, ranges, run_starts, scramble
 from ratedbooks.llm.census import Block, list_documents, map_counted_blocks
-from ratedbooks.llm.chaining import Alignment, Match, align_chain, collinear_chains
+from ratedbooks.llm.chaining import EDIT_COST, Alignment, Match, align_chain, collinear_chains
 from ratedbooks.llm.columns import SPACE, boxed, doc_id, sha256, spaced_words, text_or_empty
 from ratedbooks.llm.words import hashed, in_portions, shingle_hashes, split_words, word_hashes
-from ratedbooks.operators.joins import lookup
-from ratedbooks.sources.scratch import materialize
+from ratedbooks.operators.joins import broadcast_if_small, lookup, restrict, spread_join
+from ratedbooks.sources.scratch import materialize, materialize_result
 
 # A new segment of a text begins after this many words.
 SEGMENT_WORDS = 2048
@@ -33,29 +35,42 @@ _ALIGNMENT = pa.struct(dict.fromkeys(Alignment._fields, pa.int32()))
 _ALIGNMENTS = "array<struct<start: int, end: int, source_start: int, source_end: int, edits: int>>"
 _SUSPECTS = (
     "digest binary, node long, first_id long, copies long, n_words int, segment int, "
-    "short_seeds array<long>, long_seeds array<long>, text string"
+    "seeds array<struct<place: int, key: long>>, text string"
 )
+_MARKED = "target long, rank long, seeds array<struct<place: int, key: long, is_open: boolean>>"
+
+# So many are marked and coupled at a time, which bounds a task's working memory.
+_SEGMENTS_AT_ONCE = 512
+_SEEDS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
 class Seeding:
     """A passage counts if ``min_words`` of its words match.
 
-    Of every ``window`` consecutive k-mers of ``seed_words`` words, the least is a short seed, and
-    ``min_seeds`` of them from one source suggest a passage with edits. Any ``min_words`` words in a
-    row are a long seed, unless a short seed among them is unique in the corpus. So verbatim repeats
+    Every k-mer of ``seed_words`` words is a seed. A passage is aligned with its source, whoever
+    else holds its seeds, if those that the edits spare cover half of ``min_words`` within ``reach``
+    words, extend over ``span`` words and begin at most ``reach - span`` apart. So verbatim repeats
     are found in full and for certain, even if every scrap of them first occurs somewhere else.
     """
 
     min_words: int = 50
     seed_words: int = 8
-    window: int = 8
-    min_seeds: int = 3
 
     def __post_init__(self) -> None:
-        if min(self.window, self.min_seeds) < 1 or not 0 < self.seed_words <= self.min_words:
+        if not 0 < self.seed_words <= self.min_words:
             raise ValueError("All sizes must be positive, and a seed no longer than min_words")
 
+    @property
+    def span(self) -> int:
+        """What is left of the shortest passage when edits spoil a seed at either end."""
+        return max(self.seed_words, self.min_words - 2 * (self.seed_words + 1))
+
+    @property
+    def reach(self) -> int:
+        """The length of the shortest passage at the highest rate of edits, one word in three."""
+        return 3 * self.min_words // 2
+
 
 def remove_repeated_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     """Cut from each text the passages that a document with a smaller id has too.
@@ -72,13 +87,12 @@ def remove_repeated_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> D
         map_counted_blocks(
             docs,
             list_documents(docs),
-            partial(_short_seeds, seeding=seeding),
+            partial(_seeds, seeding=seeding),
             partial(_suspects, seeding=seeding),
             _SUSPECTS,
         )
     )
-    pairs = materialize(_pairs(suspects, seeding))
-    passages = materialize(_passages(pairs, suspects, seeding))
+    passages = materialize_result(docs.sparkSession, partial(_search, suspects, seeding))
     texts = suspects.where("segment = 0").join(passages, "node", "left")
     verdicts = texts.where("passages IS NOT NULL OR copies > 1")
     return _cut(docs, materialize(verdicts.select("digest", "first_id", "n_words", "passages")))
@@ -106,34 +120,35 @@ class _Segments:
 
 
 @dataclass(frozen=True)
-class _ShortSeeds(Lists):
+class _Seeds(Lists):
     """The seeds of each of the ``segments``, with their ``places`` among all words."""
 
     places: np.ndarray
     segments: _Segments
 
 
-def _short_seeds(texts: pa.Array, seeding: Seeding) -> _ShortSeeds:
+def _seeds(texts: pa.Array, seeding: Seeding) -> _Seeds:
     segments = _Segments(texts, seeding)
-    seeds, places = _winnow(segments.hashes, seeding)
-    return _ShortSeeds(seeds.values, seeds.offsets, places, segments)
+    words = segments.hashes
+    kmers = shingle_hashes(words, seeding.seed_words)
+    is_seed = np.repeat(words.lengths() >= seeding.min_words, kmers.lengths())
+    seeds, places = kmers.where(is_seed), ranges(words.offsets[:-1], kmers.lengths())[is_seed]
+    return _Seeds(seeds.values, seeds.offsets, places, segments)
 
 
-def _winnow(words: Lists, seeding: Seeding) -> tuple[Lists, np.ndarray]:
-    """The short seeds of each text that can hold a passage, and their places among all words."""
-    kmers, window = shingle_hashes(words, seeding.seed_words), seeding.window
-    places = ranges(words.offsets[:-1], kmers.lengths())
-    # Windows may overhang a text, but never reach into the next.
-    spaced = places + window * (1 + kmers.owners())
-    padded = np.full(len(words.values) + window * (1 + len(words)), np.iinfo(np.uint64).max)
-    padded[spaced] = kmers.values
+def _lined_up(places: Lists) -> np.ndarray:
+    """The places of all texts on one line, with the texts far apart."""
+    return (places.owners() << 32) + places.values
 
-    def sliding(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return reduce(combine, (values[i : len(values) - window + 1 + i] for i in range(window)))
 
-    is_least = sliding(np.maximum, sliding(np.minimum, padded))[spaced - window + 1] == kmers.values
-    is_seed = is_least & np.repeat(words.lengths() >= seeding.min_words, kmers.lengths())
-    return kmers.where(is_seed), places[is_seed]
+def _may_be_in_passage(places: np.ndarray, seeding: Seeding) -> np.ndarray:
+    """Which seeds lie in a stretch that has enough of them, and widely enough, for a passage."""
+    width = seeding.seed_words
+    ends = np.searchsorted(places, places + seeding.reach - width, "right")
+    seeded = offsets_of(np.minimum(np.diff(places), width))[: len(places)]
+    is_dense = seeded[ends - 1] - seeded + width >= seeding.min_words // 2
+    is_wide = places[ends - 1] - places + width >= seeding.span
+    return np.maximum.accumulate(ends * (is_dense & is_wide)) > np.arange(len(places))
 
 
 def _suspects(block: Block, seeding: Seeding) -> pa.Table:
@@ -141,17 +156,12 @@ def _suspects(block: Block, seeding: Seeding) -> pa.Table:
     segments = block.keys.segments
     words = segments.hashes
     is_shared = block.counts.values > 1
-    unique = block.keys.places[~is_shared]
-    unique_before = offsets_of(np.bincount(unique, minlength=len(words.values) + seeding.min_words))
-
-    # A seed whose windows all lie within a repeat is a seed of the other occurrence as well.
-    stretches = shingle_hashes(words, seeding.min_words)
-    inner = max(0, seeding.min_words - seeding.seed_words + 1 - 2 * (seeding.window - 1))
-    first = ranges(words.offsets[:-1], stretches.lengths()) + (seeding.window - 1) * bool(inner)
-    is_long = words.lengths() >= seeding.min_words
-    may_repeat = unique_before[first + inner] == unique_before[first]
-    long_seeds = stretches.where(may_repeat & np.repeat(is_long, stretches.lengths()))
-    short_seeds = block.keys.where(is_shared)
+    shared = block.keys.where(is_shared)
+    places = Lists(block.keys.places[is_shared] - words.offsets[shared.owners()], shared.offsets)
+    is_kept = _may_be_in_passage(_lined_up(places), seeding)
+    seeds = shared.where(is_kept)
+    fields = places.values[is_kept].astype(np.int32), seeds.values.view(np.int64)
+    placed = pa.StructArray.from_arrays(fields, ["place", "key"])
 
     of_text = ("digest", "node", "first_id", "copies")
     table = pa.table(
@@ -159,12 +169,11 @@ def _suspects(block: Block, seeding: Seeding) -> pa.Table:
             **{name: block.texts[name].take(segments.owners) for name in of_text},
             "n_words": segments.text_lengths[segments.owners].astype(np.int32),
             "segment": segments.numbers.astype(np.int32),
-            "short_seeds": short_seeds.as_longs(),
-            "long_seeds": long_seeds.as_longs(),
+            "seeds": pa.ListArray.from_arrays(seeds.offsets, placed),
         }
     )
-    has_seeds = (short_seeds.lengths() >= seeding.min_seeds) | (long_seeds.lengths() > 0)
-    is_suspect = has_seeds | is_long & (table["copies"].to_numpy() > 1)
+    is_long = words.lengths() >= seeding.min_words
+    is_suspect = (seeds.lengths() > 0) | is_long & (table["copies"].to_numpy() > 1)
     return table.filter(is_suspect).append_column("text", segments.texts(is_suspect))
 
 
@@ -172,24 +181,179 @@ def _segment_key() -> Column:
     return F.xxhash64("node", "segment")
 
 
-def _pairs(suspects: DataFrame, seeding: Seeding) -> DataFrame:
-    """Each ``target`` segment with each earlier ``source`` that first holds enough of its seeds."""
-    holder = _segment_key().alias("target"), F.coalesce("first_id", F.lit(2**63 - 1)).alias("rank")
-    short, long = (
-        suspects.select(*holder, F.explode(seeds).alias("seed"), F.lit(votes).alias("votes"))
-        for seeds, votes in (("short_seeds", 1), ("long_seeds", seeding.min_seeds))
-    )
-    seeds = short.union(long)
-    firsts = seeds.groupBy("seed").agg(
+def _held_seeds(suspects: DataFrame) -> DataFrame:
+    """The ``place`` and ``key`` of each seed, with the ``target`` segment and its ``rank``."""
+    rank = F.coalesce("first_id", F.lit(2**63 - 1))
+    return suspects.select(_segment_key().alias("target"), rank.alias("rank"), F.inline("seeds"))
+
+
+def _search(suspects: DataFrame, seeding: Seeding) -> DataFrame:
+    """The ``passages`` of each ``node`` that has any."""
+    seeds = _held_seeds(suspects)
+    inherited = materialize(_by_target(_with_first_holder(seeds, seeds), "source"))
+    tried = materialize(_voted_pairs(inherited, seeding))
+    found = materialize(_passages(tried, suspects, seeding))
+    held = None
+    for pairs_of in (_first_holders, partial(_all_holders, span=seeding.span)):
+        unsettled = materialize(_unsettled(inherited, suspects, _by_node(found), seeding))
+        if unsettled.isEmpty():
+            break
+        held = materialize(_held_couples(suspects, unsettled, seeding)) if held is None else held
+        pairs = pairs_of(_couples(unsettled, seeding), held)
+        pairs = materialize(pairs.join(tried, ["target", "source"], "left_anti"))
+        if not pairs.isEmpty():
+            found = found.union(materialize(_passages(pairs, suspects, seeding)))
+            tried = tried.union(pairs)
+    return _by_node(found)
+
+
+def _by_node(found: DataFrame) -> DataFrame:
+    return found.groupBy("node").agg(F.sort_array(F.collect_list("passage")).alias("passages"))
+
+
+def _by_target(seeds: DataFrame, detail: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("place", "key", detail)))
+    return seeds.groupBy("target", "rank").agg(in_order.alias("seeds"))
+
+
+def _seed_fields(batch: pa.RecordBatch) -> tuple[Lists, np.ndarray, np.ndarray]:
+    """The places, keys and details that :func:`_by_target` gathered."""
+    fields = batch["seeds"].flatten().flatten()
+    places, keys, details = (field.to_numpy(zero_copy_only=False) for field in fields)
+    return Lists(places, offsets_of(batch["seeds"].value_lengths().to_numpy())), keys, details
+
+
+def _voted_pairs(inherited: DataFrame, seeding: Seeding) -> DataFrame:
+    """Each ``target`` segment with each earlier ``source`` that first holds many of its seeds.
+
+    This only settles the plain cases cheaply; a source with fewer votes is met through couples.
+    """
+    votes = inherited.select("target", F.explode("seeds.source").alias("source"))
+    pairs = votes.groupBy("target", "source").count()
+    return pairs.where(F.col("count") >= seeding.min_words // 4).drop("count")
+
+
+def _with_first_holder(asked: DataFrame, held: DataFrame) -> DataFrame:
+    """The asked rows whose ``key`` an earlier segment holds, with the first one as ``source``."""
+    firsts = held.groupBy("key").agg(
         F.min("rank").alias("first_rank"), F.min_by("target", "rank").alias("source")
     )
-    later = lookup(seeds, firsts, ["seed"]).where(F.col("rank") > F.col("first_rank"))
-    pairs = later.groupBy("target", "source").agg(F.sum("votes").alias("votes"))
-    return pairs.where(F.col("votes") >= seeding.min_seeds).drop("votes")
+    return lookup(asked, firsts, ["key"]).where(F.col("rank") > F.col("first_rank"))
+
+
+def _first_holders(asked: DataFrame, held: DataFrame) -> DataFrame:
+    """Each ``target`` with the first ``source`` that has one of its couples as far apart."""
+    spaced = "target", "rank", F.xxhash64("key", "distance").alias("key")
+    pairs = _with_first_holder(asked.select(*spaced).distinct(), held.select(*spaced))
+    return pairs.select("target", "source").distinct()
+
+
+def _all_holders(asked: DataFrame, held: DataFrame, span: int) -> DataFrame:
+    """Each ``target`` with every earlier ``source`` that holds a couple over ``span`` words."""
+    wide = asked.where(F.col("end") - F.col("start") >= span)
+    keys = materialize(wide.select("key", "target", "rank").distinct())
+    holders = held.select("key", F.col("target").alias("source"), F.col("rank").alias("held_rank"))
+    later = spread_join(keys, holders.distinct(), ["key"], F.col("rank") > F.col("held_rank"))
+    return later.select("target", "source").distinct()
+
+
+def _unsettled(
+    inherited: DataFrame, suspects: DataFrame, passages: DataFrame, seeding: Seeding
+) -> DataFrame:
+    """The ``seeds`` of each segment that lie in no passage, and so are open, or near such a one."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = _SEGMENTS_AT_ONCE
+        for batch in (rows[at : at + size] for rows in batches for at in range(0, len(rows), size)):
+            places, keys, _ = _seed_fields(batch)
+            starts, ends = (_lined_up(Lists.from_arrow(batch[edge])) for edge in ("start", "end"))
+            line = _lined_up(places)
+            is_kept = _may_be_in_passage(line, seeding)
+            reached = np.maximum.accumulate(np.append(0, ends))[starts.searchsorted(line, "right")]
+            is_open = is_kept & (reached < line + seeding.seed_words)
+            around = np.searchsorted(line[is_open], [line - seeding.reach, line + seeding.reach])
+            is_kept &= around[0] < around[1]
+            fields = [values[is_kept] for values in (places.values, keys, is_open)]
+            marked = pa.StructArray.from_arrays(fields, ["place", "key", "is_open"])
+            kept = places.where(is_kept)
+            column = pa.ListArray.from_arrays(kept.offsets, marked)
+            rows = batch.select(["target", "rank"]).append_column("seeds", column)
+            yield rows.filter(kept.lengths() > 0)
+
+    def edges(name: str) -> Column:
+        in_text = F.coalesce(F.col("passages")[name], F.array().cast("array<int>"))
+        return F.transform(in_text, lambda at: at - F.col("segment") * SEGMENT_WORDS).alias(name)
+
+    cuts = lookup(suspects, passages, ["node"], "left").select(
+        _segment_key().alias("target"), edges("start"), edges("end")
+    )
+    return inherited.join(cuts, "target").mapInArrow(mark, _MARKED)
+
+
+def _held_couples(suspects: DataFrame, unsettled: DataFrame, seeding: Seeding) -> DataFrame:
+    """Every holder of each couple of the unsettled seeds."""
+    uses = unsettled.select("rank", F.inline("seeds"))
+    wanted = materialize(
+        uses.groupBy("key").agg(
+            F.max("rank").alias("last"),
+            F.max(F.when(F.col("is_open"), F.col("rank"))).alias("last_open"),
+        )
+    )
+    earlier = (
+        lookup(_held_seeds(suspects), broadcast_if_small(wanted), ["key"])
+        .where(F.col("rank") < F.col("last"))
+        .withColumn("is_open", F.coalesce(F.col("rank") < F.col("last_open"), F.lit(False)))
+    )
+    holders = materialize(_by_target(earlier, "is_open"))
+    held = _couples(holders, seeding).drop("start", "end")
+    return restrict(held, _couples(unsettled, seeding), ["key"]).distinct()
+
+
+def _couples(marked: DataFrame, seeding: Seeding) -> DataFrame:
+    """A ``key`` for every two seeds that lie well apart but within reach, one of them open.
+
+    ``start`` and ``end`` also take in the cut seeds nearby, which the same passage may hold.
+    """
+    width = seeding.seed_words
+    wide, far = seeding.span - width, seeding.reach - width
+    names = ["target", "rank", "key", "distance", "start", "end"]
+
+    def couple(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, seed, is_open = _seed_fields(batch)
+            place, line, owners = places.values, _lined_up(places), places.owners()
+            cut = np.concatenate([[-(2**62)], line[~is_open], [2**62]])
+            start = place - np.maximum(0, line - cut[np.searchsorted(cut, line - wide)])
+            end = place + np.maximum(0, cut[np.searchsorted(cut, line + wide) - 1] - line) + width
+            for left, right in _coupled(line, is_open, wide // 2, far):
+                rows = batch.select(["target", "rank"]).take(owners[left])
+                keys = scramble(seed[left].view(np.uint64)).view(np.int64) ^ seed[right]
+                columns = [*rows.columns, keys, line[right] - line[left], start[left], end[right]]
+                yield pa.record_batch(columns, names)
+
+    return marked.mapInArrow(couple, ", ".join(f"{name} long" for name in names))
+
+
+def _coupled(
+    places: np.ndarray, is_open: np.ndarray, near: int, far: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The indexes, in order, of every two places ``near`` to ``far`` apart of which one is open."""
+
+    def partners(own: np.ndarray, least: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+        first = np.searchsorted(places, places[own] + least)
+        counts = np.searchsorted(places, places[own] + most, "right") - first
+        return np.repeat(own, counts), ranges(first, counts)
+
+    opened = np.flatnonzero(is_open)
+    for at in range(0, len(opened), _SEEDS_AT_ONCE):
+        some = opened[at : at + _SEEDS_AT_ONCE]
+        yield partners(some, near, far)
+        right, left = partners(some, -far, -near)
+        yield left[~is_open[left]], right[~is_open[left]]
 
 
 def _passages(pairs: DataFrame, suspects: DataFrame, seeding: Seeding) -> DataFrame:
-    """The ``passages`` of each ``node`` that has any."""
+    """Each ``passage`` that the segments of a pair share, with the ``node`` of the target."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(in_portions(batches), column="original"):
@@ -217,16 +381,18 @@ def _passages(pairs: DataFrame, suspects: DataFrame, seeding: Seeding) -> DataFr
         for edge in ("start", "end")
     )
     passage = F.struct(*in_whole_texts, "edits", "source_doc_id")
-    return passages.groupBy("node").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
+    return passages.select("node", passage.alias("passage"))
 
 
 def shared_passages(
     texts: Lists, sources: Lists, source_of: Sequence[int], seeding: Seeding
 ) -> list[list[Alignment]]:
     """For each sequence of word hashes in ``texts``, the passages that its source has too."""
-    widths = seeding.seed_words, seeding.min_words
+    # Wider k-mers tell apart the places of a short one that the source repeats.
+    widths = seeding.seed_words, min(2 * seeding.seed_words, seeding.min_words), seeding.min_words
+    edge = min(EDIT_COST, seeding.seed_words)
     kmers, source_kmers = (
-        {k: shingle_hashes(side, k) for k in widths} for side in (texts, sources)
+        {k: shingle_hashes(side, k) for k in (edge, *widths)} for side in (texts, sources)
     )
 
     @cache
@@ -236,23 +402,38 @@ def shared_passages(
     found = []
     for text, source in enumerate(source_of):
         matches: set[Match] = set()
+        places = _in_long_stretches(kmers[edge][text], index(source, edge)[0], seeding.min_words)
         for width in widths:
-            matches.update(_matches(kmers[width][text], *index(source, width), width))
-            if sum(match.length for match in matches) < seeding.min_words:
-                break
+            own = kmers[width][text]
+            if len(fitting := places[places < len(own)]):
+                matches.update(_matches(own[fitting], fitting, *index(source, width), width))
         # Unlike an array, a memory view is quick both to slice and to index.
         sides = memoryview(texts[text]), memoryview(sources[source])
         found.append(list(_long_alignments(matches, *sides, seeding.min_words)))
     return found
 
 
+def _in_long_stretches(kmers: np.ndarray, distinct: np.ndarray, min_words: int) -> np.ndarray:
+    """The places of the k-mers that the source has too, where they extend over a whole passage.
+
+    An alignment begins and ends with enough equal words to pay for an edit. So k-mers of that width
+    bound it, which spares aligning a refrain that is too short on each of its diagonals.
+    """
+    places = np.flatnonzero(distinct[np.searchsorted(distinct[:-1], kmers)] == kmers)
+    firsts = run_starts(np.cumsum(np.diff(places, prepend=0) > min_words))
+    sizes = np.diff(firsts, append=len(places))
+    extents = places[firsts + sizes - 1] - places[firsts] + EDIT_COST
+    return places[np.repeat(extents >= min_words, sizes)]
+
+
 def _matches(
-    kmers: np.ndarray, distinct: np.ndarray, first: np.ndarray, width: int
+    kmers: np.ndarray, places: np.ndarray, distinct: np.ndarray, first: np.ndarray, width: int
 ) -> Iterator[Match]:
     """Join k-mers with the ``first`` places of the source's ``distinct`` ones, as diagonal runs."""
     nearest = np.searchsorted(distinct[:-1], kmers)
-    starts = np.flatnonzero(distinct[nearest] == kmers)
-    source_starts, steps = first[nearest[starts]], np.arange(len(starts))
+    is_shared = distinct[nearest] == kmers
+    starts = places[is_shared]
+    source_starts, steps = first[nearest[is_shared]], np.arange(len(starts))
     runs = run_starts((starts - steps << 32) + source_starts - steps)
     lengths = np.append(runs[1:], len(starts)) - runs + width - 1
     return map(Match, starts[runs].tolist(), source_starts[runs].tolist(), lengths.tolist())
@@ -261,9 +442,13 @@ def _matches(
 def _long_alignments(
     matches: set[Match], words: memoryview, source: memoryview, min_words: int
 ) -> Iterator[Alignment]:
-    """Align every chain, best first, unless a passage already covers it."""
+    """Align every chain, best first, unless a passage already covers it.
+
+    Reaching a short match can cost more edits than it brings words, so each is tried alone as well.
+    """
     is_covered = np.zeros(len(words), bool)
-    for chain in collinear_chains(matches):
+    chains = list(collinear_chains(matches))
+    for chain in chains + [[match] for chain in chains if len(chain) > 1 for match in chain]:
         if is_covered[chain[0].start : chain[-1].end].all():
             continue
         for found in align_chain(chain, words, source):

@@ -6,11 +6,13 @@ from itertools import pairwise, permutations, product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ratedbooks.llm.arrays import Lists, offsets_of
 from ratedbooks.llm.chaining import GAP_COST, Match, collinear_chains, extend
 from ratedbooks.llm.substring_dedup import Seeding, remove_repeated_passages, shared_passages
+from ratedbooks.llm.words import word_hashes
 from tests.llm.corpus import documents, odd_rows, prose, split, with_clashing_columns, words
 from tests.support import bag
 
@@ -88,6 +90,29 @@ def test_scraps_in_earlier_documents_do_not_hide_a_passage(spark, size):
     assert [row.removed_words for row in rows] == [0] * (len(parts) - 1) + [size]
 
 
+def removed_by_trying_all_pairs(texts: list[str]) -> list[int]:
+    hashes, removed = word_hashes(pa.array(texts)), [0]
+    for number in range(1, len(texts)):
+        repeated = word_hashes(pa.array([texts[number]] * number))
+        found = sum(shared_passages(repeated, hashes, range(number), Seeding()), [])
+        removed.append(len({place for one in found for place in range(one.start, one.end)}))
+    return removed
+
+
+def test_scraps_in_earlier_documents_do_not_hide_an_edited_passage(spark):
+    random, parts, expected = Random(7), [], []
+    for scrap in (20, 49):
+        passage = words(random, 57)
+        earlier = [passage[start : start + scrap] for start in range(0, 57, 4)]
+        # This one holds both ends at their true distance, and is no source either.
+        earlier += [[*passage[:15], *words(random, 27), *passage[42:]], passage]
+        parts += [*earlier, [*passage[:28], "other", *passage[29:]]]
+        expected += [0] * len(earlier) + [57]
+    texts = [f"{prose(random, 30)} {' '.join(part)} {prose(random, 30)}" for part in parts]
+    removed = [row.removed_words for row in cleaned(spark, texts)]
+    assert removed == removed_by_trying_all_pairs(texts) == expected
+
+
 def test_odd_rows_stay_as_they_are_but_for_the_long_copy(spark):
     refrain = (9100, prose(Random(1), 60) * 5)
     docs = with_clashing_columns(documents(spark, [*odd_rows(), refrain, refrain]))
