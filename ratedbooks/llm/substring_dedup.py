@@ -55,7 +55,7 @@ class Seeding:
     """
 
     min_words: int = 50
-    seed_words: int = 8
+    seed_words: int = 4
 
     def __post_init__(self) -> None:
         if not 0 < self.seed_words <= self.min_words:

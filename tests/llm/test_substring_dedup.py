@@ -113,6 +113,23 @@ def test_scraps_in_earlier_documents_do_not_hide_an_edited_passage(spark):
     assert removed == removed_by_trying_all_pairs(texts) == expected
 
 
+def test_short_passages_with_many_edits_are_cut(spark):
+    random, parts, expected = Random(8), [], []
+    for size, step in [(55, 12), (59, 10), (59, 12), (69, 5), (99, 10), (200, 7)] * 4:
+        passage = words(random, size)
+        parts += [passage, [word if n % step else "other" for n, word in enumerate(passage, 1)]]
+        expected += [0, size]
+    texts = [f"{prose(random, 30)} {' '.join(part)} {prose(random, 30)}" for part in parts]
+    removed = [row.removed_words for row in cleaned(spark, texts)]
+    assert removed == removed_by_trying_all_pairs(texts) == expected
+
+
+def test_a_costly_match_nearby_does_not_spoil_a_passage():
+    source = words(Random(9), 60)
+    texts = [" ".join(source), " ".join(source[:50] + source[56:])]
+    assert removed_by_trying_all_pairs(texts) == [0, 50]
+
+
 def test_odd_rows_stay_as_they_are_but_for_the_long_copy(spark):
     refrain = (9100, prose(Random(1), 60) * 5)
     docs = with_clashing_columns(documents(spark, [*odd_rows(), refrain, refrain]))
