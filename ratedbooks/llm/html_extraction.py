@@ -308,15 +308,17 @@ def _article_blocks(
 ) -> Sequence[Block]:
     """The blocks of the article around ``core``, from its headline on if that comes earlier."""
     uses = Counter(element.role for element in page.elements)
-    article = core
-    if core.landmark and core.landmark.tag == "article":
-        article = core.landmark
+    article = core.landmark or core
     while article.tag != "article" and (
         template[article.role].repeats if article.role in template else uses[article.role] > 1
     ):
         article = article.parent
 
-    inside = _with_descendants(page, lambda element: element is article)
+    def is_part(element: Element) -> bool:
+        are_sections = element.tag == article.tag == "section"
+        return element is article or are_sections and element.parent is article.parent
+
+    inside = _with_descendants(page, is_part)
     places = [place for place, block in enumerate(blocks) if block.element in inside]
     headlines = [
         place

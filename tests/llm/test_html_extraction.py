@@ -68,6 +68,24 @@ def test_templates_tell_articles_from_what_surrounds_them(spark, monkeypatch, br
     assert_extracted(spark, [page for host in LAYOUTS for page in site(host, 40)])
 
 
+@pytest.mark.parametrize(
+    ("outer", "tag"), [("main", "section"), ("main", "div"), ("div", "section")]
+)
+def test_an_article_split_over_differently_named_containers_is_whole(spark, outer, tag):
+    random, pages = Random(0), []
+    for number in range(12):
+        title, sizes = prose(random, 5), {"intro": 20, "history": 90, "usage": 30}
+        parts = {name: prose(random, size) for name, size in sizes.items()}
+        body = "".join(f"<{tag} id={name}><p>{text}</{tag}>" for name, text in parts.items())
+        markup = (
+            f"{MENU}<{outer}><h1>{title}</h1>{body}<p>{NOTICE}</p>"
+            f"<section id=comments>{prose(random, 25)}</section></{outer}><p>{prose(random, 9)}"
+        )
+        text = "\n\n".join([title, *parts.values()])
+        pages.append((f"https://parts.example/{number}", markup, text))
+    assert_extracted(spark, pages)
+
+
 def test_a_few_deviant_pages_do_not_undo_a_template(spark):
     *usual, (url, markup, text), (other_url, other_markup, other_text) = site("semantic", 40)
     footer = f"<footer>{NOTICE}</footer>"
