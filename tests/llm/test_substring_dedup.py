@@ -9,9 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ratedbooks.llm import substring_dedup
 from ratedbooks.llm.arrays import Lists, offsets_of
 from ratedbooks.llm.chaining import GAP_COST, Match, collinear_chains, extend
+from ratedbooks.llm.match_bounds import Bounds
 from ratedbooks.llm.substring_dedup import Seeding, remove_repeated_passages, shared_passages
+from ratedbooks.llm.waves import Waves
 from ratedbooks.llm.words import word_hashes
 from tests.llm.corpus import documents, odd_rows, prose, split, with_clashing_columns, words
 from tests.support import bag
@@ -124,6 +127,55 @@ def test_short_passages_with_many_edits_are_cut(spark):
     assert removed == removed_by_trying_all_pairs(texts) == expected
 
 
+def test_a_crowd_is_paired_once_and_waves_and_tiles_lose_no_passage(spark, monkeypatch):
+    def counted_join(*arguments):
+        pairs = spread_join(*arguments)
+        joined.append(pairs.count())
+        return pairs
+
+    spread_join, run, joined = substring_dedup.spread_join, Waves.run, []
+    monkeypatch.setattr(substring_dedup, "spread_join", counted_join)
+    monkeypatch.setattr(substring_dedup, "TILE_SIDE", 4)
+    monkeypatch.setattr(Waves, "run", lambda waves, _, step: run(waves, 2 * waves.room, step))
+    passage = words(Random(10), 57)
+    # The true source shares no seed with the edited copy that the thirty quotations lack.
+    edited = ["other" if n in (45, 49, 53) else word for n, word in enumerate(passage)]
+    parts = [passage[:45]] * 30 + [passage, edited]
+    texts = [" ".join([f"own{n}"] * 9 + part + [f"own{n}"] * 9) for n, part in enumerate(parts)]
+    removed = [row.removed_words for row in cleaned(spark, texts)]
+    assert removed == removed_by_trying_all_pairs(texts) == [0] * 31 + [57]
+    assert joined == [32 * 31 // 2] * 2
+
+
+def test_skipping_hopeless_matches_changes_no_alignment(monkeypatch):
+    def all_pairs(texts, sources, pairs, least):
+        return enumerate([Bounds(*[[least] * 1000] * 4)] * len(pairs))
+
+    random, texts, sources = Random(2), [], []
+    for _ in range(600):
+        text, source, vocabulary = [], [], range(random.choice([6, 40, 10**6]))
+        for _ in range(random.randint(0, 9)):
+            run = random.choices(vocabulary, k=random.choice([1, 2, 3, 4, 12, 25]))
+            gap = random.randint(0, 12)
+            text += run + random.choices(vocabulary, k=gap)
+            source += run + random.choices(vocabulary, k=random.choice([gap, gap, 0, gap + 1]))
+        texts.append(" ".join(map(str, text)))
+        sources.append(" ".join(map(str, source)))
+    case = word_hashes(pa.array(texts)), word_hashes(pa.array(sources)), range(600), Seeding()
+    found = shared_passages(*case)
+    monkeypatch.setattr(substring_dedup, "hopeful_pairs", all_pairs)
+    assert any(found)
+    assert found == shared_passages(*case)
+
+
+def test_stock_sentences_around_unrelated_words_are_not_aligned(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "align_chain", lambda *_: pytest.fail("aligned"))
+    random = Random(11)
+    first, last = prose(random, 30), prose(random, 30)
+    texts = [f"{first} {prose(random, 20)} {last}" for _ in range(3)]
+    assert removed_by_trying_all_pairs(texts) == [0, 0, 0]
+
+
 def test_a_costly_match_nearby_does_not_spoil_a_passage():
     source = words(Random(9), 60)
     texts = [" ".join(source), " ".join(source[:50] + source[56:])]
