@@ -10,6 +10,7 @@ from ratedbooks.operators.joins import join_null_safe
 from ratedbooks.operators.ranking import latest_per_key
 from ratedbooks.plans import ledger
 from ratedbooks.plans.ratings import approved_ratings, listed_statements
+from ratedbooks.session import tasks_sized_for
 from ratedbooks.sources.schemas import LOAD_TIME
 from ratedbooks.sources.scratch import materialize, scratch_scope, target_or_new
 from ratedbooks.sources.tables import ROWS, StoredTable
@@ -39,6 +40,10 @@ class LedgerArchive:
     @scratch_scope()
     def rebuild(self, warehouse: Warehouse) -> None:
         """Split the warehouse's ledger history anew; the source stays as it is."""
+        with tasks_sized_for(warehouse["balance_line"]):
+            self._split(warehouse)
+
+    def _split(self, warehouse: Warehouse) -> None:
         lines = warehouse["balance_line"]
         loads = materialize(ledger.statement_loads(lines).dropna(subset=ledger.STATEMENT))
         listed = listed_statements(approved_ratings(warehouse["rating_scenario"]))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,6 +36,12 @@ LOCAL_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# So many narrow rows take about 100 MB to group or sort.
+ROWS_PER_TASK = 500_000
+
+# About what such a row weighs in a compressed shuffle file.
+_SHUFFLED_ROW_BYTES = 16
+
 
 def build_session(
     app_name: str = "ratedbooks",
@@ -58,11 +65,31 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def tasks_sized_for(table: DataFrame) -> Iterator[None]:
+    """Cut the scans and shuffles that run within a block by the number of rows in ``table``.
+
+    Spark sizes tasks by compressed bytes. A ledger line takes about six of them in a file and over
+    a hundred in a hash table, so a task of the usual size would need gigabytes to group its lines.
+    """
+    spark, tasks = table.sparkSession, math.ceil(table.count() / ROWS_PER_TASK)
+    settings = {
+        "spark.sql.files.minPartitionNum": str(max(tasks, spark.sparkContext.defaultParallelism)),
+        "spark.sql.shuffle.partitions": str(max(tasks, shuffle_partitions(spark))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ROWS_PER_TASK * _SHUFFLED_ROW_BYTES),
+    }
+    with changed_settings(spark, settings if tasks > 1 else {}):
+        yield
