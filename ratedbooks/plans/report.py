@@ -26,6 +26,7 @@ class Report:
     """The steps of the report over one warehouse, for one run date or several at once.
 
     Rows carry their ``run_date``. The tables are scanned no more often for many dates than for one.
+    A row that holds for several dates is shuffled once, and copied for each of them afterwards.
     Two narrow results that several steps read, :attr:`perimeter` and :attr:`pins`, are computed
     and stored when first used. Everything else is a lazy plan.
     """
@@ -39,6 +40,8 @@ class Report:
         self.warehouse = warehouse
         self.params = params
         self.run_dates = run_dates or [params.run_date]
+        self._is_shared = len(self.run_dates) > 1
+        self._by = statements.SHARED if self._is_shared else _BY_RUN
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source, params: RunParameters) -> Report:
@@ -62,7 +65,7 @@ class Report:
             chosen = self.ratings.withColumn("reports", F.array(run))
         else:
             same_rating = self.ratings.groupBy(*ratings.RATING_COLUMNS)
-            chosen = same_rating.agg(F.collect_list(run).alias("reports"))
+            chosen = same_rating.agg(F.sort_array(F.collect_list(run)).alias("reports"))
         return materialize(ratings.listed_statements(chosen, keep=["reports"]))
 
     @cached_property
@@ -81,7 +84,7 @@ class Report:
     def statements_as_of(self, measures: Sequence[str] = statements.CAPITAL) -> DataFrame:
         """Every rated statement, of any period length, with at least the given measures."""
         versions = statements.narrow_to(self.warehouse["statement_version"], measures)
-        return statements.versions_as_of(versions, self.perimeter, _BY_RUN)
+        return self._per_date(statements.versions_as_of(versions, self.perimeter, self._by))
 
     def capital_changes(self) -> DataFrame:
         """The movement in share capital and premium from each statement's predecessor."""
@@ -93,21 +96,18 @@ class Report:
         The period is tested before the latest version is picked, so an older annual version beats
         a newer interim one.
         """
-        versions = statements.narrow_to(self.warehouse["statement_version"], measures)
-        customers = self.warehouse["entity_version"]
-        return statements.rated_versions(
-            statements.annual_only(versions), self.perimeter, customers, _BY_RUN
-        )
+        return self._per_date(self._annual(measures))
 
     def figures(self, measures: Sequence[str], metrics: Sequence[Metric]) -> DataFrame:
         """The report's rows with stored measures and ledger metrics; null without lines."""
-        at_cutoffs = self.metrics(metrics)
-        return self.annual(measures).join(at_cutoffs, ledger.STATEMENT_AT_CUTOFF, "left")
+        return self._per_date(self._figures(measures, metrics))
 
     def facts(self, metrics: Sequence[Metric] = DETAIL_METRICS) -> DataFrame:
         """Everything that the layouts publish, before rounding and zero-filling."""
-        figures = self.figures(REPORTED_MEASURES, metrics)
-        return statements.with_capital_change(figures, self.capital_changes(), _BY_RUN)
+        figures, changes = self._figures(REPORTED_MEASURES, metrics), self.capital_changes()
+        if self._is_shared:
+            return statements.per_report_with_capital_change(figures, changes, _BY_RUN)
+        return statements.with_capital_change(figures, changes, _BY_RUN)
 
     def detail(self, keep: Sequence[str] = ()) -> DataFrame:
         """The 48-column layout, after any ``keep`` columns such as ``run_date`` or ``pkid_``."""
@@ -117,3 +117,17 @@ class Report:
         """The 45-column layout, in which a reloaded inventory line counts once."""
         columns = [compact_column(name, self.params).alias(name) for name in COMPACT_COLUMNS]
         return self.facts(METRICS).select(*columns)
+
+    def _annual(self, measures: Sequence[str]) -> DataFrame:
+        versions = statements.narrow_to(self.warehouse["statement_version"], measures)
+        customers = self.warehouse["entity_version"]
+        return statements.rated_versions(
+            statements.annual_only(versions), self.perimeter, customers, self._by
+        )
+
+    def _figures(self, measures: Sequence[str], metrics: Sequence[Metric]) -> DataFrame:
+        at_cutoffs = self.metrics(metrics)
+        return self._annual(measures).join(at_cutoffs, ledger.STATEMENT_AT_CUTOFF, "left")
+
+    def _per_date(self, rows: DataFrame) -> DataFrame:
+        return statements.per_report(rows) if self._is_shared else rows

@@ -2,20 +2,21 @@
 
 Functions that take ``by`` make one report for each value of those columns, such as run dates.
 A perimeter row lists the values that it holds for in ``reports``, so it is joined only once.
+With ``by`` set to :data:`SHARED`, results keep that form: one row for all the reports that have it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratedbooks.functions.ids import as_integer
 from ratedbooks.functions.money import to_money
 from ratedbooks.operators.joins import join_null_safe
 from ratedbooks.operators.ordered import with_previous
-from ratedbooks.operators.ranking import latest_per_key
+from ratedbooks.operators.ranking import latest_per_key, recency, top_per_key
 from ratedbooks.plans.ratings import RATED_STATEMENT
 from ratedbooks.sources.schemas import LOAD_TIME, MEASURES
 
@@ -24,6 +25,8 @@ ANNUAL_MONTHS = 12
 # What makes one version of a statement later than another. The row's content settles ties.
 VERSION_ORDER = [LOAD_TIME, "versionid_"]
 
+SHARED = ("reports",)
+
 CAPITAL = ("commonsharecapital", "sharepremium")
 CAPITAL_CHANGE = "chgcommonsharecapital_chgsharepremium"
 
@@ -127,8 +130,31 @@ def versions_as_of(
 
 def _latest_per_report(visible: DataFrame, by: Sequence[str]) -> DataFrame:
     """The latest version of each record, in each of the reports that can see it."""
-    rows = visible.select("*", F.inline("reports")) if by else visible
-    return latest_per_key(rows.drop("reports"), ["pkid_", *by], VERSION_ORDER)
+    if by == SHARED:
+        return _latest_shared(visible)
+    rows = per_report(visible) if by else visible.drop("reports")
+    return latest_per_key(rows, ["pkid_", *by], VERSION_ORDER)
+
+
+def _latest_shared(visible: DataFrame) -> DataFrame:
+    """The versions of each record, with only those ``reports`` in which they are the latest.
+
+    Lists of reports overlap where borrowers share a record id, and the later version then wins. A
+    record brings only one row for each distinct list to that comparison.
+    """
+    keys = ["pkid_", "reports"]
+    packed = visible.select(*keys, recency(visible, keys, VERSION_ORDER).alias("_row"))
+    latest = top_per_key(packed, keys, [F.desc("_row")], 1, "_rank")
+    newest_first = Window.partitionBy("pkid_").orderBy(F.desc("_row"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    left = F.array_except("reports", F.flatten(F.collect_list("reports").over(later)))
+    kept = latest.withColumn("reports", left).where(F.size("reports") > 0)
+    return kept.select(*(name if name in keys else f"_row.{name}" for name in visible.columns))
+
+
+def per_report(rows: DataFrame) -> DataFrame:
+    """A copy of each row for each of its ``reports``."""
+    return rows.select("*", F.inline("reports")).drop("reports")
 
 
 def with_previous_capital(statements: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -168,3 +194,15 @@ def with_capital_change(rows: DataFrame, changes: DataFrame, by: Sequence[str] =
     """Attach the total capital movement of the same record under the same rating."""
     keys = ["pkid_", *RATED_STATEMENT, *by]
     return join_null_safe(rows, changes.select(*keys, CAPITAL_CHANGE), keys, "left")
+
+
+def per_report_with_capital_change(
+    rows: DataFrame, changes: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """:func:`with_capital_change` for shared rows, which are copied only after the join."""
+    keys = ["pkid_", *RATED_STATEMENT]
+    entries = F.collect_list(F.struct(F.struct(*by), CAPITAL_CHANGE))
+    gathered = changes.groupBy(*keys).agg(F.map_from_entries(entries).alias("changes"))
+    copies = per_report(join_null_safe(rows, gathered, keys, "left"))
+    change = F.try_element_at("changes", F.struct(*by))
+    return copies.withColumn(CAPITAL_CHANGE, change).drop("changes")
