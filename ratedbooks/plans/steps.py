@@ -13,7 +13,9 @@ from ratedbooks.plans.metrics import ALL_METRICS, INTEREST, TOTAL_DEBT
 from ratedbooks.plans.ratings import RATED_STATEMENT, latest_ratings, listed_statements
 from ratedbooks.plans.report import REPORTED_MEASURES, Report
 from ratedbooks.plans.statements import CAPITAL, IDENTIFIERS
+from ratedbooks.session import tasks_sized_for
 from ratedbooks.sources.schemas import LOAD_TIME
+from ratedbooks.sources.scratch import materialize
 from ratedbooks.sources.warehouse import Source, open_warehouse
 
 METRIC_COLUMNS = [*RATED_STATEMENT, *(metric.name for metric in ALL_METRICS)]
@@ -82,7 +84,8 @@ def rollup_by_account_map(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = open_warehouse(spark, source)
     lines = ledger.usable_lines(warehouse["balance_line"], "versionid_")
     account_map = broadcast_if_small(warehouse["account_map"])
-    return ledger.roll_up_by_map(lines, account_map, ledger.VERSION)
+    with tasks_sized_for(warehouse["balance_line"]):
+        return materialize(ledger.roll_up_by_map(lines, account_map, ledger.VERSION))
 
 
 def asof_statements(

@@ -56,6 +56,7 @@ def rows_of_largest_task(spark, work) -> int:
     "name",
     [
         "archive_ledger_history",
+        "rollup_by_account_map",
     ],
 )
 def test_no_task_holds_a_large_part_of_the_ledger(spark, warehouse, monkeypatch, name):
