@@ -10,7 +10,9 @@ from ratedbooks.functions.ids import as_integer
 from ratedbooks.functions.money import WIDE_MONEY, has_known_unit
 from ratedbooks.operators.ordered import version_slice, with_previous
 from ratedbooks.plans.ledger import POSTING, STATEMENT, VERSION, usable_lines, version_loads
+from ratedbooks.session import tasks_sized_for
 from ratedbooks.sources.schemas import LOAD_TIME
+from ratedbooks.sources.scratch import materialize
 from ratedbooks.sources.warehouse import Source, open_warehouse
 
 # Sketches of 2**14 buckets have a standard error of about 0.8%.
@@ -52,9 +54,11 @@ def ledger_version_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 
 def unit_scale_jumps(spark: SparkSession, source: Source, factor: int = 100) -> DataFrame:
     """Versions ``factor`` times larger or smaller than the one before, likely in a wrong unit."""
-    lines = usable_lines(open_warehouse(spark, source)["balance_line"], "versionid_", "accountid")
-    postings = lines.select(*VERSION, *POSTING).distinct()
-    sizes = postings.groupBy(*VERSION).agg(F.sum(F.abs("amount")).alias("magnitude"))
+    lines = open_warehouse(spark, source)["balance_line"]
+    postings = usable_lines(lines, "versionid_", "accountid").select(*VERSION, *POSTING).distinct()
+    magnitude = F.sum(F.abs("amount")).alias("magnitude")
+    with tasks_sized_for(lines):
+        sizes = materialize(postings.groupBy(*VERSION).agg(magnitude))
     paired = with_previous(
         sizes, STATEMENT, ["versionid_"], version_slice("versionid_"), ["versionid_", "magnitude"]
     ).select(

@@ -57,6 +57,7 @@ def rows_of_largest_task(spark, work) -> int:
     [
         "archive_ledger_history",
         "rollup_by_account_map",
+        "unit_scale_jumps",
     ],
 )
 def test_no_task_holds_a_large_part_of_the_ledger(spark, warehouse, monkeypatch, name):
