@@ -16,6 +16,9 @@ BROADCAST_ROW_LIMIT = 100_000
 # A many-to-many join cuts the rows of a hot key into strips of about this many.
 STRIP_ROWS = 256
 
+# A sieve is broadcast, so it never has more 64-bit words than this power of two.
+SIEVE_WORDS = 1 << 19
+
 
 def join_null_safe(
     left: DataFrame,
@@ -53,6 +56,42 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
+class Sieve:
+    """A Bloom filter over the keys of a stored table, to drop rows before a join shuffles them.
+
+    It passes every row whose key is in the table, and a few others, so the join is still needed.
+    Its size is bounded; with too many keys to tell apart, it passes all rows untested.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        count = table.count()
+        self._types = [table.schema[name].dataType for name in keys]
+        self._size, self._words = min(1 << (count // 4).bit_length(), SIEVE_WORDS), None
+        if count <= 32 * SIEVE_WORDS:
+            word, bits = self._place(F.xxhash64(*keys))
+            words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+            self._words = materialize(words)
+
+    def sift(self, rows: DataFrame, keys: Sequence[Column]) -> DataFrame:
+        """The rows whose ``keys`` may be in the table."""
+        if self._words is None:
+            return rows
+        typed = [key.cast(kind) for key, kind in zip(keys, self._types)]
+        hashed = rows.withColumn("_hash", F.xxhash64(*typed))
+        word, bits = self._place(F.col("_hash"))
+        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        return hashed.join(F.broadcast(self._words), passes).select(*rows.columns)
+
+    def _place(self, hashed: Column) -> tuple[Column, Column]:
+        """The word of a hash, and its two bits in that word."""
+        one = F.lit(1).cast("long")
+        first, second = (
+            F.call_function("shiftleft", one, F.shiftright(hashed, at).bitwiseAND(63).cast("int"))
+            for at in (52, 58)
+        )
+        return hashed.bitwiseAND(self._size - 1), first.bitwiseOR(second)
+
+
 def spread_join(
     left: DataFrame,
     right: DataFrame,

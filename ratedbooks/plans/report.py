@@ -9,6 +9,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratedbooks.functions.ids import as_integer
+from ratedbooks.operators.joins import Sieve
 from ratedbooks.parameters import STANDARD_RUN, RunParameters
 from ratedbooks.plans import ledger, ratings, statements
 from ratedbooks.plans.layouts import COMPACT_COLUMNS, PUBLISHED_MEASURES, compact_column, published
@@ -21,6 +23,9 @@ DETAIL_METRICS = tuple(metric for metric in ALL_METRICS if metric != INVENTORY)
 
 _BY_RUN = ["run_date"]
 
+# Spark broadcasts a perimeter of so few rows by itself, which leaves a sieve nothing to save.
+SMALL_PERIMETER = 10_000
+
 
 class Report:
     """The steps of the report over one warehouse, for one run date or several at once.
@@ -75,7 +80,7 @@ class Report:
 
     def metrics(self, metrics: Sequence[Metric] = METRICS) -> DataFrame:
         """Ledger metrics for each distinct statement and cutoff."""
-        return ledger.metrics_at_cutoffs(self.warehouse["balance_line"], self.pins, metrics)
+        return ledger.metrics_at_cutoffs(self._lines, self.pins, metrics)
 
     def per_borrower(self, at_cutoffs: DataFrame) -> DataFrame:
         """Hand :attr:`pins` or :meth:`metrics` to every borrower whose rating they answer."""
@@ -83,7 +88,7 @@ class Report:
 
     def statements_as_of(self, measures: Sequence[str] = statements.CAPITAL) -> DataFrame:
         """Every rated statement, of any period length, with at least the given measures."""
-        versions = statements.narrow_to(self.warehouse["statement_version"], measures)
+        versions = statements.narrow_to(self._versions, measures)
         return self._per_date(statements.versions_as_of(versions, self.perimeter, self._by))
 
     def capital_changes(self) -> DataFrame:
@@ -118,8 +123,27 @@ class Report:
         columns = [compact_column(name, self.params).alias(name) for name in COMPACT_COLUMNS]
         return self.facts(METRICS).select(*columns)
 
+    @cached_property
+    def _lines(self) -> DataFrame:
+        return self._sifted("balance_line", self.pins, ledger.VERSION)
+
+    @cached_property
+    def _versions(self) -> DataFrame:
+        return self._sifted("statement_version", self.perimeter, ledger.STATEMENT)
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return self.perimeter.count() <= SMALL_PERIMETER
+
+    def _sifted(self, table: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A source without most of the rows that its join with ``wanted`` would shuffle in vain."""
+        if self._is_small:
+            return self.warehouse[table]
+        typed = [as_integer(name) if name == "financialid" else F.col(name) for name in keys]
+        return Sieve(wanted, keys).sift(self.warehouse[table], typed)
+
     def _annual(self, measures: Sequence[str]) -> DataFrame:
-        versions = statements.narrow_to(self.warehouse["statement_version"], measures)
+        versions = statements.narrow_to(self._versions, measures)
         customers = self.warehouse["entity_version"]
         return statements.rated_versions(
             statements.annual_only(versions), self.perimeter, customers, self._by

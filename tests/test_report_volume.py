@@ -75,3 +75,13 @@ def test_a_record_of_two_borrowers_goes_to_the_latest_that_each_date_sees(spark,
     warehouse = Warehouse.from_folder(spark, write_warehouse(tmp_path, tables))
     found = Report(warehouse, run_dates=DATES[:3]).annual().select("run_date", "entityid")
     assert bag(found) == bag(zip(DATES, "122"))
+
+
+def test_unrated_statements_and_their_lines_are_dropped_before_the_shuffle(spark, monkeypatch):
+    warehouse = portfolio(spark, statements=20)
+    expected, unsifted = rows_and_bytes(spark, Report(warehouse))
+    monkeypatch.setattr("ratedbooks.plans.report.SMALL_PERIMETER", 0)
+    rows, sifted = rows_and_bytes(spark, Report(warehouse))
+    assert rows == expected
+    assert rows.total() == BORROWERS
+    assert sifted < unsifted / 2
