@@ -15,9 +15,10 @@ from ratedbooks.llm.chaining import GAP_COST, Match, collinear_chains, extend
 from ratedbooks.llm.match_bounds import Bounds
 from ratedbooks.llm.substring_dedup import Seeding, remove_repeated_passages, shared_passages
 from ratedbooks.llm.waves import Waves
-from ratedbooks.llm.words import word_hashes
+from ratedbooks.llm.words import fingerprints, word_hashes
+from ratedbooks.session import changed_settings
 from tests.llm.corpus import documents, odd_rows, prose, split, with_clashing_columns, words
-from tests.support import bag
+from tests.support import bag, shuffled_bytes
 
 
 def cleaned(spark, texts: list[str]) -> list:
@@ -147,6 +148,26 @@ def test_a_crowd_is_paired_once_and_waves_and_tiles_lose_no_passage(spark, monke
     assert joined == [32 * 31 // 2] * 2
 
 
+def test_repeated_words_weigh_little_in_the_shuffles(spark):
+    random, count, size = Random(12), 200, 1500
+    passages = [prose(random, size) for _ in range(count)]
+    texts = [f"{lead} {passage}" for lead in ("first", "second") for passage in passages]
+    before = shuffled_bytes(spark)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        removed = [row.removed_words for row in cleaned(spark, texts)]
+    assert removed == [0] * count + [size] * count
+    assert (shuffled_bytes(spark) - before) / (len(texts) * size) < 75
+
+
+def test_a_passage_that_its_source_has_in_several_segments_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "LEAST_WAVE_BYTES", 200_000)
+    random = Random(13)
+    passages = [prose(random, 60) for _ in range(40)]
+    sources = [" ".join(f"{one} {prose(random, 2200)}" for _ in range(3)) for one in passages]
+    rows = cleaned(spark, sources + passages)
+    assert [row.passages for row in rows[40:]] == [[(0, 60, 4520, 4580, 0, n)] for n in range(40)]
+
+
 def test_skipping_hopeless_matches_changes_no_alignment(monkeypatch):
     def all_pairs(texts, sources, pairs, least):
         return enumerate([Bounds(*[[least] * 1000] * 4)] * len(pairs))
@@ -251,3 +272,13 @@ def test_skipping_hopeless_extensions_changes_no_alignment(monkeypatch):
     found = [extend(*case) for case in cases]
     monkeypatch.setattr("ratedbooks.llm.chaining._may_gain", lambda *sides: True)
     assert found == [extend(*case) for case in cases]
+
+
+def test_fingerprints_tell_words_apart_by_every_byte_and_not_by_their_neighbours():
+    spelt = [
+        "x" * before + letter + "x" * after
+        for before, letter, after in product(range(20), "xy\0ж", range(20))
+    ]
+    forwards, backwards = fingerprints(pa.array(spelt)), fingerprints(pa.array(spelt[::-1]))
+    assert forwards.tolist() == backwards[::-1].tolist()
+    assert len(set(forwards)) == len(set(spelt))
